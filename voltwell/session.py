@@ -40,3 +40,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Jobs with Arrow-batched Python functions need ``voltwell`` on the
+    workers.  On a cluster, pass the package with ``--py-files``; a local
+    session gets a zip of the installed package once per application.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="voltwell-pkg-"), "voltwell.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(package):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
