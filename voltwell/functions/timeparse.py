@@ -18,13 +18,16 @@ TIMESTAMP_SHAPE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2
 
 
 def parse_instant(text: Column | str) -> Column:
-    """Text -> TIMESTAMP instant; blank, impossible or other text -> NULL."""
+    """Text -> TIMESTAMP instant; blank, impossible or other text -> NULL.
+
+    One pattern check, then fixed-position substrings (the pattern pins the
+    date to characters 1-10 and the clock to 12-19), so each value costs a
+    single regular-expression match.
+    """
     s = F.trim(F.col(text) if isinstance(text, str) else text)
-    date = F.regexp_extract(s, TIMESTAMP_SHAPE, 1)
-    clock = F.regexp_extract(s, TIMESTAMP_SHAPE, 2)
-    zone = F.regexp_extract(s, TIMESTAMP_SHAPE, 3)
+    zone = F.substring(s, 20, 6)
     offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    normal = F.concat(date, F.lit(" "), clock, offset)
+    normal = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8), offset)
     return F.when(
         s.rlike(TIMESTAMP_SHAPE),
         F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ssXXX")),

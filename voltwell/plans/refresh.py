@@ -19,7 +19,7 @@ from voltwell.functions.timeparse import REPORT_ZONE
 from voltwell.operators import contracts, marts, orders, reports
 from voltwell.sources import batch
 from voltwell.sources.positions import with_file_position
-from voltwell.sources.tables import Tables, table_path
+from voltwell.sources.tables import Tables, read_table, table_path
 
 #: The tables the warehouse reads.
 WAREHOUSE_INPUTS = ("charge_orders", "app_users", "stations", "piles")
@@ -181,7 +181,7 @@ def write_deidentified_extract(spark: SparkSession, folder: str, target: str) ->
 def localize_timestamps(spark: SparkSession, folder: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Every raw order row's three times as UTC+8 wall clock, by file position."""
     session.prepare(spark)
-    positioned = with_file_position(Tables(spark, folder).charge_orders)
+    positioned = with_file_position(read_table(spark, folder, "charge_orders"))
     return orders.localize_timestamps(positioned, zone)
 
 
