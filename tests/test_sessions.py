@@ -95,3 +95,18 @@ def test_seasonal_uses_only_labels_known_by_train_end(spark):
        "label_available_at timestamp_ntz")
     target = spark.createDataFrame([("1", d(2025, 7, 21), 11)], "station_id string, origin timestamp_ntz, horizon int")
     assert forecast.seasonal_forecast(panel, target).first().pred_energy_kwh == 2.0
+
+
+def test_wide_matrix_round_trip(spark):
+    from voltwell.operators import loadgrid
+
+    d = dt.datetime
+    panel = spark.createDataFrame([("1001", d(2025, 1, 1, 0), 1.5, 0.5), ("1002", d(2025, 1, 1, 0), 0.0, 0.0),
+                                   ("1001", d(2025, 1, 1, 1), 2.0, 1.0)],
+                                  "station_id string, hour timestamp_ntz, energy_kwh double, avg_occupied double")
+    wide = loadgrid.training_matrices(panel, ["1001", "1002"])["volume"]
+    renamed = wide.withColumnRenamed("1001", " 1001.0 ")
+    back = loadgrid.unpivot_matrix(renamed, "hour", "energy_kwh")
+    got = sorted((r.zone, r.hour, r.energy_kwh) for r in back.collect())
+    assert got == sorted([("1001", d(2025, 1, 1, 0), 1.5), ("1002", d(2025, 1, 1, 0), 0.0),
+                          ("1001", d(2025, 1, 1, 1), 2.0), ("1002", d(2025, 1, 1, 1), 0.0)])

@@ -119,7 +119,7 @@ USER_SUMMARY_SQL = with_detail("SELECT * FROM user_sum")
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One-row headline figures."""
     w = WarehouseInputs(spark, folder)
-    return marts.kpi_overview(w.sessions, w.stations_clean, w.quality())
+    return marts.kpi_from_detail(w.detail, w.raw, w.stations_clean)
 
 
 KPI_OVERVIEW_SQL = with_detail(
