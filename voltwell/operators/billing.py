@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltwell.functions.numbers import round_dec
 from voltwell.operators.orders import ACTIVE_STATUSES
+from voltwell.session import checkpoint_dir
 
 #: Offset of the tariff's local clock from UTC, in hours (UTC+8, no DST).
 TARIFF_OFFSET_HOURS = 8
@@ -265,10 +266,7 @@ def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame, max_ro
     waiting = waiting.withColumn("cost", (F.col("amount") + F.coalesce(F.col("fee"), F.lit(0))).cast("decimal(18,2)"))
     wallets = users.select(F.col("id").alias("user_id"), "wallet_balance", F.col("status").alias("user_status"))
     base = waiting.join(wallets, "user_id", "left")
-    spark = snapshot.sparkSession
-    from voltwell.session import checkpoint_dir
-
-    checkpoint_dir(spark)
+    checkpoint_dir(snapshot.sparkSession)
     eligible = base.filter(F.col("user_status") == "active").select("order_id", "user_id", "cost",
                                                                       F.col("wallet_balance").alias("balance"))
     decided = None

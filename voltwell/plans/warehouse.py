@@ -8,7 +8,6 @@ the raw tables and serve as tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltwell import session
 from voltwell.operators import marts, orders

@@ -111,16 +111,18 @@ def read_batch(spark: SparkSession, source: str, schemas: dict[str, str]) -> tup
         ~F.coalesce(F.col("sha256") == F.col("actual"), F.lit(False))).select("mart", F.lit("checksum").alias("problem"))
     bad_meta = manifest.filter((F.col("version") != MANIFEST_VERSION) | (F.col("producer") != PRODUCER)).select(
         "mart", F.lit("version_or_producer").alias("problem"))
-    counted = None
+    counted = []
     for name, df in marts.items():
-        width = len(df.columns)
-        c = spark.read.option("sep", EXPORT_SEP).option("quote", EXPORT_QUOTE).option("escape", EXPORT_QUOTE).csv(
-            f"{source}/{name}")
-        part = c.agg(F.count(F.lit(1)).alias("actual_rows")).select(
-            F.lit(name).alias("mart"), "actual_rows", F.lit(len(c.columns) == width).alias("width_ok"))
-        counted = part if counted is None else counted.unionByName(part)
+        # One scalar action per mart; a file that cannot be read is reported, not raised.
+        try:
+            c = spark.read.option("sep", EXPORT_SEP).option("quote", EXPORT_QUOTE).option("escape", EXPORT_QUOTE).csv(
+                f"{source}/{name}")
+            counted.append((name, c.count(), len(c.columns) == len(df.columns)))
+        except Exception:
+            counted.append((name, -1, False))
+    counts = spark.createDataFrame(counted, "mart string, actual_rows long, width_ok boolean")
     expected = manifest.groupBy("mart").agg(F.max("rows").alias("rows"))
-    bad_rows = expected.join(counted, "mart", "full").filter(
+    bad_rows = expected.join(counts, "mart", "full").filter(
         ~F.coalesce((F.col("rows") == F.col("actual_rows")) & F.col("width_ok"), F.lit(False))).select(
         "mart", F.lit("row_or_column_count").alias("problem"))
     return marts, bad_sum.unionByName(bad_meta).unionByName(bad_rows).distinct()
