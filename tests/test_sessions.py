@@ -110,3 +110,28 @@ def test_wide_matrix_round_trip(spark):
     got = sorted((r.zone, r.hour, r.energy_kwh) for r in back.collect())
     assert got == sorted([("1001", d(2025, 1, 1, 0), 1.5), ("1002", d(2025, 1, 1, 0), 0.0),
                           ("1001", d(2025, 1, 1, 1), 2.0), ("1002", d(2025, 1, 1, 1), 0.0)])
+
+
+def test_align_and_fill(spark):
+    d = dt.datetime
+    grid = spark.createDataFrame([("z", d(2025, 1, 1, h)) for h in range(5)] + [("y", d(2025, 1, 1, 0))],
+                                 "zone string, hour timestamp_ntz")
+    series = spark.createDataFrame([("z", d(2025, 1, 1, 1), 3.0), ("z", d(2025, 1, 1, 3), None),
+                                    ("z", d(2025, 1, 1, 3, 30), 9.0)], "zone string, hour timestamp_ntz, v double")
+    got = {(r.zone, r.hour.hour): r.v for r in sessions.align_and_fill(series, grid, "zone", "hour", ["v"]).collect()}
+    assert [got[("z", h)] for h in range(5)] == [3.0, 3.0, 3.0, 3.0, 3.0]
+    assert got[("y", 0)] == 0.0
+
+
+def test_raw_csv_is_all_text_and_requires_columns(spark, tmp_path):
+    import pytest
+
+    from voltwell.sources.raw_csv import read_raw_csv
+
+    path = tmp_path / "orders.csv"
+    path.write_text("id,status,amount\n 7 ,completed,1.50\n8,reserved,\n", encoding="utf-8")
+    df = read_raw_csv(spark, str(path), ["id", "status"])
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] * 3
+    assert [r.id for r in df.collect()] == [" 7 ", "8"]
+    with pytest.raises(ValueError):
+        read_raw_csv(spark, str(path), ["id", "energy_kwh"])

@@ -349,3 +349,17 @@ def station_city(stations: DataFrame, cities: DataFrame) -> DataFrame:
                          F.col("address").startswith(F.col("city")), "left").groupBy("station_id").agg(
         F.min("city").alias("city")
     )
+
+
+def align_and_fill(series: DataFrame, grid: DataFrame, key: str, time_col: str, values: list[str]) -> DataFrame:
+    """Align a series to a grid by exact time, then fill forward, backward and finally with 0.
+
+    ``grid`` holds (key, time) rows; each key's rows form one window, whose
+    length is that key's number of grid times.
+    """
+    t = grid.select(key, time_col).join(series.select(key, time_col, *values), [key, time_col], "left")
+    fwd = Window.partitionBy(key).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(key).orderBy(time_col).rowsBetween(0, Window.unboundedFollowing)
+    return t.select(key, time_col, *[
+        F.coalesce(F.last(v, ignorenulls=True).over(fwd), F.first(v, ignorenulls=True).over(bwd), F.lit(0.0)).alias(v)
+        for v in values])
