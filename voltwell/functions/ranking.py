@@ -27,3 +27,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     return tagged.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_before") + F.col("_mono") - F.col("_first") + 1).cast("int")
     ).drop("_part", "_mono", "_first", "_before")
+
+
+def with_rank(df: DataFrame, value: str, name: str = "rank", descending: bool = True) -> DataFrame:
+    """Competition rank of ``value`` (ties share the smallest rank, the next rank skips).
+
+    The rank of a row is the position of the first row with its value, so it
+    is computed from a distributed sort and a grouped minimum rather than a
+    window over the whole table.
+    """
+    key = F.col(value).desc() if descending else F.col(value).asc()
+    positioned = with_position(df, [key], "_pos")
+    first = positioned.groupBy(value).agg(F.min("_pos").alias(name))
+    return positioned.join(first, value).drop("_pos")

@@ -194,7 +194,14 @@ def constrain(pred: DataFrame, capacity: DataFrame) -> DataFrame:
 
 
 def _training_rows(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` rows drawn with a fixed seed (the model's documented sample size)."""
+    """At most ``max_rows`` rows drawn with a fixed seed (the model's documented sample size).
+
+    A seeded Bernoulli sample first cuts the rows to about 1.5 x ``max_rows``,
+    so the final random top-``max_rows`` only merges a small set.
+    """
+    n = train.count()
+    if n > max_rows:
+        train = train.sample(False, min(1.0, 1.5 * max_rows / n), seed)
     return train.withColumn("_r", F.rand(seed)).orderBy("_r").limit(max_rows).drop("_r")
 
 

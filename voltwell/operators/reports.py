@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwell.functions.numbers import dec_sum, percent, round_dec
+from voltwell.functions.ranking import with_rank
 from voltwell.functions.timeparse import REPORT_ZONE, seconds_between, to_local
 from voltwell.operators.orders import ACTIVE_STATUSES, ORDER_STATUSES, SESSION_STATUSES
 
@@ -64,16 +65,11 @@ def station_totals(snapshot: DataFrame, piles: DataFrame, stations: DataFrame) -
         dec_sum(F.col("energy_kwh"), 18, 3).alias("energy_kwh"),
         dec_sum(F.col("amount"), 18, 2).alias("amount"),
     )
-    # One row per station name: the ranking windows see the station count only.
-    return agg.select(
-        "station_name",
-        "order_count",
-        "energy_kwh",
-        "amount",
-        F.rank().over(Window.orderBy(F.col("order_count").desc())).cast("int").alias("count_rank"),
-        F.rank().over(Window.orderBy(F.col("energy_kwh").desc())).cast("int").alias("energy_rank"),
-        F.rank().over(Window.orderBy(F.col("amount").desc())).cast("int").alias("amount_rank"),
-    )
+    ranked = with_rank(agg, "order_count", "count_rank")
+    ranked = with_rank(ranked, "energy_kwh", "energy_rank")
+    ranked = with_rank(ranked, "amount", "amount_rank")
+    return ranked.select("station_name", "order_count", "energy_kwh", "amount",
+                         *[F.col(c).cast("int").alias(c) for c in ("count_rank", "energy_rank", "amount_rank")])
 
 
 def pile_type_usage(snapshot: DataFrame, piles: DataFrame) -> DataFrame:
