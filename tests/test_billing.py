@@ -145,3 +145,15 @@ def test_settlement_debits_once_and_keeps_uncovered(spark):
     # user 3: 30 settles (20 left), 80 does not, 15 settles (5 left)
     assert [out[i].settled for i in (3, 4, 5)] == [True, False, True]
     assert [float(out[i].wallet_after) for i in (3, 4, 5)] == [20.0, 20.0, 5.0]
+
+
+def test_applying_a_settlement_twice_charges_once(spark):
+    now = dt.datetime(2027, 1, 1)
+    snap = _orders(spark, [(1, 1, 1, "awaiting_payment", now, now, now, Decimal(1), Decimal("20.00"), Decimal(0))])
+    users = spark.createDataFrame([(1, Decimal("100.00"), "active")], "id long, wallet_balance decimal(18,2), status string")
+    fees = spark.createDataFrame([(1, Decimal("5.00"))], "order_id long, fee decimal(18,2)")
+    first = billing.apply_settlement(snap, users, billing.settle_orders(snap, users, fees))
+    assert [r.status for r in first["orders"].collect()] == ["completed"]
+    assert float(first["users"].first().wallet_balance) == 75.0
+    again = billing.settle_orders(first["orders"], first["users"], fees)
+    assert again.count() == 0

@@ -135,3 +135,15 @@ def test_raw_csv_is_all_text_and_requires_columns(spark, tmp_path):
     assert [r.id for r in df.collect()] == [" 7 ", "8"]
     with pytest.raises(ValueError):
         read_raw_csv(spark, str(path), ["id", "energy_kwh"])
+
+
+def test_daily_utilization_splits_at_local_midnight(spark):
+    from voltwell.operators import loadgrid
+
+    d = dt.datetime
+    # 15:00-17:00 UTC is 23:00-01:00 at UTC+8: one hour on each local day.
+    iv = spark.createDataFrame([(1, d(2026, 3, 1, 15), d(2026, 3, 1, 17))], "station_id long, start_at timestamp, end_at timestamp")
+    piles = spark.createDataFrame([(1,), (1,)], "station_id long")
+    got = sorted((str(r.local_date), r.pile_hours, r.utilization) for r in
+                 loadgrid.station_utilization_daily(iv, piles).collect())
+    assert got == [("2026-03-01", 1.0, 1 / 48), ("2026-03-02", 1.0, 1 / 48)]

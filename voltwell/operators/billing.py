@@ -358,3 +358,22 @@ def expire_reservations(snapshot: DataFrame, now: Column, minutes: int = RESERVA
         F.when(late, "cancelled").otherwise("reserved").alias("status"),
         late.alias("timed_out"),
     )
+
+
+def apply_settlement(snapshot: DataFrame, users: DataFrame, outcome: DataFrame) -> dict[str, DataFrame]:
+    """Orders and users after a settlement run: settled orders completed, wallets debited once.
+
+    ``outcome`` is the result of ``settle_orders``; a user's new balance is
+    the balance after their last settled order.
+    """
+    done = outcome.filter(F.col("settled")).select(F.col("order_id").alias("id"), F.lit(True).alias("_settled"),
+                                                   "charged")
+    orders_out = snapshot.join(done, "id", "left").select(
+        *[F.when(F.col("_settled"), F.lit("completed")).otherwise(F.col("status")).alias("status") if c == "status"
+          else F.col(c) for c in snapshot.columns])
+    wallet = outcome.filter(F.col("settled")).groupBy("user_id").agg(
+        F.max_by("wallet_after", "order_id").alias("_last"))
+    users_out = users.join(wallet.withColumnRenamed("user_id", "id"), "id", "left").select(
+        *[F.coalesce(F.col("_last"), F.col(c)).cast(users.schema[c].dataType).alias(c) if c == "wallet_balance"
+          else F.col(c) for c in users.columns])
+    return {"orders": orders_out, "users": users_out}

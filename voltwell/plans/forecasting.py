@@ -304,3 +304,10 @@ def naive_load_estimate(spark: SparkSession, folder: str, now: str = DEFAULT_NOW
     """Rule-based next-24-hour load estimate and risk per station."""
     t, snap = _snapshot(spark, folder)
     return loadgrid.naive_load_estimate(snap, t.piles, t.stations, utc_literal(now))
+
+
+def station_utilization_daily(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Share of each station's pile-hours spent charging, per local (UTC+8) day."""
+    t, snap = _snapshot(spark, folder)
+    iv = loadgrid.order_intervals(snap, t.piles, utc_literal(now))
+    return loadgrid.station_utilization_daily(iv, t.piles)

@@ -200,3 +200,12 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     t, snap = _inputs(spark, folder)
     state = reports.station_deletability(t.stations, t.piles, snap)
     return changes.cascade_delete(state, t.stations, t.piles, t.pricing_rules, t.pricing_periods)["removed"]
+
+
+def write_settlement(spark: SparkSession, folder: str, target: str, settled_at: str = DEFAULT_NOW) -> None:
+    """Settle awaiting orders and write the updated order and user tables under ``target``."""
+    t, snap = _inputs(spark, folder)
+    fees = billing.occupancy_fee(snap, t.piles, t.pricing_rules, utc_literal(settled_at))
+    outcome = billing.settle_orders(snap, t.app_users, fees)
+    for name, df in billing.apply_settlement(snap, t.app_users, outcome).items():
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
