@@ -12,16 +12,19 @@ from compare import assert_same
 from conftest import data_root
 
 PLAN_MODULES = ("voltwell.plans.warehouse", "voltwell.plans.operations", "voltwell.plans.ledger",
-                "voltwell.plans.geography", "voltwell.plans.refresh")
+                "voltwell.plans.geography", "voltwell.plans.refresh", "voltwell.plans.session_sql")
+#: Modules whose reference SQL belongs to jobs defined in another module.
+JOB_MODULE = {"voltwell.plans.session_sql": "voltwell.plans.forecasting"}
 
 
 def _cases():
     out = []
     for name in PLAN_MODULES:
         mod = importlib.import_module(name)
+        jobs = importlib.import_module(JOB_MODULE.get(name, name))
         for attr, value in vars(mod).items():
             if attr.endswith("_SQL") and isinstance(value, str):
-                fn = getattr(mod, attr[:-4].lower(), None)
+                fn = getattr(jobs, attr[:-4].lower(), None)
                 if fn is not None and inspect.isfunction(fn):
                     out.append(pytest.param(fn, value, id=attr[:-4].lower()))
     return out

@@ -311,3 +311,4 @@ def station_utilization_daily(spark: SparkSession, folder: str, now: str = DEFAU
     t, snap = _snapshot(spark, folder)
     iv = loadgrid.order_intervals(snap, t.piles, utc_literal(now))
     return loadgrid.station_utilization_daily(iv, t.piles)
+
