@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltwell import session
 from voltwell.functions.timeparse import utc_literal
 from voltwell.operators import billing, changes, orders, reports
-from voltwell.plans.oracle_sql import with_snapshot
+from voltwell.plans.oracle_sql import ts_instant, with_snapshot
 from voltwell.sources import event_log
 from voltwell.sources.tables import Tables
 
@@ -160,6 +160,49 @@ def replay_order_events(spark: SparkSession, folder: str) -> DataFrame:
     return changes.replay_order_events(_events(spark, folder))
 
 
+_POS = "(CAST(epoch_us(at_ts) AS HUGEINT) * 100000000 + seq)"
+
+
+def _at(pos: str) -> str:
+    return f"make_timestamp(CAST({pos} // 100000000 AS BIGINT))"
+
+
+REPLAY_ORDER_EVENTS_SQL = f"""
+WITH env AS (
+  SELECT seq, json_extract_string(line, '$.id') AS msg_id, json_extract_string(line, '$.type') AS type,
+         json_extract(line, '$.payload') AS payload
+  FROM request_log WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+ok AS (SELECT * FROM env WHERE coalesce(msg_id, '') <> '' AND coalesce(type, '') <> ''
+                           AND (payload IS NULL OR json_type(payload) = 'OBJECT')),
+ev AS (
+  SELECT msg_id, seq, type, TRY_CAST(json_extract_string(payload, '$.order_id') AS BIGINT) AS order_id,
+         {ts_instant("json_extract_string(payload, '$.at')")} AS at_ts
+  FROM ok WHERE type IN ('order.reserve', 'order.start', 'order.stop', 'order.settle', 'order.cancel')),
+firsts AS (SELECT * FROM ev WHERE order_id IS NOT NULL AND at_ts IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY seq) = 1),
+p AS (SELECT order_id, type, {_POS} AS pos FROM firsts),
+a AS (SELECT order_id, count(*) AS n, min(pos) FILTER (WHERE type = 'order.reserve') AS reserve FROM p GROUP BY 1),
+b AS (SELECT a.*, (SELECT min(pos) FROM p WHERE p.order_id = a.order_id AND p.type IN ('order.start', 'order.cancel')
+                   AND p.pos > a.reserve) AS nxt FROM a),
+c AS (SELECT b.*, (SELECT min(type) FROM p WHERE p.order_id = b.order_id AND p.pos = b.nxt) AS nxt_type FROM b),
+d AS (SELECT c.*, CASE WHEN nxt_type = 'order.start' THEN nxt END AS start,
+             CASE WHEN nxt_type = 'order.cancel' THEN nxt END AS cancel FROM c),
+e AS (SELECT d.*, (SELECT min(pos) FROM p WHERE p.order_id = d.order_id AND p.type = 'order.stop'
+                   AND p.pos > d.start) AS stop FROM d),
+f AS (SELECT e.*, (SELECT min(pos) FROM p WHERE p.order_id = e.order_id AND p.type = 'order.settle'
+                   AND p.pos > e.stop) AS settle FROM e)
+SELECT order_id,
+       CASE WHEN settle IS NOT NULL THEN 'completed' WHEN stop IS NOT NULL THEN 'awaiting_payment'
+            WHEN start IS NOT NULL THEN 'charging' WHEN cancel IS NOT NULL THEN 'cancelled'
+            WHEN reserve IS NOT NULL THEN 'reserved' END AS status,
+       {_at("reserve")} AS reserved_at, {_at("start")} AS started_at, {_at("stop")} AS stopped_at,
+       {_at("settle")} AS settled_at, {_at("cancel")} AS cancelled_at,
+       n - (CASE WHEN reserve IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN start IS NOT NULL THEN 1 ELSE 0 END
+            + CASE WHEN cancel IS NOT NULL THEN 1 ELSE 0 END + CASE WHEN stop IS NOT NULL THEN 1 ELSE 0 END
+            + CASE WHEN settle IS NOT NULL THEN 1 ELSE 0 END) AS rejected
+FROM f"""
+
+
 def merge_tariffs(spark: SparkSession, folder: str) -> DataFrame:
     """Period sets after the admin pricing changes in the log."""
     t = Tables(spark, folder)
