@@ -103,6 +103,29 @@ def wallet_recharges(events: DataFrame) -> DataFrame:
     )
 
 
+WALLET_LEDGER_SQL = f"""
+WITH env AS (
+  SELECT seq, json_extract_string(line, '$.id') AS msg_id, json_extract_string(line, '$.type') AS type,
+         json_extract(line, '$.payload') AS payload
+  FROM request_log WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+ok AS (SELECT * FROM env WHERE coalesce(msg_id, '') <> '' AND type = 'wallet.recharge'
+                           AND (payload IS NULL OR json_type(payload) = 'OBJECT')),
+ev AS (
+  SELECT msg_id, seq, {ts_instant("json_extract_string(payload, '$.at')")} AS at_ts,
+         TRY_CAST(json_extract_string(payload, '$.user_id') AS BIGINT) AS user_id,
+         TRY_CAST(json_extract_string(payload, '$.amount') AS DECIMAL(18,2)) AS amount
+  FROM ok QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY seq) = 1),
+j AS (SELECT ev.*, u.wallet_balance, coalesce(ev.amount > 0 AND u.wallet_balance IS NOT NULL, false) AS accepted
+      FROM ev LEFT JOIN app_users u ON u.id = ev.user_id),
+r AS (SELECT *, wallet_balance + sum(CASE WHEN accepted THEN amount ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY at_ts NULLS FIRST, seq
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after FROM j)
+SELECT msg_id, user_id, amount, accepted,
+       CAST(CASE WHEN accepted THEN after - amount ELSE after END AS DECIMAL(18,2)) AS balance_before,
+       CAST(after AS DECIMAL(18,2)) AS balance_after
+FROM r"""
+
+
 def wallet_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Top-ups from the request log applied to wallets, with balances."""
     t = Tables(spark, folder)

@@ -58,7 +58,7 @@ SELECT count(*) AS sessions, count(DISTINCT station_id) AS stations, min(created
        count(DISTINCT duration_hours) AS distinct_durations
 FROM clean"""
 
-HOURLY_PANEL_SQL = "WITH " + CLEAN_CTES + """,
+PANEL_CTES = CLEAN_CTES + """,
 secs AS (SELECT station_id, kwh, CAST(epoch(created) AS BIGINT) AS s, CAST(epoch(ended) AS BIGINT) AS e FROM clean),
 pieces AS (SELECT station_id, kwh, s, e, unnest(generate_series((s // 3600) * 3600, ((e - 1) // 3600) * 3600, 3600)) AS h
            FROM secs),
@@ -70,12 +70,35 @@ cells AS (
 spans AS (SELECT station_id, min(s) AS lo, max(e) AS hi FROM secs GROUP BY 1),
 spine AS (SELECT station_id, unnest(generate_series((lo // 3600) * 3600, CAST(ceil(hi / 3600.0) AS BIGINT) * 3600 - 3600,
                                                      3600)) AS h FROM spans),
-g AS (SELECT min(s) AS glo, max(e) AS ghi FROM secs)
+g AS (SELECT min(s) AS glo, max(e) AS ghi FROM secs),
+panel AS (
 SELECT sp.station_id, make_timestamp(sp.h * 1000000) AS hour, coalesce(c.energy_kwh, 0.0) AS energy_kwh,
        coalesce(c.avg_occupied, 0.0) AS avg_occupied, coalesce(c.occupied_at_start, 0.0) AS occupied_at_start,
        make_timestamp(greatest(sp.h + 3600, coalesce(c.last_end, sp.h + 3600)) * 1000000) AS label_available_at,
        (sp.h >= g.glo AND sp.h + 3600 <= g.ghi) AS evaluable
-FROM spine sp LEFT JOIN cells c USING (station_id, h) CROSS JOIN g"""
+FROM spine sp LEFT JOIN cells c USING (station_id, h) CROSS JOIN g)"""
+
+HOURLY_PANEL_SQL = "WITH " + PANEL_CTES + "\nSELECT * FROM panel"
+
+TIME_SPLIT_SQL = "WITH " + PANEL_CTES + """,
+hours AS (SELECT DISTINCT hour FROM panel),
+ranked AS (SELECT hour, row_number() OVER (ORDER BY hour) AS i, count(*) OVER () AS t FROM hours)
+SELECT hour, CASE WHEN i <= floor(t * 0.7) THEN 'train' WHEN i <= floor(t * 0.7) + floor(t * 0.1) THEN 'val'
+                  ELSE 'test' END AS split
+FROM ranked"""
+
+CALENDAR_FEATURES_SQL = "WITH " + PANEL_CTES + """
+SELECT station_id, hour, sin(2 * pi() * hour(hour) / 24) AS hour_sin, cos(2 * pi() * hour(hour) / 24) AS hour_cos,
+       sin(2 * pi() * (isodow(hour) - 1) / 7) AS dow_sin, cos(2 * pi() * (isodow(hour) - 1) / 7) AS dow_cos,
+       isodow(hour) >= 6 AS is_weekend, false AS is_holiday
+FROM panel"""
+
+SCALE_FEATURES_SQL = "WITH " + PANEL_CTES + """,
+stats AS (SELECT avg(ln(1 + energy_kwh)) AS mu, stddev_pop(ln(1 + energy_kwh)) AS sd FROM panel
+          WHERE hour < TIMESTAMP '2025-08-01 00:00:00')
+SELECT station_id, hour, (ln(1 + energy_kwh) - mu) / (sd + 1e-6) AS energy_z FROM panel CROSS JOIN stats"""
+
+
 
 _NOW = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
 
