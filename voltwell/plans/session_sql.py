@@ -129,3 +129,27 @@ pieces AS (SELECT station_id, energy_kwh, s, e,
 cells AS (SELECT station_id, h, sum(energy_kwh * (least(e, h + 3600) - greatest(s, h)) / (e - s)) AS energy_kwh,
                  sum((least(e, h + 3600) - greatest(s, h)) / 3600.0) AS pile_hours FROM pieces GROUP BY 1, 2),
 bounds AS (SELECT (min(s) // 3600) * 3600 AS lo, ((max(e) - 1) // 3600) * 3600 AS hi FROM secs)""")
+
+SLIDING_SAMPLES_SQL = "WITH " + PANEL_CTES + """,
+hours AS (SELECT DISTINCT hour FROM panel),
+ranked AS (SELECT hour, row_number() OVER (ORDER BY hour) AS i, count(*) OVER () AS t FROM hours),
+split AS (SELECT hour, CASE WHEN i <= floor(t * 0.7) THEN 'train' WHEN i <= floor(t * 0.7) + floor(t * 0.1) THEN 'val'
+                            ELSE 'test' END AS split FROM ranked),
+panel_spans AS (SELECT station_id, min(hour) AS lo, max(hour) AS hi FROM panel GROUP BY 1)
+SELECT p.station_id, p.hour AS origin, a.split
+FROM panel p JOIN panel_spans s USING (station_id)
+JOIN split a ON a.hour = p.hour - INTERVAL 24 HOUR
+JOIN split b ON b.hour = p.hour + INTERVAL 23 HOUR
+WHERE p.hour - INTERVAL 24 HOUR >= s.lo AND p.hour + INTERVAL 23 HOUR <= s.hi AND a.split = b.split"""
+
+STATION_UTILIZATION_DAILY_SQL = with_snapshot("""
+SELECT station_id, CAST(make_timestamp(d * 1000000) AS DATE) AS local_date, sum(secs) / 3600.0 AS pile_hours,
+       coalesce(max(n.piles), 0) * 24.0 AS available_pile_hours,
+       CASE WHEN coalesce(max(n.piles), 0) > 0 THEN least(1.0, sum(secs) / 3600.0 / (max(n.piles) * 24.0)) END
+         AS utilization
+FROM (SELECT station_id, d, least(e, d + 86400) - greatest(s, d) AS secs
+      FROM (SELECT station_id, s, e, unnest(generate_series((s // 86400) * 86400, ((e - 1) // 86400) * 86400, 86400)) AS d
+            FROM (SELECT station_id, CAST(epoch(start_at) AS BIGINT) + 28800 AS s,
+                         CAST(epoch(end_at) AS BIGINT) + 28800 AS e FROM kept)))
+LEFT JOIN (SELECT station_id, count(*) AS piles FROM piles GROUP BY 1) n USING (station_id)
+GROUP BY station_id, d""", INTERVAL_CTES)
