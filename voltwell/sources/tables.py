@@ -38,10 +38,13 @@ def spread(df: DataFrame) -> DataFrame:
     A large table already arrives in many splits and is returned unchanged; a
     small file with a single row group would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) plan the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 class Tables:
