@@ -147,3 +147,34 @@ def test_daily_utilization_splits_at_local_midnight(spark):
     got = sorted((str(r.local_date), r.pile_hours, r.utilization) for r in
                  loadgrid.station_utilization_daily(iv, piles).collect())
     assert got == [("2026-03-01", 1.0, 1 / 48), ("2026-03-02", 1.0, 1 / 48)]
+
+
+def test_weather_asof_latest_reading_and_fills(spark):
+    d = dt.datetime
+    rows = [(1, "A", d(2025, 1, 1, 0), None, 1.0), (2, "A", d(2025, 1, 1, 1), 5.0, None),
+            (3, "A", d(2025, 1, 1, 1), 6.0, None),            # re-sent hour: the larger reading id wins
+            (4, "A", d(2025, 1, 1, 2, 30), 7.0, 2.0),         # off-grid: counts from 03:00
+            (5, "A", d(2025, 1, 1, 4), None, None)]
+    schema = "reading_id long, city string, obs_time timestamp_ntz, T double, P0 double"
+    w = spark.createDataFrame(rows, schema)
+    for m in ("P", "U", "nRAIN", "Td"):
+        w = w.withColumn(m, F.lit(None).cast("double"))
+    got = {r.hour.hour: (r.T, r.P0, r.U) for r in sessions.weather_asof(w).collect()}
+    assert sorted(got) == [0, 1, 2, 3, 4]
+    assert got[0] == (6.0, 1.0, None)   # T back-filled from its first reading; U never observed
+    assert got[1] == (6.0, 1.0, None)
+    assert got[2] == (6.0, 1.0, None)
+    assert got[3] == (7.0, 2.0, None)
+    assert got[4] == (7.0, 2.0, None)
+
+
+def test_busy_ratio_units(spark):
+    d = dt.datetime
+    occ = spark.createDataFrame([("r", d(2025, 1, 1, 0), 0.5), ("r", d(2025, 1, 1, 1), 1.0),
+                                 ("c", d(2025, 1, 1, 0), 2.0), ("c", d(2025, 1, 1, 1), 4.0),
+                                 ("p", d(2025, 1, 1, 0), 50.0), ("p", d(2025, 1, 1, 1), 120.0)],
+                                "station_id string, hour timestamp_ntz, occupied_at_start double")
+    cap = spark.createDataFrame([("r", 4), ("c", 4), ("p", 4)], "station_id string, capacity int")
+    got = {(r.station_id, r.hour.hour): (r.unit, r.busy_ratio) for r in sessions.busy_ratio_units(occ, cap).collect()}
+    assert got[("r", 0)] == ("ratio", 0.5) and got[("c", 1)] == ("count", 1.0)
+    assert got[("p", 0)] == ("percent", 0.5) and got[("p", 1)] == ("percent", 1.0)
