@@ -178,3 +178,13 @@ def test_busy_ratio_units(spark):
     got = {(r.station_id, r.hour.hour): (r.unit, r.busy_ratio) for r in sessions.busy_ratio_units(occ, cap).collect()}
     assert got[("r", 0)] == ("ratio", 0.5) and got[("c", 1)] == ("count", 1.0)
     assert got[("p", 0)] == ("percent", 0.5) and got[("p", 1)] == ("percent", 1.0)
+
+
+def test_short_histories_give_no_origins(spark):
+    d = dt.datetime
+    rows = [("a", "1", d(2025, 1, 1, 9), d(2025, 1, 1, 10), 5.0), ("b", "1", d(2025, 1, 2, 9), d(2025, 1, 2, 10), 1.0),
+            ("c", "2", d(2025, 1, 1, 0), d(2025, 1, 1, 1), 1.0), ("d", "2", d(2025, 1, 20), d(2025, 1, 21), 1.0)]
+    clean = _clean(spark, rows)
+    feats = forecast.point_in_time_features(clean)
+    assert {r.station_id for r in feats.collect()} == {"2"}
+    assert forecast.replay_origin(clean).first().eligible_stations == 1

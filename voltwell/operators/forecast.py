@@ -48,6 +48,11 @@ def _midnight_floor(sec: Column) -> Column:
     return F.floor(sec / DAY) * DAY
 
 
+def midnights(first: Column, last: Column) -> Column:
+    """Midnights (wall seconds) from ``first`` to ``last``; NULL, so no rows when exploded, if there are none."""
+    return F.when(first <= last, F.sequence(first, last, F.lit(DAY)))
+
+
 def station_spans(clean: DataFrame) -> DataFrame:
     return clean.groupBy("station_id").agg(
         F.min(wall_seconds(F.col("created"))).alias("first_s"), F.max(wall_seconds(F.col("ended"))).alias("last_s")
@@ -59,8 +64,8 @@ def daily_origins(clean: DataFrame) -> DataFrame:
     spans = station_spans(clean)
     return spans.select(
         "station_id",
-        F.explode(F.sequence(_midnight_ceil(F.col("first_s") + HISTORY_DAYS * DAY),
-                             _midnight_floor(F.col("last_s") - HORIZON * 3600), F.lit(DAY))).alias("o"),
+        F.explode(midnights(_midnight_ceil(F.col("first_s") + HISTORY_DAYS * DAY),
+                            _midnight_floor(F.col("last_s") - HORIZON * 3600))).alias("o"),
     )
 
 
@@ -410,10 +415,9 @@ def replay_origin(clean: DataFrame) -> DataFrame:
     bounds = clean.agg(F.min(wall_seconds(F.col("created"))).alias("lo"), F.max(wall_seconds(F.col("ended"))).alias("hi"))
     eligible = spans.crossJoin(F.broadcast(bounds)).select(
         "station_id",
-        F.explode(F.sequence(
+        F.explode(midnights(
             F.greatest(_midnight_ceil(F.col("first_s") + HISTORY_DAYS * DAY), _midnight_ceil(F.col("lo"))),
-            F.least(_midnight_floor(F.col("last_s") - HORIZON * 3600), _midnight_floor(F.col("hi"))),
-            F.lit(DAY))).alias("o"),
+            F.least(_midnight_floor(F.col("last_s") - HORIZON * 3600), _midnight_floor(F.col("hi"))))).alias("o"),
     )
     counts = eligible.groupBy("o").agg(F.count(F.lit(1)).alias("n"))
     best = counts.agg(F.max_by("o", F.struct("n", "o")).alias("o"), F.max("n").alias("n"))
