@@ -2,12 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltwell.llm.set_join import near_duplicates
+from voltwell.llm import exact_dedup, language, packing, set_join, warc
+from voltwell.session import ship_package
 from voltwell.sources.tables import read_table
 
 
+def _remainder(folds: int, id_col: str = "doc_id") -> Column:
+    """The fold of a document: a checksum of its id, spread evenly whatever the ids are."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return set_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles of four folds out of five; the fifth (``held_out``) measures them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    ship_package(spark)
+    known = language.profiles(docs.where(~held_out).select("text", "lang"))
+    return language.identify(docs, known).withColumn("held_out", held_out)
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the copy of its text that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens."""
+    return packing.pack(read_table(spark, folder, "documents"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records that are read back."""
+    archives = warc.write_archives(read_table(spark, folder, "pages"), warc.archive_folder(spark))
+    return warc.read_archives(archives).drop("html", "url")
