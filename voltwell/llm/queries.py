@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwell.llm import exact_dedup, language, packing, set_join, warc
+from voltwell.llm import exact_dedup, kneser_ney, language, licenses, packing, set_join, warc
 from voltwell.session import ship_package
 from voltwell.sources.tables import read_table
 
@@ -43,3 +43,16 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives and list the records that are read back."""
     archives = warc.write_archives(read_table(spark, folder, "pages"), warc.archive_folder(spark))
     return warc.read_archives(archives).drop("html", "url")
+
+
+def text_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of four folds out of five; the fifth (``held_out``) is new to it."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
+    model = kneser_ney.train(docs.where(~held_out))
+    return kneser_ney.score(docs, model).withColumn("held_out", held_out).withColumn("train_tokens", F.lit(int(model.tokens)).cast("long"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices of every document."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
