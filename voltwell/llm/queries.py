@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwell.llm import exact_dedup, kneser_ney, language, licenses, packing, set_join, warc
+from voltwell.llm import decontaminate, exact_dedup, kneser_ney, language, licenses, packing, repeats, set_join, toxicity, warc
 from voltwell.session import ship_package
 from voltwell.sources.tables import read_table
 
@@ -56,3 +56,21 @@ def text_fluency(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices of every document."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from two folds of the labels out of three; the third is ``held_out``."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    terms, shares = toxicity.learn(docs, labels.where(~held_out))
+    return toxicity.score(docs, terms, shares).withColumns({"held_out": held_out, "predicted": (F.col("score") >= 0.7).cast("int")})
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of documents that other documents hold too."""
+    return repeats.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of the benchmark."""
+    return decontaminate.benchmark_leaks(*(read_table(spark, folder, t) for t in ("documents", "benchmark")))
