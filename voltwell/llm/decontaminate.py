@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwell.llm.shared import stored, texts
+from voltwell.llm.shared import stored, texts, without_texts
 from voltwell.llm.words import word_hashes
 
 BLOCK, RANK = 400, 256
@@ -169,3 +169,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         basis = latent_space(own, vocabulary, weight)
         found = found.union(docs.mapInArrow(_search(vocabulary, weight, float(np.log((n + 1) / 2)), basis, items), out))
     return found.groupBy("doc_id", "text_key", "item_id").agg(F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no passage of the benchmark."""
+    return without_texts(docs, benchmark_leaks(docs, benchmark, id_col, text_col), id_col, text_col)

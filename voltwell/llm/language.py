@@ -10,14 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwell.llm.shared import texts
+from voltwell.session import ship_package
 
 TOP = 300
 UNKNOWN = "und"
+#: Texts that score less are in none of the languages of the profiles.
+FOREIGN = 0.1
 BLOCK = 1 << 20
 
 
@@ -78,7 +82,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """``text``, ``lang`` -> the ranked n-grams of every language (TOP numbers each)."""
-    counts = (labelled.where("lang is not null").mapInArrow(_count, "lang string, gram long, n long")
+    ship_package(labelled.sparkSession)
+    counts = (labelled.where("lang is not null").select("text", "lang").mapInArrow(_count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     rows = counts.withColumn("rank", rank).where(F.col("rank") <= TOP).collect()
@@ -120,3 +125,16 @@ def identify(docs: DataFrame, known: dict[str, list[int]], id_col: str = "doc_id
     Null texts and texts without a letter are ``und`` with score 0; equal distances go to the first code in order.
     """
     return texts(docs, id_col, text_col).mapInArrow(_predict(known), "doc_id long, lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, known: dict[str, list[int]], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of the profiles; those without a letter go."""
+    ship_package(docs.sparkSession)
+    predict = _predict(known)
+
+    @F.pandas_udf("double")
+    def language_score(text: pd.Series) -> pd.Series:
+        column = pa.array(text, pa.string())
+        return next(predict([pa.RecordBatch.from_arrays([column, column], ["id", "text"])])).column("score").to_pandas()
+
+    return docs.where(language_score(text_col) >= FOREIGN)

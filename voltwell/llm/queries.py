@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwell.llm import decontaminate, exact_dedup, kneser_ney, language, licenses, packing, repeats, set_join, toxicity, warc
-from voltwell.session import ship_package
 from voltwell.sources.tables import read_table
 
 
@@ -24,8 +23,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by profiles of four folds out of five; the fifth (``held_out``) measures them."""
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
-    ship_package(spark)
-    known = language.profiles(docs.where(~held_out).select("text", "lang"))
+    known = language.profiles(docs.where(~held_out))
     return language.identify(docs, known).withColumn("held_out", held_out)
 
 

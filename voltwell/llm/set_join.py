@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltwell.llm.components import connected_components
-from voltwell.llm.shared import stored, texts
+from voltwell.llm.shared import stored, texts, without_texts
 from voltwell.llm.words import mix, shingles, word_hashes
 
 WORDS, THRESHOLD = 5, 0.8
@@ -69,7 +69,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = pa.array(np.concatenate(tokens) if tokens else np.zeros(0, np.int32))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, TOKENS, dtype=np.int32)), flat)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), lists], ["id", "key", "size", "tokens"])
+            [batch.column(0), batch.column(2), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), lists], ["id", "text_key", "key", "size", "tokens"])
 
 
 def _child(path: F.Column) -> F.Column:
@@ -170,18 +170,19 @@ def _compare(pair: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
+    """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``text_key`` and ``kept``.
 
     ``n_links`` counts the other documents whose similarity reaches the threshold, and ``class_id`` is the smallest
     id that can be reached over such links (the document's own id if it has none).  Documents with equal shingle sets
-    are handled as one set with a count, so copies never meet each other.  Texts without a word have no links.
+    are handled as one set with a count, so copies never meet each other.  ``kept`` marks the first document of a class.  Texts without a word have no links.
     Rows without an id keep a null class and no links.  Other columns are ignored.
     """
     docs = texts(docs, id_col, text_col)
-    seen = stored(docs.mapInArrow(_sketches, "id long, key long, size int, tokens array<int>"))
+    seen = stored(docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(_sketches, "id long, text_key long, key long, size int, tokens array<int>"))
     real = seen.where("id is not null and size > 0")
-    sets = stored(real.groupBy("key").agg(F.count("*").alias("copies"), F.min_by(F.struct("id", "tokens"), "id").alias("x"))
-                  .select("key", "copies", F.col("x.id").alias("id"), F.col("x.tokens").alias("tokens")))
+    own = F.struct("id", "text_key")
+    sets = stored(real.groupBy("key").agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_key", "tokens")).alias("x"))
+                  .select("key", "copies", "x.id", "x.text_key", "x.tokens"))
     buckets = small_buckets(sets).join(sets.select("key", "tokens"), "key").select("bucket", "key", "tokens")
     links = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_propose, "a long, b long")
     groups = stored(connected_components(links))
@@ -198,12 +199,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = connected_components(near.select(F.col("key").alias("a"), F.col("other").alias("b")))
 
     linked = near.groupBy("key").agg(F.sum("linked").alias("linked"))
-    known = (sets.select("key", "copies", F.col("id").alias("least")).join(linked, "key", "left")
+    known = (sets.select("key", "copies", own.alias("least")).join(linked, "key", "left")
              .join(classes.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("root", F.coalesce("root", "key")))
-    firsts = known.groupBy("root").agg(F.min("least").alias("class_id"))
+    firsts = known.groupBy("root").agg(F.min("least").alias("first"))
     known = known.join(firsts, "root").select(
-        "key", "class_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    out = real.select("id", "key").join(known, "key").select("id", "class_id", "n_links")
-    alone = seen.where("id is null or size = 0").select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return out.union(alone).withColumnRenamed("id", "doc_id")
+        "key", "first", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    out = real.select("key", own.alias("own")).join(known, "key").select(
+        "own.id", "first.id", "n_links", "own.text_key", (F.col("own") == F.col("first")).alias("kept"))
+    alone = seen.where("id is null or size = 0").select("id", "id", F.lit(0).cast("long"), "text_key", F.lit(True))
+    return out.union(alone).toDF("doc_id", "class_id", "n_links", "text_key", "kept")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, less all but the first document (by id, then text) of each class."""
+    gone = near_duplicates(docs, id_col, text_col).where("not kept").select("doc_id", "text_key")
+    return without_texts(docs, gone, id_col, text_col)

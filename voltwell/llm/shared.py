@@ -26,3 +26,10 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     """``id`` and ``text`` of every row, whatever else the table holds; tasks can import this package from here on."""
     ship_package(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+
+def without_texts(docs: DataFrame, gone: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that ``gone`` names by ``doc_id`` and ``text_key``, the xxhash64 of the text."""
+    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    same = F.col(id_col).eqNullSafe(F.col("gone_id")) & (F.xxhash64(text_col) == F.col("gone_key"))
+    return docs.join(gone, same, "left_anti")
