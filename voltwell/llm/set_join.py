@@ -100,9 +100,11 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within buckets that arrive sorted by bucket.
 
     A set that is very close to a leader of its bucket needs no comparison with the rest: by the triangle inequality
-    whatever is similar to it is also linked to the leader.  All others become leaders.
+    whatever is similar to it is also linked to the leader.  All others become leaders.  A set is linked once to all
+    leaders that hang together already, so a bucket gives no more links than it has sets.
     """
     bucket, leaders, keys, n = None, np.zeros((SMALL, TOKENS), np.int32), [], 0
+    tied = np.zeros(SMALL, np.int64)
     for batch in batches:
         a, b = [], []
         tokens = batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, TOKENS)
@@ -111,12 +113,15 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bucket, keys, n = at, [], 0
             alike = (leaders[:n] == own).sum(axis=1)
             near = np.flatnonzero(alike >= PROPOSE * TOKENS)
-            a.extend([key] * len(near))
-            b.extend(keys[i] for i in near)
+            ties, one_of_each = np.unique(tied[near], return_index=True)
+            a.extend([key] * len(ties))
+            b.extend(keys[i] for i in near[one_of_each])
+            if len(ties) > 1:
+                tied[:n][np.isin(tied[:n], ties)] = ties[0]
             if not len(near) or alike.max() < COVERED * TOKENS:
                 if n == len(leaders):
-                    leaders = np.concatenate([leaders, np.zeros_like(leaders)])
-                leaders[n] = own
+                    leaders, tied = (np.concatenate([x, np.zeros_like(x)]) for x in (leaders, tied))
+                leaders[n], tied[n] = own, ties[0] if len(ties) else n
                 keys.append(key)
                 n += 1
         links = pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)}).drop_duplicates()
