@@ -8,7 +8,10 @@ The outcome is that of best-fit decreasing over all single pieces, and no step g
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from struct import pack as pack_ids
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +26,12 @@ CAPACITY = 2048
 #: Words whose ids a worker remembers; the memory starts anew beyond it.
 REMEMBERED = 1_000_000
 
+#: How the vocabulary splits lower-case ASCII text, and the letters by which it writes bytes: printable ones stand for
+#: themselves, the others follow from 256 on.
+_ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - _PRINTED))}
+
 
 class WordIds(dict):
     """Maps a blank-free piece of text to its token ids, as little-endian 32-bit numbers."""
@@ -34,17 +43,31 @@ class WordIds(dict):
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, text: str) -> bytes:
-        if any(s in text for s in self.specials):
+        lower = text.lower()
+        if lower.isalpha() and is_normalized("NFC", text) and "Σ" not in text:  # the vocabulary knows no final sigma
+            ids = self._ids(lower.encode().decode("latin-1").translate(_BYTE_LETTERS))
+        elif text.isascii() and "<|" not in text:
+            found = b"".join(self[x] if x != text else self._bytes(self._ids(x.translate(_BYTE_LETTERS))) for x in _ASCII_PARTS.findall(lower))
+            return self._keep(text, found)
+        elif any(s in text for s in self.specials):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        elif text.isascii() and text.isalpha():
-            ids = [t.id for t in self.tokenizer.model.tokenize(text.lower())]
         else:
             split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
-            ids = [t.id for word, _ in split for t in self.tokenizer.model.tokenize(word)]
+            ids = [i for word, _ in split for i in self._ids(word)]
+        return self._keep(text, self._bytes(ids))
+
+    def _ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    def _keep(self, text: str, ids: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[text] = found = np.array(ids, "<u4").tobytes()
-        return found
+        self[text] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """All ids of a text.  The vocabulary drops white space and joins nothing across it."""
