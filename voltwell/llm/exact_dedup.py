@@ -105,5 +105,5 @@ def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = _located(docs)
     kept = exact_duplicates(docs, id_col, text_col).where("kept").select(
         F.col("file").alias("kept_file"), F.col("row").alias("kept_row"))
-    place = (F.col("_metadata.file_path") == F.col("kept_file")) & (F.col("_metadata.row_index") == F.col("kept_row"))
+    place = (docs["_metadata.file_path"] == kept["kept_file"]) & (docs["_metadata.row_index"] == kept["kept_row"])
     return docs.join(kept, place, "left_semi")
