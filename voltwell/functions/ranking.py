@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltwell.session import checkpoint_dir
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (a total order)."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().alias("_mono"))
+    checkpoint_dir(df.sparkSession)
+    # Range borders are drawn from a sample, so the partitions are stored once: counting and joining see the same ones.
+    tagged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")).checkpoint()
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     # One row per partition: the window below is bounded by the partition count.
     offsets = per_part.select(

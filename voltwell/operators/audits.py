@@ -164,3 +164,23 @@ def diff_tables(expected: DataFrame, actual: DataFrame) -> DataFrame:
         F.when(diff > 0, F.lit("missing")).otherwise(F.lit("unexpected")).alias("side"),
         F.abs(diff).cast("bigint").alias("copies"),
     ).filter(diff != 0)
+
+
+def log_differences(replayed: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Orders that only one side has, that end in another state, or whose times differ.
+
+    Exported orders from before the log's first reservation are left out: the log does not reach them.
+    """
+    log = replayed.filter(F.col("status").isNotNull()).select(
+        "order_id", F.col("status").alias("log_status"), "reserved_at", F.col("started_at").alias("log_start"), "stopped_at")
+    first = log.agg(F.min("reserved_at").alias("first"))
+    export = snapshot.select(F.col("id").alias("order_id"), F.col("status").alias("export_status"), "created_at", "started_at", "ended_at")
+    times_agree = F.col("log_start").eqNullSafe(F.col("started_at")) & F.col("stopped_at").eqNullSafe(F.col("ended_at"))
+    difference = (
+        F.when(F.col("export_status").isNull(), "not_in_export")
+        .when(F.col("log_status").isNull(), F.when(F.col("created_at") >= F.col("first"), "not_in_log"))
+        .when(F.col("log_status") != F.col("export_status"), "status")
+        .when(~times_agree, "times")
+    )
+    return (log.join(export, "order_id", "full").crossJoin(F.broadcast(first)).withColumn("difference", difference)
+            .filter(F.col("difference").isNotNull()).select("order_id", "difference", "log_status", "export_status"))

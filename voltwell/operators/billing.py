@@ -251,14 +251,14 @@ def occupancy_fee(snapshot: DataFrame, piles: DataFrame, rules: DataFrame, settl
     )
 
 
-def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame) -> DataFrame:
     """Settle awaiting orders in id order per user while the wallet covers amount + fee.
 
     Each round settles, per user, the longest prefix of pending orders whose
     running total fits the balance (a windowed prefix sum) and rejects every
     pending order that costs more than the balance left, since the balance
     never grows.  Each round settles at least one order of every user still
-    pending, so most users finish in the first round.
+    pending, so most users finish in the first round and the rounds end by themselves.
     """
     waiting = snapshot.filter(F.col("status") == "awaiting_payment").select(
         F.col("id").alias("order_id"), "user_id", "amount"
@@ -271,7 +271,7 @@ def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame, max_ro
                                                                       F.col("wallet_balance").alias("balance"))
     decided = None
     pending = eligible
-    for _ in range(max_rounds):
+    while True:
         w = Window.partitionBy("user_id").orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
         step = pending.withColumn("run", F.sum("cost").over(w))
         fits = F.col("run") <= F.col("balance")

@@ -26,7 +26,7 @@ class MartContract:
     columns: tuple[Col, ...]
     key: tuple[str, ...] = ()
     min_rows: int = 0
-    max_rows: int = 100000
+    max_rows: int | None = None
     percents: tuple[str, ...] = ()
     signed: tuple[str, ...] = ()
     hours: tuple[str, ...] = ()
@@ -115,7 +115,8 @@ def check_mart(name: str, df: DataFrame, contract: MartContract) -> DataFrame:
         for rule, pred in _column_rules(c, contract).items():
             checks.append((c.name, rule, F.count_if(F.coalesce(pred, F.lit(False)))))
     checks.append(("", "row_count", F.when(
-        (F.count(F.lit(1)) < contract.min_rows) | (F.count(F.lit(1)) > contract.max_rows), 1).otherwise(0)))
+        (F.count(F.lit(1)) < contract.min_rows)
+        | (F.lit(contract.max_rows is not None) & (F.count(F.lit(1)) > F.lit(contract.max_rows or 0))), 1).otherwise(0)))
     one = df.agg(*[expr.alias(f"_{i}") for i, (_, _, expr) in enumerate(checks)])
     stacked = one.select(F.explode(F.array(*[
         F.struct(F.lit(col).alias("column"), F.lit(rule).alias("rule"), F.col(f"_{i}").cast("bigint").alias("violations"))

@@ -12,8 +12,6 @@ with small cells and the search stays exact without a candidate cap.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -284,40 +282,39 @@ def proximity_edges(stations: DataFrame, max_km: float = 150.0, max_degree: int
 # ---------------------------------------------------------------------------
 # Display coordinates
 
-#: Offset radius range, in degrees of latitude.
-OFFSET_MIN_DEG, OFFSET_SPAN_DEG = 0.0015, 0.0055
-#: Label of coordinates made by this rule.
-SYNTHETIC_SOURCE = "anchor_offset_synthetic"
-
-
-def district_of(address: Column) -> Column:
-    """District (text ending in 区) after the province and city in an address, else 'unknown'."""
-    d = F.regexp_extract(address, r"^(?:.+?(?:省|自治区))?.+?市(.+?区)", 1)
-    return F.when(d != "", d).otherwise(F.lit("unknown"))
-
-
-def address_anchors(stations: DataFrame) -> DataFrame:
-    """Anchor per (province, city, district): the mean of the valid station coordinates there."""
-    ok = stations.filter(valid_coordinates(F.col("latitude"), F.col("longitude")) &
-                         ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
-    key = F.concat_ws("|", F.trim("province"), F.trim("city"), F.trim("district"))
-    return ok.groupBy(key.alias("anchor_key")).agg(F.avg("latitude").alias("base_lat"),
-                                                   F.avg("longitude").alias("base_lon"))
-
-
-def display_coordinates(stations: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Stable point near each station's address anchor; stations without an anchor are flagged."""
-    key = F.concat_ws("|", F.trim("province"), F.trim("city"), F.trim("district"))
-    t = stations.select("id", "name", "address", key.alias("anchor_key")).join(anchors, "anchor_key", "left")
-    digest = F.sha2(F.concat(F.col("id").cast("string"), F.lit("|"), F.col("name")), 256)
-    two32 = float(2 ** 32)
-    angle = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / two32 * (2 * math.pi)
-    radius = F.lit(OFFSET_MIN_DEG) + F.conv(F.substring(digest, 9, 8), 16, 10).cast("double") / two32 * OFFSET_SPAN_DEG
-    lat = F.round(F.col("base_lat") + F.sin(angle) * radius, 6)
-    lon = F.round(F.col("base_lon") + F.cos(angle) * radius / F.cos(F.radians(F.col("base_lat"))), 6)
-    return t.select(
-        F.col("id").alias("station_id"), district_of(F.col("address")).alias("district"),
-        lat.alias("display_lat"), lon.alias("display_lon"),
-        F.when(F.col("base_lat").isNotNull(), F.lit(SYNTHETIC_SOURCE)).alias("source"),
-        F.when(F.col("base_lat").isNull(), F.lit("no_anchor")).alias("error"),
-    )
+#: A display point lies this far from its anchor, in degrees of latitude.
+NEAREST_DEG, FARTHEST_DEG = 0.0015, 0.007
+
+
+def station_anchors(stations: DataFrame) -> DataFrame:
+    """Each station with the mean valid coordinate of its trimmed province, city and district."""
+    place = [F.coalesce(F.trim(c), F.lit("")).alias(f"_{c}") for c in ("province", "city", "district")]
+    named = stations.select(F.lit("station").alias("source"), F.col("id").cast("string").alias("station_id"), "name", "latitude", "longitude", *place)
+    usable = named.filter("latitude between -90 and 90 and longitude between -180 and 180 and not (latitude = 0 and longitude = 0)")
+    keys = ["_province", "_city", "_district"]
+    means = usable.groupBy(*keys).agg(F.avg("latitude").alias("anchor_latitude"), F.avg("longitude").alias("anchor_longitude"))
+    return named.join(means, keys, "left").select("source", "station_id", "name", "anchor_latitude", "anchor_longitude")
+
+
+def site_anchors(sites: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each charging site with the surveyed point of its address (the latest survey counts)."""
+    latest = anchors.groupBy(F.trim("address").alias("_address")).agg(F.max_by(F.struct("latitude", "longitude"), "anchor_id").alias("at"))
+    return sites.join(latest, F.trim(sites["address"]) == F.col("_address"), "left").select(
+        F.lit("site").alias("source"), F.col("station_id").cast("string").alias("station_id"), F.col("address").alias("name"),
+        F.col("at.latitude").alias("anchor_latitude"), F.col("at.longitude").alias("anchor_longitude"))
+
+
+def display_coordinates(places: DataFrame) -> DataFrame:
+    """A stable point in the ring around each anchor, so that places with one anchor do not cover each other.
+
+    Two hashes of the place pick a bearing and a share of the ring's area; nothing else moves the point.
+    """
+    def share(use: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(use), "source", "station_id", "name"), F.lit(1_000_003)) / 1_000_003.0
+
+    inner, outer = (NEAREST_DEG * 1.01) ** 2, (FARTHEST_DEG * 0.99) ** 2
+    reach, bearing = F.sqrt(inner + share("reach") * (outer - inner)), F.radians(share("bearing") * 360)
+    north, east = reach * F.cos(bearing), reach * F.sin(bearing) / F.cos(F.radians("anchor_latitude"))
+    return places.select("source", "station_id", "anchor_latitude", "anchor_longitude",
+                         F.round(F.col("anchor_latitude") + north, 6).alias("latitude"),
+                         F.round(F.col("anchor_longitude") + east, 6).alias("longitude"))

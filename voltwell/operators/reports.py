@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voltwell.functions.numbers import dec_sum, percent, round_dec
 from voltwell.functions.ranking import with_rank
+from voltwell.session import checkpoint_dir
 from voltwell.functions.timeparse import REPORT_ZONE, seconds_between, to_local
 from voltwell.operators.orders import ACTIVE_STATUSES, ORDER_STATUSES, SESSION_STATUSES
 
@@ -65,7 +66,8 @@ def station_totals(snapshot: DataFrame, piles: DataFrame, stations: DataFrame) -
         dec_sum(F.col("energy_kwh"), 18, 3).alias("energy_kwh"),
         dec_sum(F.col("amount"), 18, 2).alias("amount"),
     )
-    ranked = with_rank(agg, "order_count", "count_rank")
+    checkpoint_dir(snapshot.sparkSession)
+    ranked = with_rank(agg.checkpoint(), "order_count", "count_rank")
     ranked = with_rank(ranked, "energy_kwh", "energy_rank")
     ranked = with_rank(ranked, "amount", "amount_rank")
     return ranked.select("station_name", "order_count", "energy_kwh", "amount",
@@ -238,6 +240,19 @@ def reservable_piles(piles: DataFrame, stations: DataFrame, snapshot: DataFrame)
     )
 
 
+def customer_stations(stations: DataFrame, piles: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Stations that are not disabled, with the piles that are free now: an idle pile with an active order is not."""
+    status = piles.select(F.col("id").alias("pile_id"), "station_id").join(effective_pile_status(piles, snapshot), "pile_id")
+    counts = status.groupBy("station_id").agg(
+        F.count("*").alias("pile_count"), F.count_if(F.col("effective_status") == "idle").alias("idle_count"),
+        F.count_if(F.col("effective_status") == "offline").alias("offline_count"))
+    shown = ("name", "address", "province", "city", "district", "latitude", "longitude", "price_per_kwh")
+    rows = stations.filter(F.coalesce(F.col("status") != "disabled", F.lit(True))).select(F.col("id").alias("station_id"), *shown)
+    rows = rows.join(counts, "station_id", "left").fillna(0, ["pile_count", "idle_count", "offline_count"])
+    online = (F.col("pile_count") - F.col("offline_count")) * 100.0 / F.col("pile_count")
+    return rows.withColumn("online_rate", F.when(F.col("pile_count") > 0, online).otherwise(F.lit(0.0)))
+
+
 def station_deletability(stations: DataFrame, piles: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per station: blocked by active orders, blocked by history, or deletable."""
     per_pile = snapshot.groupBy("pile_id").agg(

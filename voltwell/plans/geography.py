@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltwell import session
-from voltwell.operators import geo
+from voltwell.operators import geo, sessions
 from voltwell.sources.tables import Tables
 
 
@@ -58,6 +58,7 @@ def proximity_edges(spark: SparkSession, folder: str, max_km: float = 150.0, max
 
 
 def display_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    """Stable synthetic display coordinates offset from each station's district anchor."""
+    """Stable points on the map for stations and for the sites of the session dataset."""
     t = _tables(spark, folder)
-    return geo.display_coordinates(t.stations, geo.address_anchors(t.stations))
+    sites = geo.site_anchors(sessions.station_registry(t.site_registry), t.address_anchors)
+    return geo.display_coordinates(geo.station_anchors(t.stations).union(sites))

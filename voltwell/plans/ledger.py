@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from voltwell import session
 from voltwell.functions.timeparse import utc_literal
-from voltwell.operators import billing, changes, orders, reports
+from voltwell.operators import audits, billing, changes, orders, reports
 from voltwell.plans.oracle_sql import ts_instant, with_snapshot
-from voltwell.sources import event_log
+from voltwell.sources import batch, event_log
 from voltwell.sources.tables import Tables
 
 #: Moment the point-in-time jobs are taken at unless told otherwise (UTC).
@@ -87,11 +87,18 @@ WHERE o.status = 'awaiting_payment' AND o.ended_at IS NOT NULL"""
 )
 
 
-def settle_orders(spark: SparkSession, folder: str, settled_at: str = DEFAULT_NOW) -> DataFrame:
-    """Settle awaiting orders whose owner's wallet covers amount plus fee."""
+def settle_orders(spark: SparkSession, folder: str, settled_at: str = DEFAULT_NOW, target: str | None = None) -> DataFrame:
+    """Settle awaiting orders whose owner's wallet covers amount plus fee.
+
+    The outcome and the updated orders and users are written below ``target`` (by default a new shared folder).
+    """
     t, snap = _inputs(spark, folder)
+    target = target or batch.output_folder(spark, "settlement")
     fees = billing.occupancy_fee(snap, t.piles, t.pricing_rules, utc_literal(settled_at))
-    return billing.settle_orders(snap, t.app_users, fees)
+    written = batch.write_layers({"outcome": billing.settle_orders(snap, t.app_users, fees)}, target)
+    outcome = spark.read.parquet(written["outcome"])
+    batch.write_layers(billing.apply_settlement(snap, t.app_users, outcome), target)
+    return outcome
 
 
 def wallet_recharges(events: DataFrame) -> DataFrame:
@@ -238,12 +245,34 @@ def merge_tariff_rules(spark: SparkSession, folder: str) -> DataFrame:
     return changes.merge_tariff_rules(t.pricing_rules, changes.pricing_changes(_events(spark, folder)))
 
 
-def merge_dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Piles after admin updates and status changes (charging piles refuse them)."""
-    t = Tables(spark, folder)
-    merged = changes.merge_piles(t.piles, _events(spark, folder))
-    return merged.select(F.col("id").alias("pile_id"), "station_id", F.col("type").alias("pile_type"), "power_kw",
-                         "status")
+def merge_dimension_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Piles after admin updates and status changes (charging piles refuse them).
+
+    The merged piles, stations and users are written below ``target`` (by default a new shared folder).
+    """
+    t, events = Tables(spark, folder), _events(spark, folder)
+    merged = {"piles": changes.merge_piles(t.piles, events), "stations": changes.merge_stations(t.stations, events),
+              "users": changes.merge_users(t.app_users, events)}
+    written = batch.write_layers(merged, target or batch.output_folder(spark, "merged"))
+    return spark.read.parquet(written["piles"]).select(
+        F.col("id").alias("pile_id"), "station_id", F.col("type").alias("pile_type"), "power_kw", "status")
+
+
+def merged_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations after the admin updates in the request log."""
+    return changes.merge_stations(Tables(spark, folder).stations, _events(spark, folder))
+
+
+def merged_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users after the freezes and releases in the request log."""
+    merged = changes.merge_users(Tables(spark, folder).app_users, _events(spark, folder))
+    return merged.select("id", "phone", "nickname", "wallet_balance", "status", "created_at", "updates", "updated_at")
+
+
+def reconcile_log_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the request log and the order export disagree on."""
+    _, snap = _inputs(spark, folder)
+    return audits.log_differences(changes.replay_order_events(_events(spark, folder)), snap)
 
 
 def provision_piles(spark: SparkSession, folder: str, per_station: int = 4) -> DataFrame:
@@ -261,17 +290,13 @@ FROM stations s CROSS JOIN range(1, 5) r(n)
 WHERE s.id NOT IN (SELECT station_id FROM piles WHERE station_id IS NOT NULL)"""
 
 
-def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Stations that may be deleted, removed with their piles, rules and periods."""
-    t, snap = _inputs(spark, folder)
-    state = reports.station_deletability(t.stations, t.piles, snap)
-    return changes.cascade_delete(state, t.stations, t.piles, t.pricing_rules, t.pricing_periods)["removed"]
+def cascade_delete(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stations that may be deleted, removed with their piles, rules and periods.
 
-
-def write_settlement(spark: SparkSession, folder: str, target: str, settled_at: str = DEFAULT_NOW) -> None:
-    """Settle awaiting orders and write the updated order and user tables under ``target``."""
+    What remains of the four tables is written below ``target`` (by default a new shared folder).
+    """
     t, snap = _inputs(spark, folder)
-    fees = billing.occupancy_fee(snap, t.piles, t.pricing_rules, utc_literal(settled_at))
-    outcome = billing.settle_orders(snap, t.app_users, fees)
-    for name, df in billing.apply_settlement(snap, t.app_users, outcome).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    state = reports.station_deletability(t.stations, t.piles, snap)
+    tables = changes.cascade_delete(state, t.stations, t.piles, t.pricing_rules, t.pricing_periods)
+    written = batch.write_layers(tables, target or batch.output_folder(spark, "deletion"))
+    return spark.read.parquet(written["removed"])

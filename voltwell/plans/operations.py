@@ -8,6 +8,7 @@ from the order snapshot (parsed, valid, one row per id).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltwell import session
 from voltwell.functions.timeparse import utc_literal
@@ -135,6 +136,12 @@ SELECT pile_type, total, idle, charging, fault, offline,
 FROM t"""
 
 
+def customer_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The station list of the customer app: enabled stations and their free piles."""
+    t, snap = _inputs(spark, folder)
+    return reports.customer_stations(t.stations, t.piles, snap)
+
+
 def station_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Per station pile status counts, online rate and attention count."""
     session.prepare(spark)
@@ -452,12 +459,7 @@ UNION ALL SELECT id, station_id, 'overlap' FROM p WHERE start_minute < prev_end"
 
 
 def diff_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Multiset difference between the order snapshot and a re-read of it.
-
-    The expected side is the snapshot; the actual side is the snapshot
-    rebuilt from the raw rows in reverse file order, so an empty result shows
-    the snapshot does not depend on row order.
-    """
+    """Exported orders that cleaning changes or drops: the raw rows against the rows as the order snapshot has them."""
     t, snap = _inputs(spark, folder)
-    reordered = orders.order_snapshot(t.charge_orders.orderBy(*[c for c in reversed(t.charge_orders.columns)]))
-    return audits.diff_tables(snap, reordered)
+    shown = ("id", "user_id", "pile_id", "status", "energy_kwh", "amount")
+    return audits.diff_tables(t.charge_orders.select(*shown), snap.select(*[F.col(c).cast("string").alias(c) for c in shown]))

@@ -114,11 +114,14 @@ def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def _inputs(spark: SparkSession, folder: str):
+    """The tables, and the cleaned detail and its counters, which are written once and read by every mart."""
     session.prepare(spark)
     t = Tables(spark, folder)
-    detail = orders.order_detail(t.charge_orders, t.app_users, t.piles, t.stations)
-    quality = orders.quality_counters(t.charge_orders, detail)
-    return t, detail, quality
+    target = batch.output_folder(spark, "detail")
+    written = batch.write_layers({"detail": orders.order_detail(t.charge_orders, t.app_users, t.piles, t.stations)}, target)
+    detail = spark.read.parquet(written["detail"])
+    written = batch.write_layers({"quality": orders.quality_counters(t.charge_orders, detail)}, target)
+    return t, detail, spark.read.parquet(written["quality"])
 
 
 def contract_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,23 +162,43 @@ def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return batch.source_snapshot(spark, [table_path(folder, n) for n in WAREHOUSE_INPUTS])
 
 
-def deidentified_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """User extract without phone, nickname, avatar or wallet."""
+#: What the extracts hold of each table; no column of ``app_users`` that identifies a person is listed.
+EXTRACTS = {"orders": ("charge_orders", "*"), "stations": ("stations", "*"), "piles": ("piles", "*"),
+            "users": ("app_users", "id", "status", "created_at")}
+#: Text files in which any value survives: quotes are doubled, line breaks stay inside quotes, blanks are kept.
+EXTRACT_FORMAT = {"header": True, "quoteAll": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+                  "ignoreTrailingWhiteSpace": False}
+
+
+def write_extracts(spark: SparkSession, folder: str, target: str) -> None:
+    """Write the order, station, pile and de-identified user extracts as text files with a header."""
     session.prepare(spark)
+    for name, (table, *columns) in EXTRACTS.items():
+        read_table(spark, folder, table).select(*columns).write.options(**EXTRACT_FORMAT).csv(f"{target}/{name}")
+
+
+def deidentified_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Users without phone, nickname, avatar or wallet; all four extracts are written below ``target``."""
+    write_extracts(spark, folder, target or batch.output_folder(spark, "extracts"))
     return Tables(spark, folder).app_users.select("id", "status", "created_at")
 
 
-DEIDENTIFIED_EXTRACT_SQL = "SELECT id, status, timezone('UTC', created_at) AS created_at FROM app_users"
+def extract_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, filled values and distinct values per column of the extracts, as a reader of the files gets them."""
+    target = batch.output_folder(spark, "extracts")
+    write_extracts(spark, folder, target)
+    out = None
+    for name, (table, *columns) in EXTRACTS.items():
+        fields = read_table(spark, folder, table).select(*columns).columns
+        rows = spark.read.schema(", ".join(f"`{c}` string" for c in fields)).options(**EXTRACT_FORMAT).csv(f"{target}/{name}")
+        values = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.nullif(F.col(c), F.lit("")).alias("v")) for c in fields])).alias("x"))
+        one = values.groupBy("x.column_name").agg(F.count("*").alias("row_count"), F.count("x.v").alias("filled"), F.countDistinct("x.v").alias("distinct_values"))
+        one = one.select(F.lit(name).alias("extract"), "column_name", "row_count", "filled", "distinct_values")
+        out = one if out is None else out.union(one)
+    return out
 
 
-def write_deidentified_extract(spark: SparkSession, folder: str, target: str) -> None:
-    """Write the order, station, pile and de-identified user extracts as header CSV."""
-    session.prepare(spark)
-    t = Tables(spark, folder)
-    extracts = {"orders": t.charge_orders, "stations": t.stations, "piles": t.piles,
-                "users": t.app_users.select("id", "status", "created_at")}
-    for name, df in extracts.items():
-        df.write.mode("overwrite").option("header", True).csv(f"{target}/{name}")
+DEIDENTIFIED_EXTRACT_SQL = "SELECT id, status, timezone('UTC', created_at) AS created_at FROM app_users"
 
 
 def localize_timestamps(spark: SparkSession, folder: str, zone: str = REPORT_ZONE) -> DataFrame:

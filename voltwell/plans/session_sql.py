@@ -128,7 +128,7 @@ pieces AS (SELECT station_id, energy_kwh, s, e,
                   unnest(generate_series((s // 3600) * 3600, ((e - 1) // 3600) * 3600, 3600)) AS h FROM secs),
 cells AS (SELECT station_id, h, sum(energy_kwh * (least(e, h + 3600) - greatest(s, h)) / (e - s)) AS energy_kwh,
                  sum((least(e, h + 3600) - greatest(s, h)) / 3600.0) AS pile_hours FROM pieces GROUP BY 1, 2),
-bounds AS (SELECT (min(s) // 3600) * 3600 AS lo, ((max(e) - 1) // 3600) * 3600 AS hi FROM secs)""")
+bounds AS (SELECT (min(s) // 3600) * 3600 AS lo, (max(e) // 3600) * 3600 AS hi FROM secs)""")
 
 SLIDING_SAMPLES_SQL = "WITH " + PANEL_CTES + """,
 hours AS (SELECT DISTINCT hour FROM panel),

@@ -112,8 +112,6 @@ def user_summary(spark: SparkSession, folder: str) -> DataFrame:
     return WarehouseInputs(spark, folder).user_summary()
 
 
-USER_SUMMARY_SQL = with_detail("SELECT * FROM user_sum")
-
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One-row headline figures."""
@@ -121,68 +119,30 @@ def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     return marts.kpi_from_detail(w.detail, w.raw, w.stations_clean)
 
 
-KPI_OVERVIEW_SQL = with_detail(
-    """SELECT (SELECT count(*) FROM sessions) AS sessions,
-       CAST(coalesce((SELECT sum(kwh) FROM sessions), 0) AS DECIMAL(18,3)) AS total_kwh,
-       CAST(coalesce((SELECT sum(total_fee) FROM sessions), 0) AS DECIMAL(18,2)) AS total_fee,
-       (SELECT count(*) FROM station_dim) AS station_count,
-       CAST(round(q.rejected_count * 100.0 / q.raw_count, 3) AS DECIMAL(8,3)) AS abnormal_rate
-FROM quality q"""
-)
-
 
 def user_level_dist(spark: SparkSession, folder: str) -> DataFrame:
     """Users per usage level."""
     return marts.user_level_dist(WarehouseInputs(spark, folder).user_summary())
 
 
-USER_LEVEL_DIST_SQL = with_detail(
-    """SELECT CASE WHEN session_count >= 10 THEN 'high' WHEN session_count >= 3 THEN 'medium' ELSE 'low' END
-         AS user_level, count(*) AS user_count
-FROM user_sum GROUP BY 1"""
-)
-
 
 def user_radar(spark: SparkSession, folder: str) -> DataFrame:
     """Per-level means on four dimensions scaled 0-100 across levels."""
     return marts.user_radar(WarehouseInputs(spark, folder).user_summary())
 
 
-USER_RADAR_SQL = with_detail(
-    """, lv AS (
-  SELECT CASE WHEN session_count >= 10 THEN 'high' WHEN session_count >= 3 THEN 'medium' ELSE 'low' END AS user_level,
-         session_count, total_kwh, total_fee, avg_kwh FROM user_sum),
-dims AS (
-  SELECT user_level, 'count' AS dim_name, avg(session_count) AS v FROM lv GROUP BY 1
-  UNION ALL SELECT user_level, 'kwh', avg(total_kwh) FROM lv GROUP BY 1
-  UNION ALL SELECT user_level, 'fee', avg(total_fee) FROM lv GROUP BY 1
-  UNION ALL SELECT user_level, 'mean_kwh', avg(avg_kwh) FROM lv GROUP BY 1)
-SELECT user_level, dim_name,
-       CAST(round((v - min(v) OVER (PARTITION BY dim_name)) * 100.0
-            / nullif(max(v) OVER (PARTITION BY dim_name) - min(v) OVER (PARTITION BY dim_name), 0), 3)
-            AS DECIMAL(8,3)) AS dim_value
-FROM dims"""
-)
-
 
 def platform_dist(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct charging users per app platform."""
     return marts.platform_dist(WarehouseInputs(spark, folder).sessions)
 
 
-PLATFORM_DIST_SQL = with_detail(
-    "SELECT platform AS phone_type, count(DISTINCT user_id) AS user_count FROM sessions "
-    "WHERE platform IS NOT NULL GROUP BY 1"
-)
-
 
 def hour_trend(spark: SparkSession, folder: str) -> DataFrame:
     """24 hourly rows of sessions and kWh with a peak flag."""
     return marts.hour_trend(marts.hour_summary(WarehouseInputs(spark, folder).sessions))
 
 
-HOUR_TREND_SQL = with_detail("SELECT * FROM hour_trend")
-
 
 def pile_type_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Per pile type utilisation, kWh per pile per day and fee per kWh."""
@@ -190,90 +150,39 @@ def pile_type_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return marts.pile_type_efficiency(w.piles_clean, w.sessions)
 
 
-PILE_TYPE_EFFICIENCY_SQL = with_detail(
-    """, guns AS (SELECT station_type, count(*) AS guns FROM pile_dim GROUP BY 1),
-agg AS (SELECT station_type, count(*) AS n, sum(kwh) AS kwh, sum(total_fee) AS fee FROM sessions GROUP BY 1),
-span AS (SELECT greatest(coalesce(date_diff('day', min(charge_date), max(charge_date)) + 1, 1), 1) AS days,
-                count(*) AS all_n FROM sessions),
-t AS (SELECT g.station_type, g.guns, coalesce(a.n, 0) AS n, coalesce(a.kwh, 0) AS kwh, coalesce(a.fee, 0) AS fee
-      FROM guns g LEFT JOIN agg a USING (station_type))
-SELECT station_type AS gun_type,
-       CAST(CASE WHEN max(n) OVER () = 0 THEN 0 ELSE round(n * 100.0 / max(n) OVER (), 3) END AS DECIMAL(8,3))
-         AS utilization_rate,
-       CAST(CASE WHEN span.all_n > 0 THEN round(kwh / guns / span.days, 3) END AS DECIMAL(18,3)) AS daily_kwh,
-       CAST(CASE WHEN kwh <> 0 THEN round(fee / kwh, 4) END AS DECIMAL(18,4)) AS avg_fee_per_kwh
-FROM t CROSS JOIN span"""
-)
-
 
 def week_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday versus weekend sessions, kWh and share."""
     return marts.week_compare(WarehouseInputs(spark, folder).sessions)
 
 
-WEEK_COMPARE_SQL = with_detail(
-    """, types AS (SELECT 0 AS is_weekend, 'weekday' AS day_type UNION ALL SELECT 1, 'weekend'),
-t AS (SELECT ty.day_type, count(s.id) AS sessions, CAST(coalesce(sum(s.kwh), 0) AS DECIMAL(18,3)) AS total_kwh
-      FROM types ty LEFT JOIN sessions s ON s.is_weekend = ty.is_weekend GROUP BY ty.day_type)
-SELECT day_type, sessions, total_kwh,
-       CAST(CASE WHEN sum(sessions) OVER () = 0 THEN 0 ELSE round(sessions * 100.0 / sum(sessions) OVER (), 3) END
-            AS DECIMAL(8,3)) AS pct
-FROM t"""
-)
-
 
 def soc_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions by start-SOC band with shares."""
     return marts.soc_distribution(WarehouseInputs(spark, folder).sessions)
 
 
-SOC_DISTRIBUTION_SQL = with_detail(
-    """, b AS (SELECT CASE WHEN soc < 20 THEN 'low' WHEN soc < 80 THEN 'medium' ELSE 'high' END AS health_level,
-                 count(*) AS sess_count FROM sessions WHERE soc IS NOT NULL GROUP BY 1)
-SELECT health_level, sess_count, CAST(round(sess_count * 100.0 / sum(sess_count) OVER (), 3) AS DECIMAL(8,3)) AS ratio
-FROM b"""
-)
-
 
 def area_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, cost (0.6 per kWh), profit and margin per area."""
     return marts.area_profit(WarehouseInputs(spark, folder).sessions)
 
 
-AREA_PROFIT_SQL = with_detail("SELECT * FROM area_profit")
-
 
 def station_topn(spark: SparkSession, folder: str) -> DataFrame:
     """Ten busiest stations with load relative to the busiest."""
     return marts.station_topn(WarehouseInputs(spark, folder).station_summary())
 
 
-STATION_TOPN_SQL = with_detail("SELECT * FROM station_top")
-
 
 def area_revenue_top(spark: SparkSession, folder: str) -> DataFrame:
     """Ten areas with the highest revenue."""
     return marts.area_revenue_top(marts.area_profit(WarehouseInputs(spark, folder).sessions))
 
 
-AREA_REVENUE_TOP_SQL = with_detail(
-    """SELECT CAST(row_number() OVER (ORDER BY revenue DESC, station_area) AS INTEGER) AS rank, station_area,
-       revenue, profit, profit_rate FROM area_profit ORDER BY revenue DESC, station_area LIMIT 10"""
-)
-
 
 def peak_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest hour, its ratio to the mean, overloaded stations and the lead station."""
     w = WarehouseInputs(spark, folder)
     trend = marts.hour_trend(marts.hour_summary(w.sessions))
     return marts.peak_summary(trend, marts.station_topn(w.station_summary()))
-
-
-PEAK_SUMMARY_SQL = with_detail(
-    """SELECT CAST((SELECT hour FROM hour_trend ORDER BY sessions DESC, hour LIMIT 1) AS INTEGER) AS peak_hour,
-       CAST(round((SELECT max(sessions) FROM hour_trend) / (SELECT avg(sessions) FROM hour_trend), 2)
-            AS DECIMAL(8,2)) AS peak_ratio,
-       (SELECT count(*) FROM station_top WHERE utilization_rate >= 80) AS busy_stations,
-       (SELECT station_name FROM station_top WHERE rn = 1) AS lead_station
-WHERE (SELECT max(sessions) FROM hour_trend) > 0"""
-)

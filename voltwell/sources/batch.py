@@ -11,11 +11,12 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Files above this size are fingerprinted by size and modification time only.
-CHECKSUM_LIMIT_BYTES = 512 * 1024 * 1024
+from voltwell.session import checkpoint_dir
+
 #: Field separator and quote of the exported text files.
 EXPORT_SEP, EXPORT_QUOTE = "|", '"'
 #: Version written into every manifest.
@@ -23,6 +24,11 @@ MANIFEST_VERSION = 1
 PRODUCER = "voltwell.warehouse"
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables that ``job`` writes, in the shared folder of the cluster."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
 def write_layers(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Overwrite ``root/<name>`` with each frame as Parquet; returns the written paths."""
     paths = {}
@@ -34,17 +40,12 @@ def write_layers(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 
 def source_snapshot(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(path, size, modified, sha256) of every file under ``paths``.
+    """(path, size, modified) of every file under ``paths``; a rewritten file gets a new modification time.
 
-    Small files get a content checksum; files above ``CHECKSUM_LIMIT_BYTES``
-    are fingerprinted by size and modification time so no task reads them whole.
+    Contents are not read, so the cost does not depend on how large a file is.
     """
-    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-            .select("path", "length", "modificationTime"))
-    small = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-             .filter(F.col("length") <= CHECKSUM_LIMIT_BYTES).select("path", F.sha2("content", 256).alias("sha256")))
-    return meta.join(small, "path", "left").select(
-        "path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"), "sha256")
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified")))
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -52,8 +53,7 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     b, a = before.alias("b"), after.alias("a")
     j = b.join(a, "path", "full")
     changed = (F.col("b.size").isNull() | F.col("a.size").isNull() | (F.col("b.size") != F.col("a.size"))
-               | (F.col("b.modified") != F.col("a.modified"))
-               | ~F.coalesce(F.col("b.sha256").eqNullSafe(F.col("a.sha256")), F.lit(False)))
+               | (F.col("b.modified") != F.col("a.modified")))
     return j.filter(changed).select(
         "path",
         F.when(F.col("b.size").isNull(), "added").when(F.col("a.size").isNull(), "removed")
@@ -148,7 +148,9 @@ def latest_batch(spark: SparkSession, root: str) -> str | None:
     """The id of the newest committed batch under ``root`` (None when there is none)."""
     try:
         commits = spark.read.json(f"{root}/_commits")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = commits.agg(F.max("batch_id").alias("b")).first()
     return row["b"] if row else None

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,5 +34,7 @@ def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     """The whole log; an empty DataFrame of ``schema`` (plus batch_id) when nothing was written."""
     try:
         return spark.read.parquet(log)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id bigint")

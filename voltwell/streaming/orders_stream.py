@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voltwell import session
-from voltwell.operators.orders import ORDER_STATUSES, SESSION_STATUSES, parse_orders, valid_order_rule
+from voltwell.operators.orders import ORDER_STATUSES, SESSION_STATUSES, parse_orders, reject_reason
 from voltwell.streaming.changelog import read_log, run_folder, write_batch
 
 #: Columns of a signed order record, as exact integers (milli-kWh, cents, microseconds).
@@ -31,7 +31,7 @@ _FIELDS = ("status", "created_us", "fingerprint", "pile_id", "started_us", "ende
 
 def order_records(raw: DataFrame) -> DataFrame:
     """Valid parsed rows as exact-integer records (works on streams and tables)."""
-    p = parse_orders(raw).filter(valid_order_rule())
+    p = parse_orders(raw).filter(reject_reason().isNull())
     return p.select(
         F.col("id").alias("order_id"), "status",
         F.unix_micros("created_at").alias("created_us"), "fingerprint", "pile_id",
@@ -85,15 +85,17 @@ def order_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table_stream(spark, folder, "charge_orders")
 
 
-def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder read as a file stream (one file per trigger).
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table of the folder read as a file stream; each batch takes all new files unless ``files_per_batch`` is set.
 
     A table may be one Parquet file or a folder of part files; both are
     matched by the same glob so new part files are picked up as they land.
     """
     schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("basePath", folder)
-            .parquet(f"{folder}/{name}.parquet*"))
+    reader = spark.readStream.schema(schema).option("basePath", folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{name}.parquet*")
 
 
 # ---------------------------------------------------------------------------
