@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import glob
 import os
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -59,6 +60,56 @@ def test_wallets_settle_in_as_many_rounds_as_needed(spark):
     assert next(r.wallet_after for r in rows if r.order_id == len(costs) - 1) == balance
 
 
+def test_split_settlement_equals_a_walk_through_the_orders(spark, monkeypatch):
+    """Random wallets and costs, with a user's orders cut into stretches of five ids."""
+    monkeypatch.setattr(billing, "ORDERS_PER_TASK", 5)
+    draw = random.Random(3)
+    wallets = {u: (draw.randint(0, 60), draw.choice(["active", "active", "active", "frozen"])) for u in range(12)}
+    waiting = [(i, draw.randint(0, 13), "awaiting_payment", Decimal(draw.randint(0, 25))) for i in range(1, 240)]
+    left, want = {u: b for u, (b, _) in wallets.items()}, {}
+    for i, user, _, cost in waiting:
+        fee = i % 3
+        pays = user in wallets and wallets[user][1] == "active" and cost + fee <= left[user]
+        if pays:
+            left[user] -= cost + fee
+        want[i] = (pays, left.get(user))
+    snapshot = spark.createDataFrame(waiting, "id long, user_id long, status string, amount decimal(18,2)")
+    users = spark.createDataFrame([(u, Decimal(b), s) for u, (b, s) in wallets.items()], "id long, wallet_balance decimal(18,2), status string")
+    fees = spark.createDataFrame([(i, Decimal(i % 3)) for i, *_ in waiting], "order_id long, fee decimal(18,2)")
+    assert {r.order_id: (r.settled, r.wallet_after) for r in billing.settle_orders(snapshot, users, fees).collect()} == want
+
+
+def test_top_ups_add_up_across_hours(spark):
+    users = spark.createDataFrame([(1, Decimal(10)), (2, Decimal(0))], "id long, wallet_balance decimal(18,2)")
+    events = [("a", 1, 5, T(2026, 1, 1, 8, 5), 1), ("b", 1, -3, T(2026, 1, 1, 8, 5), 2), ("c", 1, 7, T(2026, 1, 1, 9), 3), ("d", 1, 1, T(2026, 1, 1, 8), 4),
+              ("e", 2, None, T(2026, 1, 1), 5), ("f", 9, 5, T(2026, 1, 1), 6), ("g", None, 5, None, 7), ("h", 2, 4, None, 8)]
+    events = spark.createDataFrame([(m, u, None if a is None else Decimal(a), at, s) for m, u, a, at, s in events],
+                                   "msg_id string, user_id long, amount decimal(18,2), at timestamp, seq long")
+    got = {r.msg_id: (r.accepted, r.balance_before, r.balance_after) for r in billing.wallet_ledger(users, events).collect()}
+    assert got == {"d": (True, 10, 11), "a": (True, 11, 16), "b": (False, 16, 16), "c": (True, 16, 23), "h": (True, 0, 4), "e": (False, 4, 4),
+                   "f": (False, None, None), "g": (False, None, None)}
+
+
+def test_live_marts_count_each_session_once_in_each(spark):
+    snapshot = spark.createDataFrame([
+        (1, 1, 1, "completed", Decimal(4), Decimal(8), Decimal(1), T(2026, 9, 4, 15), T(2026, 9, 4, 16)),  # Saturday 00:00 in UTC+8
+        (2, 1, 2, "charging", Decimal(2), Decimal(5), Decimal(0), T(2026, 9, 3, 2), None), (3, 2, 1, "reserved", Decimal(0), Decimal(0), Decimal(0), T(2026, 9, 3), None),
+        (4, 9, 1, "completed", Decimal(1), Decimal(1), Decimal(1), T(2026, 9, 3), None),
+    ], "id long, user_id long, pile_id long, status string, energy_kwh decimal(18,3), amount decimal(18,2), occupancy_fee decimal(18,2), created_at timestamp, started_at timestamp")
+    users = spark.createDataFrame([(1,), (2,)], "id long")
+    piles = spark.createDataFrame([(1, 1, "fast", "idle"), (2, 1, "slow", "idle")], "id long, station_id long, type string, status string")
+    stations = spark.createDataFrame([(1, "S", " ", "x")], "id long, name string, city string, address string")
+    rows = marts.live_marts(snapshot, users, piles, stations, "0.5").collect()
+    got = {(r.mart, r["item"]): (r.sessions, r.users, r.piles, r.kwh, r.fee, r.share, r.profit) for r in rows}
+    both, first, second = (2, 1, None, 6, 9, 100.0, 6), (1, 1, None, 4, 9, 50.0, 7), (1, 1, None, 2, 0, 50.0, -1)
+    assert got == {
+        ("all", "all"): both, ("area", "unknown"): both, ("station", "1"): both, ("hour", "0"): first, ("hour", "10"): second,
+        ("day_type", "weekend"): first, ("day_type", "weekday"): second, ("pile_type", "fast"): first, ("pile_type", "slow"): second,
+        ("user_level", "low"): (2, 2, None, 6, 9, 100.0, 6), ("pile_status", "idle"): (None, None, 2, None, None, None, None),
+        ("pile_count", "fast"): (None, None, 1, None, None, None, None), ("pile_count", "slow"): (None, None, 1, None, None, None, None),
+    }
+
+
 def test_load_grid_includes_the_hour_of_an_end_on_the_hour(spark):
     one = spark.createDataFrame([(1, 1, 1, T(2026, 1, 1, 8, 30), T(2026, 1, 1, 10), 3.0)], "order_id long, pile_id long, station_id long, start_at timestamp, end_at timestamp, energy_kwh double")
     grid = loadgrid.hourly_load_grid(one, spark.createDataFrame([(1,), (2,)], "id long"), spark.createDataFrame([(1,)], "station_id long"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwell.functions.numbers import round_dec
+from voltwell.functions.running import running_total
 from voltwell.operators.orders import ACTIVE_STATUSES
 from voltwell.session import checkpoint_dir
 
@@ -23,6 +24,8 @@ DAY_SECONDS = 86400
 DAY_MINUTES = 1440
 #: Reservations older than this many minutes are cancelled.
 RESERVATION_MINUTES = 15
+#: Order ids that one task settles for a user at a time.
+ORDERS_PER_TASK = 1 << 16
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -254,82 +257,64 @@ def occupancy_fee(snapshot: DataFrame, piles: DataFrame, rules: DataFrame, settl
 def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame) -> DataFrame:
     """Settle awaiting orders in id order per user while the wallet covers amount + fee.
 
-    Each round settles, per user, the longest prefix of pending orders whose
-    running total fits the balance (a windowed prefix sum) and rejects every
-    pending order that costs more than the balance left, since the balance
-    never grows.  Each round settles at least one order of every user still
-    pending, so most users finish in the first round and the rounds end by themselves.
+    Each round settles, per user, all pending orders up to the first that the balance does not cover, and leaves out
+    for good what costs more than the balance that remains, since a balance never grows.  Every user with pending
+    orders settles at least one a round, so the rounds end by themselves.  Orders are worked through in stretches of
+    ``ORDERS_PER_TASK`` ids, so a user with very many orders is spread over tasks.  Costs are not negative.
     """
+    checkpoint_dir(snapshot.sparkSession)
     waiting = snapshot.filter(F.col("status") == "awaiting_payment").select(
-        F.col("id").alias("order_id"), "user_id", "amount"
+        F.col("id").alias("order_id"), "user_id", "amount", F.floor(F.col("id") / ORDERS_PER_TASK).alias("stretch")
     ).join(fees.select("order_id", "fee"), "order_id", "left")
-    waiting = waiting.withColumn("cost", (F.col("amount") + F.coalesce(F.col("fee"), F.lit(0))).cast("decimal(18,2)"))
     wallets = users.select(F.col("id").alias("user_id"), "wallet_balance", F.col("status").alias("user_status"))
-    base = waiting.join(wallets, "user_id", "left")
-    checkpoint_dir(snapshot.sparkSession)
-    eligible = base.filter(F.col("user_status") == "active").select("order_id", "user_id", "cost",
-                                                                      F.col("wallet_balance").alias("balance"))
-    decided = None
-    pending = eligible
+    base = waiting.join(wallets, "user_id", "left").withColumn(
+        "cost", (F.col("amount") + F.coalesce(F.col("fee"), F.lit(0))).cast("decimal(18,2)")).checkpoint()
+    pending = base.filter(F.col("user_status") == "active").select(
+        "order_id", "user_id", "stretch", "cost", F.col("wallet_balance").alias("balance"))
+    covered = F.col("run") <= F.col("balance")
+    paid = None
     while True:
-        w = Window.partitionBy("user_id").orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
-        step = pending.withColumn("run", F.sum("cost").over(w))
-        fits = F.col("run") <= F.col("balance")
-        first_miss = F.min(F.when(~fits, F.col("order_id"))).over(Window.partitionBy("user_id"))
-        step = step.withColumn("miss", first_miss)
-        prefix = F.col("miss").isNull() | (F.col("order_id") < F.col("miss"))
-        settled_here = step.filter(prefix).select(
-            "order_id", "user_id", F.lit(True).alias("settled"), F.col("cost").alias("charged"),
-            (F.col("balance") - F.col("run")).alias("wallet_after"),
-        )
-        left_balance = F.max(F.when(prefix, F.col("balance") - F.col("run"))).over(Window.partitionBy("user_id"))
-        rest = step.withColumn("left", F.coalesce(left_balance, F.col("balance"))).filter(~prefix)
-        rejected_here = rest.filter(F.col("cost") > F.col("left")).select(
-            "order_id", "user_id", F.lit(False).alias("settled"), F.lit(0).cast("decimal(18,2)").alias("charged"),
-            F.lit(None).cast("decimal(18,2)").alias("wallet_after"),
-        )
-        chunk = settled_here.unionByName(rejected_here).checkpoint()
-        decided = chunk if decided is None else decided.unionByName(chunk)
-        pending = rest.filter(F.col("cost") <= F.col("left")).select(
-            "order_id", "user_id", "cost", F.col("left").alias("balance")
-        ).checkpoint()
+        step = running_total(pending, "user_id", "stretch", ["order_id"], F.col("cost"), "run")
+        spent = step.groupBy("user_id", "stretch").agg(F.max(F.when(covered, F.col("run"))).alias("spent"))
+        spent = spent.withColumn("spent", F.coalesce(F.max("spent").over(Window.partitionBy("user_id")), F.lit(0)))
+        step = step.join(spent, ["user_id", "stretch"]).withColumn(
+            "left", (F.col("balance") - F.col("spent")).cast("decimal(18,2)")).checkpoint()
+        now_paid = step.filter(covered).select("order_id", F.col("cost").alias("charged"))
+        paid = now_paid if paid is None else paid.unionByName(now_paid)
+        pending = step.filter(~covered & (F.col("cost") <= F.col("left"))).select(
+            "order_id", "user_id", "stretch", "cost", F.col("left").alias("balance"))
         if pending.isEmpty():
             break
-    # A rejected order leaves the wallet as it stood after the user's last earlier settled order.
-    outcome = base.select("order_id", "user_id", "wallet_balance", "user_status").join(
-        decided.select("order_id", "settled", "charged", "wallet_after"), "order_id", "left"
-    )
-    prior = Window.partitionBy("user_id").orderBy("order_id").rowsBetween(Window.unboundedPreceding, 0)
-    carried = F.last("wallet_after", ignorenulls=True).over(prior)
+    outcome = running_total(base.join(paid, "order_id", "left"), "user_id", "stretch", ["order_id"], F.col("charged"), "debited")
+    settled = F.col("charged").isNotNull()
     return outcome.select(
         "order_id",
         "user_id",
-        F.coalesce("settled", F.lit(False)).alias("settled"),
-        F.when(F.col("settled"), F.lit("completed")).otherwise(F.lit("awaiting_payment")).alias("status"),
+        settled.alias("settled"),
+        F.when(settled, F.lit("completed")).otherwise(F.lit("awaiting_payment")).alias("status"),
         F.coalesce("charged", F.lit(0)).cast("decimal(18,2)").alias("charged"),
-        F.when(F.col("user_status").isNull(), F.lit(None))
-        .otherwise(F.coalesce(carried, F.col("wallet_balance"))).cast("decimal(18,2)").alias("wallet_after"),
+        F.when(F.col("user_status").isNotNull(), F.col("wallet_balance") - F.col("debited")).cast("decimal(18,2)").alias("wallet_after"),
     )
 
 
 def wallet_ledger(users: DataFrame, recharges: DataFrame) -> DataFrame:
     """Apply top-up events (msg_id, user_id, amount, at, seq) in order per user.
 
-    Accepted: amount > 0 for a known user.  Balances are a windowed running
-    sum over the accepted amounts, starting from the stored wallet balance.
+    Accepted: amount > 0 for a known user.  Balances are a running total of
+    the accepted amounts on top of the stored wallet balance, taken hour by
+    hour, so that a user with very many top-ups is spread over tasks.
     """
     wallets = users.select(F.col("id").alias("user_id"), "wallet_balance")
-    ev = recharges.join(wallets, "user_id", "left")
-    accepted = (F.col("amount") > 0) & F.col("wallet_balance").isNotNull()
-    w = Window.partitionBy("user_id").orderBy("at", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    added = F.sum(F.when(accepted, F.col("amount")).otherwise(F.lit(0))).over(w)
-    after = F.col("wallet_balance") + added
+    accepted = F.coalesce((F.col("amount") > 0) & F.col("wallet_balance").isNotNull(), F.lit(False))
+    ev = recharges.join(wallets, "user_id", "left").withColumns({"accepted": accepted, "stretch": F.date_trunc("hour", "at")})
+    ev = running_total(ev, "user_id", "stretch", ["at", "seq"], F.when(F.col("accepted"), F.col("amount")), "added")
+    after = F.col("wallet_balance") + F.col("added")
     return ev.select(
         "msg_id",
         "user_id",
         F.col("amount").cast("decimal(18,2)").alias("amount"),
-        F.coalesce(accepted, F.lit(False)).alias("accepted"),
-        F.when(accepted, after - F.col("amount")).otherwise(after).cast("decimal(18,2)").alias("balance_before"),
+        "accepted",
+        F.when(F.col("accepted"), after - F.col("amount")).otherwise(after).cast("decimal(18,2)").alias("balance_before"),
         after.cast("decimal(18,2)").alias("balance_after"),
     )
 
