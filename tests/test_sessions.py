@@ -104,7 +104,13 @@ def test_wide_matrix_round_trip(spark):
     panel = spark.createDataFrame([("1001", d(2025, 1, 1, 0), 1.5, 0.5), ("1002", d(2025, 1, 1, 0), 0.0, 0.0),
                                    ("1001", d(2025, 1, 1, 1), 2.0, 1.0)],
                                   "station_id string, hour timestamp_ntz, energy_kwh double, avg_occupied double")
-    wide = loadgrid.training_matrices(panel, ["1001", "1002"])["volume"]
+    prices = spark.createDataFrame([(1, "1001", d(2025, 1, 1, 0), 0.5, 0.1), (2, "1001", d(2025, 1, 1, 0), 0.6, None),
+                                    (3, "1003", d(2025, 1, 1, 0), 9.0, 9.0)],
+                                   "price_id long, station_id string, hour timestamp_ntz, e_price double, s_price double")
+    matrices = loadgrid.training_matrices(panel, prices, ["1001", "1002"])
+    assert [tuple(r) for r in matrices["electricity_price"].collect()] == [(d(2025, 1, 1, 0), 0.6, None)]
+    assert [tuple(r) for r in matrices["service_fee"].collect()] == [(d(2025, 1, 1, 0), None, None)]
+    wide = matrices["volume"]
     renamed = wide.withColumnRenamed("1001", " 1001.0 ")
     back = loadgrid.unpivot_matrix(renamed, "hour", "energy_kwh")
     got = sorted((r.zone, r.hour, r.energy_kwh) for r in back.collect())

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltwell import session
 from voltwell.functions.timeparse import utc_literal
 from voltwell.operators import forecast, loadgrid, orders, sessions
+from voltwell.sources import batch
 from voltwell.sources.tables import Tables
 
 #: Moment the point-in-time jobs are taken at unless told otherwise (UTC).
@@ -162,23 +163,20 @@ def weather_asof(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.weather_asof(Tables(spark, folder).weather_obs)
 
 
-def export_training_matrices(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide hour x station energy matrix (the volume file of the training export)."""
-    inputs = ForecastInputs(spark, folder)
-    # The pivot columns are the registry's stations: a small, bounded list.
-    ids = [r.station_id for r in inputs.registry.select("station_id").orderBy("station_id").collect()]
-    return loadgrid.training_matrices(sessions.hourly_panel(inputs.clean), ids)["volume"]
+def export_training_matrices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write what external trainers read, as text files with a header, below ``target``; returns the volume matrix.
 
-
-def write_training_matrices(spark: SparkSession, folder: str, target: str) -> None:
-    """Write volume, occupancy, service-fee, weather and station-info CSVs under ``target``."""
+    The files are ``volume``, ``occupancy``, ``electricity_price`` and ``service_fee`` (hours by stations), ``weather``
+    (hourly, by city) and ``station_info``.
+    """
     inputs = ForecastInputs(spark, folder)
+    target = target or batch.output_folder(spark, "training")
+    # A matrix has one column per registered station, so their list has to fit in a header line.
     ids = [r.station_id for r in inputs.registry.select("station_id").orderBy("station_id").collect()]
-    mats = loadgrid.training_matrices(inputs.panel, ids)
-    for name, df in mats.items():
-        df.orderBy("hour").write.mode("overwrite").option("header", True).csv(f"{target}/{name}")
-    inputs.weather.write.mode("overwrite").option("header", True).csv(f"{target}/weather")
-    inputs.registry.write.mode("overwrite").option("header", True).csv(f"{target}/station_info")
+    tables = loadgrid.training_matrices(inputs.panel, inputs.tables.site_prices, ids)
+    for name, table in {**tables, "weather": inputs.weather, "station_info": inputs.registry}.items():
+        table.write.option("header", True).csv(f"{target}/{name}")
+    return tables["volume"]
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from voltwell import session
 from voltwell.functions.timeparse import REPORT_ZONE
-from voltwell.operators import contracts, marts, orders, reports
+from voltwell.operators import contracts, marts, orders
 from voltwell.sources import batch
 from voltwell.sources.positions import with_file_position
 from voltwell.sources.tables import Tables, read_table, table_path
@@ -209,33 +209,7 @@ def localize_timestamps(spark: SparkSession, folder: str, zone: str = REPORT_ZON
 
 
 def live_dashboard(spark: SparkSession, folder: str, cost_per_kwh: str | None = None) -> DataFrame:
-    """Headline figures straight from the current tables, unrounded, UTC+8.
-
-    The order snapshot is used as it stands (no dimension gate); orders must
-    reference known users and piles, and the cost columns are NULL unless a
-    cost per kWh is given.
-    """
+    """The dashboard's figures straight from the current tables, unrounded, UTC+8; no dimension gate."""
     session.prepare(spark)
     t = Tables(spark, folder)
-    snap = orders.order_snapshot(t.charge_orders)
-    pile_dim = t.piles.select(F.col("id").alias("pile_id"), "station_id")
-    known = snap.join(t.app_users.select(F.col("id").alias("user_id")), "user_id", "left_semi").join(pile_dim, "pile_id")
-    sessions = known.filter(F.col("status").isin(*orders.SESSION_STATUSES))
-    fee = F.when(F.col("status") == "completed", F.col("amount") + F.col("occupancy_fee")).otherwise(F.lit(0))
-    agg = sessions.agg(
-        F.count(F.lit(1)).cast("bigint").alias("sessions"),
-        F.coalesce(F.sum("energy_kwh"), F.lit(0)).alias("total_kwh"),
-        F.coalesce(F.sum(fee), F.lit(0)).alias("total_fee"),
-        F.countDistinct("user_id").cast("bigint").alias("active_users"),
-    )
-    cost = (F.col("total_kwh") * F.lit(cost_per_kwh).cast("decimal(10,4)")) if cost_per_kwh else F.lit(None)
-    status = reports.order_status_summary(snap).agg(
-        F.sum(F.when(F.col("status").isin(*orders.ACTIVE_STATUSES), F.col("order_count"))).alias("open_orders"))
-    sizes = t.stations.agg(F.count(F.lit(1)).cast("bigint").alias("station_count")).crossJoin(
-        t.piles.agg(F.count(F.lit(1)).cast("bigint").alias("pile_count")))
-    return agg.crossJoin(status).crossJoin(sizes).select(
-        "sessions", "total_kwh", "total_fee", "active_users", F.col("open_orders").cast("bigint").alias("open_orders"),
-        "station_count", "pile_count", cost.cast("decimal(38,7)").alias("energy_cost"),
-        (F.col("total_fee") - cost).cast("decimal(38,7)").alias("profit"),
-    )
-
+    return marts.live_marts(orders.order_snapshot(t.charge_orders), t.app_users, t.piles, t.stations, cost_per_kwh)
