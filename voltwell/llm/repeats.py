@@ -73,9 +73,12 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(rows: DataFrame, by: str) -> DataFrame:
-    """The rows whose value of ``by`` occurs under several keys."""
+    """The rows whose value of ``by`` occurs under several keys.
+
+    The values are stored first: a join of two plain tables is one that Spark can split where one value has very many rows.
+    """
     several = rows.groupBy(by).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select(by)
-    return rows.join(several, by)
+    return rows.join(stored(several, "shared"), by)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
