@@ -257,16 +257,20 @@ def forecast_risk(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_risk(_curve(ForecastInputs(spark, folder)))
 
 
-def forecast_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole forecasting job: clean, panel, samples, fit, backtest, select, replay curve.
+def forecast_training(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Whole forecasting job: clean, panel, samples, fit, backtest, select, replay curve, quantiles with weather.
 
-    Returns the metrics of the backtest; the curve and the intermediate tables
-    are materialised in the checkpoint folder on the way.
+    Writes ``metrics``, ``curve``, ``bounds`` and ``interval_metrics`` below ``target`` and returns the metrics.
     """
     inputs = ForecastInputs(spark, folder)
-    metrics = inputs.metrics().checkpoint()
-    _curve(inputs).checkpoint()
-    return metrics
+    bounds = forecast.forecast_bounds(inputs.quantiles, inputs.capacity)
+    written = batch.write_layers({
+        "metrics": inputs.metrics(),
+        "curve": _curve(inputs),
+        "bounds": bounds,
+        "interval_metrics": forecast.interval_metrics(bounds, inputs.quantiles, inputs.samples, inputs.capacity),
+    }, target or batch.output_folder(spark, "forecast"))
+    return spark.read.parquet(written["metrics"])
 
 
 # ---------------------------------------------------------------------------
