@@ -59,7 +59,8 @@ def _hav(a1, o1, a2, o2):
 def test_proximity_graph_equals_sequential_greedy(spark):
     rnd = random.Random(3)
     pts = [(i, rnd.uniform(29, 31), rnd.uniform(110, 112.5)) for i in range(1, 121)]
-    pts += [(200, 30.0, 111.0), (201, 30.0, 111.0)]  # a duplicate location: distance 0 is never an edge
+    pts += [(i, 30.0, 111.0) for i in range(200, 212)]  # stations at one place: distance 0 is never an edge
+    pts += [(i, 30.01, 111.01) for i in (0, 220, 221)]
     prop = set()
     for i, a, o in pts:
         near = sorted((( _hav(a, o, b, p), j) for j, b, p in pts if j != i))

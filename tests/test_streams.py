@@ -39,13 +39,14 @@ def test_live_status_stream_restarts_without_double_counting(spark, small_dir):
     assert got == want
 
 
-def test_hourly_load_stream_equals_batch(spark, small_dir):
+def test_hourly_load_stream_equals_batch_after_a_restart(spark, small_dir):
     folder, chunks = _split(spark, small_dir, "charge_orders", 2)
-    for k, c in enumerate(chunks):
-        _land(folder, "charge_orders", c, k)
+    work = tempfile.mkdtemp(prefix="voltwell-work-")
     piles = spark.read.parquet(os.path.join(small_dir, "piles.parquet"))
     piles.write.parquet(os.path.join(folder, "piles.parquet"))
-    got = orders_stream.stream_hourly_load(spark, folder)
+    for k, c in enumerate(chunks):
+        _land(folder, "charge_orders", c, k)
+        got = orders_stream.stream_hourly_load(spark, folder, work)
     raw = spark.read.parquet(os.path.join(small_dir, "charge_orders.parquet"))
     snap = orders.order_snapshot(raw)
     now = snap.agg(F.max("created_at")).first()[0]

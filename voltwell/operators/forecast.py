@@ -69,6 +69,12 @@ def daily_origins(clean: DataFrame) -> DataFrame:
     )
 
 
+def forecast_hours(clean: DataFrame) -> DataFrame:
+    """``station_id``, ``origin`` and ``horizon`` (1..24) of every hour that a daily origin forecasts."""
+    return daily_origins(clean).select(
+        "station_id", wall_from_seconds(F.col("o")).alias("origin"), F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("horizon"))
+
+
 def origin_features(clean: DataFrame, origins: DataFrame) -> DataFrame:
     """Per (station_id, o) in ``origins`` (o in wall seconds): the origin-level features."""
     s, e = wall_seconds(F.col("created")), wall_seconds(F.col("ended"))
@@ -148,9 +154,9 @@ def split_end(split: Column) -> Column:
     return out
 
 
-def backtest_samples(features: DataFrame, panel: DataFrame) -> DataFrame:
-    """Labelled rows of (station, origin) whose 24 labels are evaluable and known within the split."""
-    keyed = features.select("station_id", "origin", "horizon", split_of(F.col("origin")).alias("split")).filter(
+def backtest_samples(hours: DataFrame, panel: DataFrame) -> DataFrame:
+    """Labelled rows of the (station, origin) in ``hours`` whose 24 labels are evaluable and known within the split."""
+    keyed = hours.select("station_id", "origin", "horizon", split_of(F.col("origin")).alias("split")).filter(
         F.col("split").isNotNull()
     ).withColumn("hour", F.col("origin") + F.make_dt_interval(hours=F.col("horizon") - 1))
     joined = keyed.join(panel.select("station_id", "hour", "energy_kwh", "avg_occupied", "evaluable",
@@ -304,7 +310,7 @@ def quantile_forecast(samples: DataFrame, features: DataFrame, calendar: DataFra
 
 
 def forecast_bounds(quantiles: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Clip and sort quantiles; free piles = round(capacity * (1 - busy)), bounds swapped."""
+    """Clip and sort quantiles; free piles = capacity * (1 - busy) to the nearest whole pile (a half to the even one), bounds swapped."""
     t = quantiles.join(capacity.select("station_id", "capacity"), "station_id", "left")
     e = F.array_sort(F.array(*[F.greatest(F.lit(0.0), F.col(f"energy_q{q}")) for q in ("05", "50", "95")]))
     b = F.array_sort(F.array(*[F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col(f"busy_q{q}")))

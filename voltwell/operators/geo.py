@@ -240,6 +240,22 @@ def nearest_neighbours(points: DataFrame, k: int, max_km: float, min_km: float =
     return found
 
 
+def nearest_stations(points: DataFrame, k: int, max_km: float) -> DataFrame:
+    """As ``nearest_neighbours``, but stations at one place are searched for once and never meet each other.
+
+    A place is named by its smallest station id, so the k nearest places hold the k nearest stations, ties included.
+    """
+    named = points.groupBy("lat", "lon").agg(F.min("station_id").alias("place")).checkpoint()
+    near = nearest_neighbours(named.select(F.col("place").alias("station_id"), "lat", "lon"), k, max_km).select(
+        F.col("station_id").alias("from"), F.col("nb").alias("place"), "km")
+    nth = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("station_id"))
+    first = points.withColumn("nth", nth).filter(F.col("nth") <= k).join(named, ["lat", "lon"]).select("place", F.col("station_id").alias("nb"))
+    rank = F.row_number().over(Window.partitionBy("from").orderBy("km", "nb"))
+    top = near.join(first, "place").select("from", "nb", "km", rank.alias("rank")).filter(F.col("rank") <= k)
+    placed = points.join(named, ["lat", "lon"]).select("station_id", F.col("place").alias("from"))
+    return top.join(placed, "from").select("station_id", "nb", "km", "rank")
+
+
 def proximity_edges(stations: DataFrame, max_km: float = 150.0, max_degree: int = 3) -> DataFrame:
     """Sparse undirected graph: proposals to the 2 x max_degree nearest, accepted greedily by length.
 
@@ -250,7 +266,7 @@ def proximity_edges(stations: DataFrame, max_km: float = 150.0, max_degree: int
     accepted, so every round makes progress.
     """
     pts = station_points(stations).filter(F.col("lat").isNotNull()).select("station_id", "lat", "lon")
-    prop = nearest_neighbours(pts, 2 * max_degree, max_km)
+    prop = nearest_stations(pts, 2 * max_degree, max_km)
     edges = prop.select(F.least("station_id", "nb").alias("src"), F.greatest("station_id", "nb").alias("dst"),
                         "km").distinct()
     remaining = edges.checkpoint()

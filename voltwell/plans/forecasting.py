@@ -53,7 +53,7 @@ class ForecastInputs:
 
     @cached_property
     def samples(self) -> DataFrame:
-        return forecast.backtest_samples(self.features, self.panel).checkpoint()
+        return forecast.backtest_samples(forecast.forecast_hours(self.clean), self.panel).checkpoint()
 
     @cached_property
     def seasonal(self) -> DataFrame:
