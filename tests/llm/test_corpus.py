@@ -269,6 +269,16 @@ def test_benchmark_passages_copied_and_paraphrased(spark, docs):
     assert decontaminate.without_leaks(table, benchmark).count() == table.count() - 2
 
 
+def test_short_benchmark_passages_among_rare_words(spark):
+    common = [f"common{i}" for i in range(8)]
+    item = " ".join(common)
+    rare = lambda i: " ".join(f"rare{i}x{j}" for j in range(70))
+    texts = [(i, f"{' '.join(reversed(common))} {rare(i)}") for i in range(50)] + [(100, f"{rare(100)} {item} {rare(101)}")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["overlap"]) for r in found] == [(100, 1, 1.0)]
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     benchmark = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -2,7 +2,8 @@
 
 Benchmark passages become TF-IDF vectors, with document frequencies from the whole corpus, and a randomised singular value
 decomposition, computed over partitions of passages, gives their latent space.  Every window of every document is
-projected into it; windows with a high cosine to a passage are candidates.  A candidate counts if enough of the passage's
+projected into it; windows with a high cosine to a passage are candidates, and so are those that hold much of its weight,
+however short it is and whatever stands around it.  A candidate counts if enough of the passage's
 words stand in it in order (longest common subsequence), and if in addition, where the wording differs more, the words of
 the passage's last sentence, which holds the answer, are there.
 
@@ -22,12 +23,16 @@ from pyspark.sql import functions as F
 from voltwell.llm.shared import stored, texts, without_texts
 from voltwell.llm.words import word_hashes
 
-BLOCK, RANK = 400, 256
+BLOCK = 400
 #: Words of a window, and words between the starts of windows.
 WINDOW, STEP = 64, 16
 #: Benchmark items are cut into passages of at most so many words; shorter ones than LEAST are common phrases.
 PASSAGE, LEAST = 64, 8
 COSINE = 0.35
+#: Share of a passage's own weight that makes a window a candidate at any cosine.
+HELD = 0.35
+#: Windows of a document that are compared together.
+SPAN = 256
 #: Shares of a passage's words that must follow in order: for a copy, and for a paraphrase that has the answer too.
 COPIED, PARAPHRASED, ANSWERED = 0.75, 0.55, 0.8
 
@@ -71,9 +76,11 @@ def _rows(batch: pa.RecordBatch, vocabulary: np.ndarray, weight: np.ndarray) ->
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def latent_space(passages: DataFrame, vocabulary: np.ndarray, weight: np.ndarray, rank: int = RANK, rounds: int = 3) -> np.ndarray:
+def latent_space(passages: DataFrame, vocabulary: np.ndarray, weight: np.ndarray, rank: int, rounds: int = 3) -> np.ndarray:
     """An orthonormal basis (terms by dimensions) of the leading right singular vectors of the passages' TF-IDF matrix.
 
+    With as many dimensions as passages no passage loses a part of its vector.
+
     Each round multiplies a random start by the matrix and its transpose, which every partition does for its own rows.
     """
     basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(vocabulary), min(rank, len(vocabulary)))))[0]
@@ -109,26 +116,29 @@ def _search(vocabulary: np.ndarray, weight: np.ndarray, rare: float, basis: np.n
     answers = [frozenset(np.frombuffer(r["answer"], np.uint64).tolist()) for r in items]
     vectors = _rows(pa.RecordBatch.from_pydict({"words": [r["words"] for r in items]}), vocabulary, weight).astype(np.float32) @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    terms = basis * weight[:, None].astype(np.float32)
+    # What each term adds to a window's product with each passage; then a row for all other words, and one for no word.
+    adds = np.vstack([basis * weight[:, None].astype(np.float32) @ vectors.T, np.zeros((2, len(items)), np.float32)])
+    mass = np.concatenate([weight**2, [rare**2, 0]])
+    terms = [np.unique(np.searchsorted(vocabulary, p), return_counts=True) for p in passages]
+    held = np.array([HELD * np.linalg.norm(n * weight[t]) for t, n in terms])
 
     def found(words: np.ndarray) -> Iterator[tuple[int, float, float]]:
         at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        known = vocabulary[at] == words
-        mass = np.where(known, weight[at], rare) ** 2
-        start = np.arange(0, max(1, len(words) - WINDOW + STEP), STEP)
-        end = np.minimum(start + WINDOW, len(words))
-        sums, inside = (np.concatenate([[0], np.cumsum(x)]) for x in (mass, mass * known))
-        total, inside = sums[end] - sums[start], inside[end] - inside[start]
-        # The cosine cannot exceed the share of the window's length that known terms have.
-        for i in np.flatnonzero(inside > COSINE**2 * np.maximum(total, 1e-9)):
-            low, high = start[i], end[i]
-            own = terms[at[low:high][known[low:high]]].sum(axis=0)
-            cosines = vectors @ own / np.sqrt(total[i])
-            for j in np.flatnonzero(cosines >= COSINE):
-                near = words[max(0, low - STEP) : high + STEP].tolist()
+        at = np.where(vocabulary[at] == words, at, len(vocabulary))
+        count, more = -(-max(1, len(words) - WINDOW + STEP) // STEP), WINDOW // STEP - 1
+        steps = np.full((count + more, STEP), len(vocabulary) + 1)
+        steps.flat[: len(at)] = at
+        for first in range(0, count, SPAN):
+            own = steps[first : first + SPAN + more]
+            products, total = (sum(x[own[:, k]] for k in range(STEP)) for x in (adds, mass))
+            products, total = (sum(x[k : len(own) - more + k] for k in range(more + 1)) for x in (products, total))
+            size = np.sqrt(np.maximum(total, 1e-9))[:, None]
+            for i, j in zip(*np.nonzero(products >= np.minimum(COSINE * size, held)), strict=True):
+                low = (first + i) * STEP
+                near = words[max(0, low - STEP) : low + WINDOW + STEP].tolist()
                 share = common_subsequence(passages[j].tolist(), near) / len(passages[j])
                 if share >= COPIED or share >= PARAPHRASED and len(answers[j].intersection(near)) >= ANSWERED * len(answers[j]):
-                    yield j, float(cosines[j]), share
+                    yield j, float(products[i, j] / size[i, 0]), share
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +176,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             counts[r["term"]] = r["n"]
         n, seen = max(counts[-1], 1), counts[:-1]
         weight = np.log((n + 1) / (seen + 1)) + 1e-3
-        basis = latent_space(own, vocabulary, weight)
+        basis = latent_space(own, vocabulary, weight, len(items))
         found = found.union(docs.mapInArrow(_search(vocabulary, weight, float(np.log((n + 1) / 2)), basis, items), out))
     return found.groupBy("doc_id", "text_key", "item_id").agg(F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"))
 
