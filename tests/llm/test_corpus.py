@@ -175,6 +175,20 @@ def test_language_of_held_out_texts(spark):
     assert language.in_known_language(docs, known).count() == 80
 
 
+def test_texts_in_languages_without_a_profile_go(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text", "lang")
+    foreign = [  # Polish, Finnish and Turkish: the opening of the Universal Declaration of Human Rights
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine karşı kardeşlik zihniyeti ile hareket etmelidirler.",
+    ]
+    short = [(-10, "Thank you", "en"), (-11, "The end of the story.", "en")]
+    both = docs.union(spark.createDataFrame([*((-1 - i, t, None) for i, t in enumerate(foreign)), *short], "doc_id long, text string, lang string"))
+    kept = language.in_known_language(both, language.profiles(docs))
+    assert {r["doc_id"] for r in kept.where("doc_id < 0").collect()} == {-10, -11}
+    assert kept.where("doc_id >= 0").count() == docs.where("doc_id >= 0 and text rlike '[a-zA-Z]'").count()
+
+
 def test_model_counts_and_probabilities(spark, docs, corpus):
     model = kneser_ney.train(docs)
     words = [(t or "").split() + ["</s>"] for _, t in corpus]

@@ -20,8 +20,9 @@ from voltwell.session import ship_package
 
 TOP = 300
 UNKNOWN = "und"
-#: Texts that score less are in none of the languages of the profiles.
-FOREIGN = 0.1
+#: Texts that score less are in none of the languages of the profiles: least scores by the number of distinct n-grams, with
+#: straight lines between.  A few words of any language in the same script can score like a known one, so those stay.
+FOREIGN = ((20, 0.1), (60, 0.3))
 BLOCK = 1 << 20
 
 
@@ -105,9 +106,10 @@ def _predict(known: dict[str, list[int]]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, scores = [], []
+            found, scores, sizes = [], [], []
             for text in batch.column(1):
                 grams = _ranked(*ngrams(text.as_py() or ""))
+                sizes.append(len(grams))
                 if not len(grams) or not langs:
                     found.append(UNKNOWN)
                     scores.append(0.0)
@@ -115,7 +117,9 @@ def _predict(known: dict[str, list[int]]):
                 apart = sorted((distance(grams, lang), lang) for lang in langs)
                 found.append(apart[0][1])
                 scores.append(1 - apart[0][0])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            known_language = np.array(scores) >= np.interp(sizes, *zip(*FOREIGN, strict=True))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(known_language, pa.bool_())],
+                                             ["doc_id", "lang_pred", "score", "known"])
     return run
 
 
@@ -124,7 +128,7 @@ def identify(docs: DataFrame, known: dict[str, list[int]], id_col: str = "doc_id
 
     Null texts and texts without a letter are ``und`` with score 0; equal distances go to the first code in order.
     """
-    return texts(docs, id_col, text_col).mapInArrow(_predict(known), "doc_id long, lang_pred string, score double")
+    return texts(docs, id_col, text_col).mapInArrow(_predict(known), "doc_id long, lang_pred string, score double, known boolean").drop("known")
 
 
 def in_known_language(docs: DataFrame, known: dict[str, list[int]], text_col: str = "text") -> DataFrame:
@@ -132,9 +136,9 @@ def in_known_language(docs: DataFrame, known: dict[str, list[int]], text_col: st
     ship_package(docs.sparkSession)
     predict = _predict(known)
 
-    @F.pandas_udf("double")
-    def language_score(text: pd.Series) -> pd.Series:
+    @F.pandas_udf("boolean")
+    def is_known(text: pd.Series) -> pd.Series:
         column = pa.array(text, pa.string())
-        return next(predict([pa.RecordBatch.from_arrays([column, column], ["id", "text"])])).column("score").to_pandas()
+        return next(predict([pa.RecordBatch.from_arrays([column, column], ["id", "text"])])).column("known").to_pandas()
 
-    return docs.where(language_score(text_col) >= FOREIGN)
+    return docs.where(is_known(text_col))
