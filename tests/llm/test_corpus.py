@@ -215,6 +215,16 @@ def test_license_phrases_and_templates(spark):
     assert rows[3]["labels"] == "" and rows[4]["n_words"] == 0 and rows[4]["first_word"] is None
 
 
+def test_every_license_notice_has_its_place(spark):
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted."
+    n = len(licenses.words_of(notice))
+    texts = [f"{notice} " * 5, f"one two {notice} three {notice.replace('binary ', '')} Under the MIT license", "none"]
+    scanned = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = sorted(tuple(r)[:4] for r in licenses.license_blocks(scanned).collect())
+    assert [r[:3] for r in rows] == [*((0, "bsd", i * n) for i in range(5)), (1, "bsd", 2), (1, "bsd", n + 3), (1, "mit", 2 * n + 2)]
+    assert [r[3] for r in rows] == [*(i * n + n - 1 for i in range(5)), n + 1, 2 * n + 1, 2 * n + 5]
+
+
 def test_template_search_equals_all_stretches():
     rng = random.Random(6)
     for _ in range(200):
