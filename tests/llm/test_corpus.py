@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import io
 import math
@@ -158,6 +160,31 @@ def test_archives_round_trip_in_small_ranges(spark, tmp_path):
         assert again or r["html"].encode() == own
 
 
+def test_archives_of_other_programs(spark, tmp_path):
+    html = "<p>caf\u00e9</p>".encode("latin-1")
+    sha1 = base64.b32encode(hashlib.sha1(html).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=ISO-8859-1\r\n"
+    chunks = b"%x\r\n%s\r\n0\r\n\r\n" % (len(html), html)
+    message = "application/http; msgtype="
+    records = [  # made up for the test
+        ("warcinfo", "application/warc-fields", "", b"software: other\r\n"),
+        ("request", f"{message}request", "WARC-Target-URI: http://x/\r\n", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n"),
+        ("response", f"{message}response", f"WARC-Target-URI: http://x/\r\nWARC-Payload-Digest: sha1:{sha1}\r\n", http + b"\r\n" + html),
+        ("response", f"{message}response", f"warc-target-uri:http://y/\r\nWARC-Payload-Digest: sha1:{sha1}\r\n", http + b"Transfer-Encoding: chunked\r\n\r\n" + chunks),
+        ("revisit", f"{message}response", f"WARC-Target-URI: http://z/\r\nWARC-Payload-Digest: sha1:{sha1}\r\n", http + b"\r\n"),
+    ]
+    data = b"".join(gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\n{more}Content-Length: {len(block)}\r\n\r\n".encode()
+                                  + block + b"\r\n\r\n") for kind, content, more, block in records)
+    (tmp_path / "other.warc.gz").write_bytes(data)
+    archive = spark.createDataFrame([(f"file://{tmp_path}/other.warc.gz", len(data))], "file string, size long")
+    rows = {(r["record_type"], r["url"]): r for r in warc.read_archives(archive).collect()}
+    assert set(rows) == {("warcinfo", None), ("request", "http://x/"), ("response", "http://x/"), ("response", "http://y/"), ("revisit", "http://z/")}
+    for url in ("http://x/", "http://y/"):
+        r = rows["response", url]
+        assert (r["page_id"], r["payload_bytes"], r["payload_digest"], r["html"]) == (None, len(html), f"sha1:{sha1}", "<p>café</p>")
+    assert rows["revisit", "http://z/"]["payload_bytes"] is None and rows["request", "http://x/"]["html"] is None
+
+
 def test_a_magic_number_inside_a_record_is_no_record():
     inner = warc._record(1, "u", "d", b"x" * 200, "0", None)
     data = b"\x1f\x8b\x08 noise" + inner + inner

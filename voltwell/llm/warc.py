@@ -1,12 +1,15 @@
 """Web archives (WARC): write pages as records, and read archives in byte ranges that share no state.
 
 Every record is a gzip member of its own.  A reading task takes a range of bytes, looks for the gzip magic number,
-accepts a candidate only if it unpacks to a WARC header, and owns the records that start inside its range.
+accepts a candidate only if it unpacks to a WARC header, and owns the records that start inside its range.  Archives of
+other programs are read too: page ids and payload lengths are headers of this module's own records only.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -128,6 +131,74 @@ def _member(source, at: int) -> tuple[bytes | None, int]:
     return (record, read - len(unpack.unused_data)) if record.startswith(b"WARC/") else (None, at + 1)
 
 
+def _headers(head: bytes) -> dict[str, str]:
+    """Header fields by their names in lower case; lines that start with a blank go on with the field before."""
+    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines()[1:]
+    return {k.strip().lower(): v.strip() for k, colon, v in (x.partition(":") for x in lines) if colon}
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The body of an HTTP message that was sent in chunks; as it is if it does not consist of chunks."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n").match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n + 2
+    return body
+
+
+def _matches(payload: bytes, digest: str) -> bool:
+    """Whether ``algorithm:value`` is the digest of ``payload``, in hexadecimal or base 32; True for unknown algorithms."""
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    own = hashlib.new(name, payload)
+    return value.lower() == own.hexdigest() or value.upper().rstrip("=") == base64.b32encode(own.digest()).decode().rstrip("=")
+
+
+def _text(payload: bytes, http: dict[str, str]) -> str | None:
+    """The payload as text, or None if its type says that it is none."""
+    kind = http.get("content-type", "text/html").lower()
+    if not re.match(r"text/|[^;]*(html|xml|json)", kind):
+        return None
+    if http.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        try:
+            payload = zlib.decompressobj(47).decompress(payload)
+        except zlib.error:
+            return None
+    charset = re.search(r"charset=[\"']?([\w.:-]+)", kind)
+    try:
+        return payload.decode(charset[1] if charset else "utf-8", "replace")
+    except LookupError:
+        return payload.decode("utf-8", "replace")
+
+
+def _row(record: bytes, file: str) -> tuple[tuple, bytes]:
+    """The row of one record, and its payload."""
+    head, _, block = record.partition(b"\r\n\r\n")
+    fields = _headers(head)
+    payload, http = block[: int(fields["content-length"])], {"content-type": fields.get("content-type", "")}
+    if http["content-type"].startswith("application/http"):
+        head, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(head)
+    kind, digest, size = fields["warc-type"], fields.get("warc-payload-digest"), fields.get("x-payload-length")
+    plain = _unchunked(payload) if "chunked" in http.get("transfer-encoding", "").lower() else payload
+    if kind == "response" and "warc-truncated" not in fields:
+        # Some programs take the digest of the chunks as they were sent, others that of the joined payload.
+        whole = digest is None or _matches(plain, digest) or _matches(payload, digest)
+        if not whole or size and len(plain) != int(size):
+            raise ValueError(f"a damaged record of {fields.get('warc-target-uri')} in {file}")
+    if kind != "revisit":
+        size, digest = len(plain), digest or f"sha256:{hashlib.sha256(plain).hexdigest()}"
+    number = lambda x: int(x) if x else None
+    row = (number(fields.get("x-page-id")), fields.get("warc-target-uri"), None if size is None else int(size), digest and digest.removeprefix("sha256:"), kind,
+           number(fields.get("x-refers-to-page-id")), _text(plain, http) if kind in ("response", "resource") else None)
+    return row, plain
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -135,16 +206,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, held = [], 0
             with files.open_input_file(path) as source:
                 for record in members(source, start, end):
-                    head, _, block = record.partition(b"\r\n\r\n")
-                    fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
-                    payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-                    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha256:")
-                    size = int(fields["X-Payload-Length"])
-                    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-                        raise ValueError(f"a damaged record of page {fields['X-Page-ID']} in {file}")
-                    number = lambda x: int(x) if x else None
-                    rows.append((number(fields["X-Page-ID"]), fields["WARC-Target-URI"], size, digest, kind,
-                                 number(fields.get("X-Refers-To-Page-ID")), payload.decode() if kind == "response" else None))
+                    row, payload = _row(record, file)
+                    rows.append(row)
                     held += len(payload)
                     if held >= RANGE:
                         yield _batch(rows)
@@ -164,7 +227,9 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def read_archives(archives: DataFrame, bytes_per_task: int = RANGE) -> DataFrame:
     """``file``, ``size`` -> one row per record: ``page_id, url, payload_bytes, payload_digest, record_type, refers_to, html``.
 
-    ``html`` is null for a revisit.  A response whose payload does not match its digest stops the job.
+    All types of records are listed.  ``html`` is the text of responses and resources, null for others and for payloads that
+    are not text.  ``payload_digest`` names its algorithm unless it is SHA-256.  The ids are null in archives of other programs,
+    and so is the length of a payload that a revisit only points to.  A response whose payload does not match its digest stops the job.
     """
     ship_package(archives.sparkSession)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(bytes_per_task).cast("long")))
