@@ -6,6 +6,8 @@ import glob
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,20 @@ def test_publish_then_refuse_a_batch_without_valid_orders(spark, small_dir):
     assert batch.read_published(spark, f"{root}/published", "hour_trend").count() == 24
 
 
+def test_a_replaced_input_of_equal_size_and_time_is_noticed(spark, tmp_path):
+    path = str(tmp_path / "table.parquet")
+
+    def write(values):
+        pq.write_table(pa.table({"a": pa.array(values, pa.int64()), "b": pa.array(values[::-1], pa.int64())}), path, compression="none")
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+        return batch.source_snapshot(spark, [path]).localCheckpoint()
+
+    before, same, other = write([1, None, 3]), write([1, None, 3]), write([1, None, 4])
+    assert before.select("size", "modified").collect() == other.select("size", "modified").collect()
+    assert batch.snapshot_changes(before, same).isEmpty()
+    assert [r["change"] for r in batch.snapshot_changes(before, other).collect()] == ["changed"]
+
+
 def test_export_read_back_and_detect_tampering(spark, small_dir):
     target = tempfile.mkdtemp(prefix="voltwell-export-")
     refresh.export_batch(spark, small_dir, target).collect()

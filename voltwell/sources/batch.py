@@ -1,7 +1,8 @@
 """Writing, fingerprinting, exporting and publishing batches of tables.
 
-Everything here is a distributed write or read: file checksums come from the
-``binaryFile`` source (one task per file), row counts from aggregates, and a
+Everything here is a distributed write or read: checksums of exported files come
+from the ``binaryFile`` source (one task per file), those of input files and row
+counts from aggregates, and a
 batch becomes visible only when its commit record is written last.
 """
 
@@ -40,12 +41,22 @@ def write_layers(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 
 def source_snapshot(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(path, size, modified) of every file under ``paths``; a rewritten file gets a new modification time.
+    """(path, size, modified, rows, checksum) of every Parquet file under ``paths``.
 
-    Contents are not read, so the cost does not depend on how large a file is.
+    The checksum is the sum of the hashes of a file's rows: tasks read a large file in splits, in any order.
     """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-            .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified")))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"), F.col("_metadata.file_path").alias("file")))
+    contents = None
+    for path in paths:
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
+        columns = [rows[f"`{c}`"] for c in rows.columns]
+        # The hash passes over nulls, so where they stand is hashed too.
+        row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
+        own = (rows.select(F.col("_metadata.file_path").alias("file"), row_hash.alias("hash"))
+               .groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.sum("hash").alias("checksum")))
+        contents = own if contents is None else contents.unionByName(own)
+    return files.join(contents, "file", "left").select("path", "size", "modified", F.coalesce("rows", F.lit(0)).alias("rows"), "checksum")
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -53,7 +64,8 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     b, a = before.alias("b"), after.alias("a")
     j = b.join(a, "path", "full")
     changed = (F.col("b.size").isNull() | F.col("a.size").isNull() | (F.col("b.size") != F.col("a.size"))
-               | (F.col("b.modified") != F.col("a.modified")))
+               | (F.col("b.modified") != F.col("a.modified")) | (F.col("b.rows") != F.col("a.rows"))
+               | ~F.col("b.checksum").eqNullSafe(F.col("a.checksum")))
     return j.filter(changed).select(
         "path",
         F.when(F.col("b.size").isNull(), "added").when(F.col("a.size").isNull(), "removed")
