@@ -290,6 +290,24 @@ def test_toxic_terms_are_learned_and_misspellings_met(spark):
     assert [got[i]["kind"] for i in (300, 301, 302)] == [3, 1, 0]
 
 
+def test_insults_after_a_set_word_are_learned_and_copies_are_not(spark):
+    rng = random.Random(12)
+    copied = "plenty " + sentence(rng, 12) + " passage"
+    rows = [(i, f"{sentence(rng, 20)} you zorkwit {sentence(rng, 20)} {copied}") for i in range(60)] + [(i, sentence(rng, 40)) for i in range(60, 120)]
+    labels = spark.createDataFrame([(i, int(i < 60)) for i, _ in rows], "doc_id long, toxic int")
+    terms, _ = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert any(t.startswith("zork") for t in terms) and not any(t.startswith(("plen", "pass")) for t in terms)
+
+
+def test_quotations_of_any_length():
+    lexicon = toxicity.Lexicon(["moron$"])
+    long = "word " * 40
+    quoted = [f'He said "{long}moron {long}end" to me.', f"„{long}moron {long}end“, he said.", f"« {long}moron {long}»", 'A 5" pipe, and "a moron".', 'Er sagte „moron" dazu.']
+    abuse = ['The "first" moron and "second" word', "“One” moron “two”", 'An "open end, moron']
+    assert [toxicity.document_kind(lexicon, t) for t in quoted] == [1] * 5
+    assert [toxicity.document_kind(lexicon, t) for t in abuse] == [4] * 3
+
+
 def test_lexicon_accepts_exactly_one_edit():
     rng = random.Random(9)
     terms = ["abcabc", "bcade", "cabba"]

@@ -2,7 +2,7 @@
 
 Terms are learned from labelled documents: whole words and word stems that many toxic documents hold and clean ones do
 not.  They form a trie, and every word of a text runs through the trie crossed with a Levenshtein automaton, whose states
-are built when they are first reached.  A window around each hit tells quoted terms from abuse.  The share of toxic
+are built when they are first reached.  Pairs of quotation marks over the whole text tell quoted terms from abuse.  The share of toxic
 documents among labelled ones with the same kind of hits is the score.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,14 +24,15 @@ FIT_DOCS = 4000
 #: Insults that count without any example.
 TERMS = ("asshole", "bastard", "bitch", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "retard", "scum", "stupid", "worthless")
 STEM, LONGEST = 4, 10
-#: Characters on either side of a hit in which quotation marks are looked for.
-WINDOW = 80
+#: Words on either side of a term by which copies of one passage are recognised.
+CONTEXT = 4
 #: Kinds of documents: no hit, quoted hits only, one misspelled hit, more of them, one exact hit, more of them; and the
 #: shares of toxic documents that are expected of them before any example, each worth two documents.
 EXPECTED = (0.02, 0.3, 0.5, 0.7, 0.9, 0.97)
 
 _WORD = re.compile(r"[^\W_]+")
-_OPEN, _CLOSED = re.compile(r'["“„«][^"“”„«»]*$'), re.compile(r'^[^"“”„«»]*["”“»]')
+#: Quotation marks that pair with each other.
+_MARKS = tuple(re.compile(f"[{m}]") for m in ('"“„”', "«»"))
 
 
 class Lexicon:
@@ -106,6 +108,27 @@ class Lexicon:
         return found
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where quotations start and end, whatever their length.
+
+    A mark after a blank and before a word opens, one after a word and before none closes, and others do what is due.
+    An opening mark without a partner gives way to the next one.
+    """
+    out = []
+    for marks in _MARKS:
+        start = -1
+        for m in marks.finditer(text):
+            before, after = text[m.start() - 1 : m.start()] or " ", text[m.end() : m.end() + 1] or " "
+            opens = not after.isspace() and (before.isspace() or before in "([{-–—")
+            closes = not before.isspace() and not after.isalnum()
+            if start >= 0 and (closes or not opens):
+                out.append((start, m.start()))
+                start = -1
+            elif opens or not closes:
+                start = m.end()
+    return out
+
+
 def document_kind(lexicon: Lexicon, text: str | None) -> int:
     """The place in EXPECTED of a whole text."""
     text = (text or "").lower()
@@ -113,9 +136,10 @@ def document_kind(lexicon: Lexicon, text: str | None) -> int:
     if not hits:
         return 0
     exact = near = 0
+    quoted = quotations(text)
     for m in _WORD.finditer(text):
         k = hits.get(m[0])
-        if k and not (_OPEN.search(text[max(0, m.start() - WINDOW) : m.start()]) and _CLOSED.search(text[m.end() : m.end() + WINDOW])):
+        if k and not any(low <= m.start() < high for low, high in quoted):
             exact, near = exact + (k == 2), near + (k == 1)
             if exact > 1:
                 break
@@ -123,21 +147,23 @@ def document_kind(lexicon: Lexicon, text: str | None) -> int:
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and stems of each text, with the word before their first place: copied passages give the same pairs."""
+    """Words and stems of each text, with the words before and after their first place: copied passages give the same ones."""
     for batch in batches:
         rows = set()
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            first: dict[str, str] = {}
-            before = ""
-            for word in _WORD.findall((text.as_py() or "").lower()):
+            first: dict[str, int] = {}
+            words = _WORD.findall((text.as_py() or "").lower())
+            for at, word in enumerate(words):
                 if len(word) >= STEM and word + "$" not in first:
-                    first[word + "$"] = before
+                    first[word + "$"] = at
                     for size in range(STEM, min(len(word), LONGEST) + 1):
-                        first.setdefault(word[:size], before)
-                before = word
-            rows.update((toxic, term, at) for term, at in first.items())
-        columns = list(zip(*rows, strict=True)) or [[]] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.string()), strict=True)], ["toxic", "term", "at"])
+                        first.setdefault(word[:size], at)
+            sides = {at: [zlib.crc32(" ".join(x).encode("utf-8", "replace")) for x in (words[max(0, at - CONTEXT) : at], words[at + 1 : at + 1 + CONTEXT])]
+                     for at in set(first.values())}
+            rows.update((toxic, term, side, context) for term, at in first.items() for side, context in enumerate(sides[at]))
+        columns = list(zip(*rows, strict=True)) or [[]] * 4
+        types = (pa.int32(), pa.string(), pa.int32(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["toxic", "term", "side", "context"])
 
 
 def chosen_terms(found: dict[str, int]) -> list[str]:
@@ -165,8 +191,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[float]]:
     drawn = drawn[0].union(drawn[1]).withColumnRenamed("doc_id", "id")  # 2 * FIT_DOCS rows at most
     fit = stored(texts(docs).join(F.broadcast(drawn), "id").select("toxic", "text"), "labelled")
     used = {r["toxic"]: r["count"] for r in fit.groupBy("toxic").count().collect()}
-    counts = (fit.repartition("toxic", F.xxhash64("text")).mapInArrow(_terms, "toxic int, term string, at string").distinct()
-              .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
+    counts = (fit.repartition("toxic", F.xxhash64("text")).mapInArrow(_terms, "toxic int, term string, side int, context long").distinct()
+              .groupBy("term", "side").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+              .groupBy("term").agg(F.min("bad").alias("bad"), F.min("good").alias("good")))
     share = used.get(1, 0) / max(1, sum(used.values()))
     # Chance puts a term into so many toxic documents and no others less than once in twenty corpora of a million terms.
     least = max(3, math.ceil(math.log(2e7) / -math.log(share))) if 0 < share < 1 else math.inf
