@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwell.llm import decontaminate, exact_dedup, kneser_ney, language, licenses, packing, repeats, set_join, toxicity, warc
+from voltwell.llm import (clustering, decontaminate, exact_dedup, kneser_ney, language, licenses, line_dedup, packing, repeats, set_join,
+                          toxicity, warc, whitening)
 from voltwell.sources.tables import read_table
 
 
@@ -72,3 +73,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with passages of the benchmark."""
     return decontaminate.benchmark_leaks(*(read_table(spark, folder, t) for t in ("documents", "benchmark")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 strongest components.  A deviation that is too large for a long is null."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because at least ten documents hold them, and a digest of what stays."""
+    kept = line_dedup.without_frequent_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster out of 16."""
+    return clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
