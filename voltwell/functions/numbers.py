@@ -26,18 +26,28 @@ def round_dec(value: Column, scale: int, precision: int = 18) -> Column:
     return F.round(value, scale).cast(f"decimal({precision},{scale})")
 
 
-def percent(part: Column, whole: Column, scale: int = 3, precision: int = 8) -> Column:
-    """``part / whole * 100`` rounded half up once, away from zero if negative; 0 when ``whole`` is 0 or NULL.
+def _nearest(part: Column, whole: Column, places: int) -> Column:
+    """``part / whole * 10**places`` as the nearest whole number, halves away from zero; NULL where ``whole`` is 0.
 
     Both sides are scaled to whole numbers (up to eight places) and divided with a remainder, so no quotient is rounded
     on the way.
     """
     units = lambda c: (F.abs(c).cast("decimal(26,8)") * F.lit(10**8).cast("decimal(9,0)")).cast("decimal(26,0)")
-    twice = (units(whole) * 2).cast("decimal(27,0)")
-    shifted = (units(part) * F.lit(2 * 10 ** (scale + 2)).cast("decimal(9,0)") + units(whole)).cast("decimal(36,0)")
-    rounded = ((shifted - shifted % twice) / twice).cast("decimal(20,0)") / F.lit(10**scale).cast("decimal(9,0)")
-    signed = F.when((part < 0) != (whole < 0), -rounded).otherwise(rounded)
-    return F.when(F.coalesce(whole, F.lit(0)) == 0, F.lit(0)).otherwise(signed).cast(f"decimal({precision},{scale})")
+    twice = F.nullif((units(whole) * 2).cast("decimal(27,0)"), F.lit(0).cast("decimal(27,0)"))
+    shifted = (units(part) * F.lit(2 * 10**places).cast("decimal(9,0)") + units(whole)).cast("decimal(36,0)")
+    rounded = ((shifted - shifted % twice) / twice).cast("decimal(20,0)")
+    return F.when((part < 0) != (whole < 0), -rounded).otherwise(rounded)
+
+
+def quotient(part: Column, whole: Column, scale: int, precision: int = 18) -> Column:
+    """``part / whole`` rounded half up once, away from zero if negative; NULL when ``whole`` is 0."""
+    return (_nearest(part, whole, scale) / F.lit(10**scale).cast("decimal(9,0)")).cast(f"decimal({precision},{scale})")
+
+
+def percent(part: Column, whole: Column, scale: int = 3, precision: int = 8) -> Column:
+    """``part / whole * 100`` rounded half up once, away from zero if negative; 0 when ``whole`` is 0 or NULL."""
+    share = _nearest(part, whole, scale + 2) / F.lit(10**scale).cast("decimal(9,0)")
+    return F.when(F.coalesce(whole, F.lit(0)) == 0, F.lit(0)).otherwise(share).cast(f"decimal({precision},{scale})")
 
 
 def dec_sum(value: Column, precision: int, scale: int) -> Column:

@@ -144,9 +144,15 @@ def tou_split(intervals: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def energy(power_kw: Column, seconds: Column) -> Column:
+    """kWh rounded half up to 3 places once: whole watt-seconds are divided as integers."""
+    watt_seconds = (power_kw * 1000).cast("bigint") * seconds
+    return (F.call_function("div", watt_seconds * 2 + 3600, F.lit(7200)).cast("decimal(18,0)") * F.lit("0.001").cast("decimal(3,3)")).cast("decimal(18,3)")
+
+
 def priced(split: DataFrame) -> DataFrame:
     """kWh per price row rounded half up to 3 places, and its cost."""
-    kwh = round_dec(F.col("power_kw") * F.col("seconds") / F.lit(3600), 3)
+    kwh = energy(F.col("power_kw"), F.col("seconds"))
     return split.select(
         "order_id",
         F.col("price_per_kwh").cast("decimal(18,4)").alias("price_per_kwh"),
@@ -175,12 +181,10 @@ def bill(intervals: DataFrame, segments: DataFrame) -> DataFrame:
     costs = priced(tou_split(floored.filter(F.col("power_kw") > 0), segments)).groupBy("order_id").agg(
         F.sum("cost").alias("cost")
     )
-    energy = round_dec(
-        F.greatest(F.lit(0.01).cast("decimal(10,2)"), F.col("power_kw") * F.col("duration_seconds") / F.lit(3600)), 3
-    )
+    least = F.lit("0.01").cast("decimal(18,3)")
     return floored.join(costs, "order_id", "left").select(
         "*",
-        energy.alias("billed_kwh"),
+        F.greatest(least, energy(F.col("power_kw"), F.col("duration_seconds"))).alias("billed_kwh"),
         F.when(F.col("power_kw") > 0, round_dec(F.coalesce("cost", F.lit(0)), 2))
         .otherwise(F.lit(0).cast("decimal(18,2)")).alias("billed_amount"),
     )
