@@ -1,15 +1,13 @@
 """The whole warehouse batch: land, clean, summarise, build marts, check, publish.
 
-``warehouse_refresh`` writes every layer as Parquet and reads it back before
-the next layer, so each stage starts from materialised files (lineage is cut
-and a lost executor only repeats its own stage).  The marts are published
-only when the contract checks and the reconciliation pass and the inputs did
-not change during the run.
+Every layer is written as Parquet and read back before the next one, so each stage starts from stored files and a lost
+executor only repeats its own stage.  The marts become visible only when the contract checks and the reconciliation pass
+and the inputs did not change during the run; the journal keeps a record of every run, failed ones included.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,109 +49,112 @@ def _root(spark: SparkSession) -> str:
     return session.checkpoint_dir(spark).rstrip("/") + "/warehouse"
 
 
-def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Run the batch end to end and return its manifest (mart, row_count).
+def run_batch(spark: SparkSession, load: Callable[[], dict[str, DataFrame]], root: str) -> str:
+    """Run the batch over the tables that ``load`` returns by name, and return the id of the run.
 
-    Raises when the input is empty or has no valid order, when a dimension
-    rule, a contract check or a reconciliation check fails, or when an input
-    file changed during the run; nothing is published in those cases.
+    BatchRejected is raised, and nothing is published, when there are no orders or none is valid, when a dimension
+    rule, a contract check or a reconciliation check fails, or when an input changed during the run.
     """
     session.prepare(spark)
-    root = root or _root(spark)
-    run = f"{root}/runs/{uuid.uuid4().hex}"
-    inputs = [table_path(folder, n) for n in WAREHOUSE_INPUTS]
-    before = batch.source_snapshot(spark, inputs).checkpoint()
-    t = Tables(spark, folder)
+    with batch.journaled_run(spark, root, load) as run:
+        def layer(name: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            return {n: spark.read.parquet(path) for n, path in batch.write_layers(frames, run.folder(name)).items()}
+
+        raw = layer("raw", {n: df for n, df in load().items() if n in WAREHOUSE_INPUTS})
+        users, stations, piles = (raw[n] for n in ("app_users", "stations", "piles"))
+        orders.require_sound_dimensions(stations, piles, users)
+        detail = layer("cleaned", {
+            "charge_detail": orders.order_detail(raw["charge_orders"], users, piles, stations), **orders.clean_dimensions(stations, piles, users),
+        })["charge_detail"]
+        quality = layer("cleaned", {"quality": orders.quality_counters(raw["charge_orders"], detail)})["quality"]
+        sessions = orders.sessions_of(detail)
+        layer("summary", {
+            "user_summary": marts.user_summary(users, sessions),
+            "hour_summary": marts.hour_summary(sessions),
+            "station_summary": marts.station_summary(orders.clean_stations(stations), sessions),
+        })
+        built = layer("marts", build_marts(detail, users, stations, piles, quality))
+        if violations := contracts.contract_checks(built).collect():
+            raise batch.BatchRejected(f"contract checks failed: {[(r.mart, r.column, r.rule) for r in violations]}")
+        if failed := contracts.reconcile_marts(built, quality, users).filter(~F.col("passed")).collect():
+            raise batch.BatchRejected(f"reconciliation failed: {[r.check for r in failed]}")
+    return run.run_id
 
-    ods = batch.write_layers({n: getattr(t, n) for n in WAREHOUSE_INPUTS}, f"{run}/ods")
-    raw = spark.read.parquet(ods["charge_orders"])
-    users, stations, piles = (spark.read.parquet(ods[n]) for n in ("app_users", "stations", "piles"))
-
-    broken = orders.dimension_violations(stations, piles, users).collect()
-    if broken:
-        raise ValueError(f"dimension rules broken: {[(r.rule, r.violations) for r in broken]}")
-    detail = orders.order_detail(raw, users, piles, stations)
-    dwd = batch.write_layers({
-        "charge_detail": detail,
-        "stations": orders.clean_stations(stations),
-        "piles": orders.clean_piles(piles),
-        "users": users.select("id", "status", "created_at"),
-    }, f"{run}/dwd")
-    detail = spark.read.parquet(dwd["charge_detail"])
-    quality = orders.quality_counters(raw, detail)
-    q_path = batch.write_layers({"quality": quality}, f"{run}/dwd")["quality"]
-    quality = spark.read.parquet(q_path)
 
-    sessions = orders.sessions_of(detail)
-    batch.write_layers({
-        "user_summary": marts.user_summary(users, sessions),
-        "hour_summary": marts.hour_summary(sessions),
-        "station_summary": marts.station_summary(orders.clean_stations(stations), sessions),
-    }, f"{run}/dws")
-    built = build_marts(detail, users, stations, piles, quality)
-    ads = batch.write_layers(built, f"{run}/ads")
-    published = {n: spark.read.parquet(p) for n, p in ads.items()}
-
-    violations = contracts.contract_checks(published).collect()
-    if violations:
-        raise ValueError(f"contract checks failed: {[(r.mart, r.column, r.rule) for r in violations]}")
-    failed = contracts.reconcile_marts(published, quality, users).filter(~F.col("passed")).collect()
-    if failed:
-        raise ValueError(f"reconciliation failed: {[r.check for r in failed]}")
-    after = batch.source_snapshot(spark, inputs)
-    if not batch.snapshot_changes(before, after).isEmpty():
-        raise RuntimeError("input files changed during the run; batch rejected")
-
-    batch.publish_batch(published, f"{root}/published")
+def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the batch over the tables of ``folder`` and return its manifest (mart, row_count).
+
+    For readers of ``root`` all layers of this run take the place of those of the run before, in one step.
+    """
+    root = root or _root(spark)
+    batch_tables = lambda: {n: read_table(spark, folder, n) for n in WAREHOUSE_INPUTS}
+    run_batch(spark, batch_tables, root)
     counts = None
-    for name in built:
-        c = batch.read_published(spark, f"{root}/published", name).agg(
+    for name in contracts.MART_CONTRACTS:
+        c = batch.read_published(spark, root, name).agg(
             F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
 
-def _inputs(spark: SparkSession, folder: str):
-    """The tables, and the cleaned detail and its counters, which are written once and read by every mart."""
+def _marts(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The ten marts and the counters.  The cleaned detail is written once and read by every mart."""
     session.prepare(spark)
     t = Tables(spark, folder)
-    target = batch.output_folder(spark, "detail")
-    written = batch.write_layers({"detail": orders.order_detail(t.charge_orders, t.app_users, t.piles, t.stations)}, target)
-    detail = spark.read.parquet(written["detail"])
-    written = batch.write_layers({"quality": orders.quality_counters(t.charge_orders, detail)}, target)
-    return t, detail, spark.read.parquet(written["quality"])
+    detail = batch.written(spark, "detail", {"detail": orders.order_detail(t.charge_orders, t.app_users, t.piles, t.stations)})["detail"]
+    quality = batch.written(spark, "detail", {"quality": orders.quality_counters(t.charge_orders, detail)})["quality"]
+    return build_marts(detail, t.app_users, t.stations, t.piles, quality), quality
 
 
 def contract_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Typed-contract and business-rule violations of the ten marts (empty = pass)."""
-    t, detail, quality = _inputs(spark, folder)
-    return contracts.contract_checks(build_marts(detail, t.app_users, t.stations, t.piles, quality))
+    return contracts.contract_checks(_marts(spark, folder)[0])
 
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-checks of the marts against each other and the quality counters."""
-    t, detail, quality = _inputs(spark, folder)
-    built = build_marts(detail, t.app_users, t.stations, t.piles, quality)
-    return contracts.reconcile_marts(built, quality, t.app_users)
+    built, quality = _marts(spark, folder)
+    return contracts.reconcile_marts(built, quality, read_table(spark, folder, "app_users"))
 
 
 def export_batch(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the marts as delimited text with a manifest; returns the manifest."""
-    t, detail, quality = _inputs(spark, folder)
-    target = target or f"{_root(spark)}/exports/{uuid.uuid4().hex}"
-    built = build_marts(detail, t.app_users, t.stations, t.piles, quality)
-    return batch.export_batch(built, MART_KEYS, target, quality)
-
-
-def read_batch(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
-    """Export the marts, read them back and verify them; returns the problems found (empty = good)."""
-    if source is None:
-        t, detail, quality = _inputs(spark, folder)
-        source = f"{_root(spark)}/exports/{uuid.uuid4().hex}"
-        batch.export_batch(build_marts(detail, t.app_users, t.stations, t.piles, quality), MART_KEYS, source, quality)
-    schemas = {n: c.schema() for n, c in contracts.MART_CONTRACTS.items()}
-    _, problems = batch.read_batch(spark, source, schemas)
-    return problems
+    built, quality = _marts(spark, folder)
+    return batch.export_batch(built, MART_KEYS, target or batch.output_folder(spark, "exports"), quality)
+
+
+def read_exported(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The marts of an exported batch, typed and checked."""
+    return batch.read_batch(spark, source, {n: c.schema() for n, c in contracts.MART_CONTRACTS.items()}, MART_KEYS)
+
+
+def values_by_key(tables: dict[str, DataFrame], keys: dict[str, list[str]]) -> DataFrame:
+    """All tables as one: ``mart``, ``row_key`` (its key values joined by '|'), ``column_name`` and ``value``, all text."""
+    out = None
+    for name, df in tables.items():
+        row_key = F.concat_ws("|", *[F.col(c).cast("string") for c in keys[name]]) if keys[name] else F.lit("")
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns if c not in keys[name]])
+        rows = df.select(F.lit(name).alias("mart"), row_key.alias("row_key"), F.inline(cells))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def published_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the marts, read them back with every check, and return each value as a reader of the files gets it."""
+    target = batch.output_folder(spark, "exports")
+    export_batch(spark, folder, target)
+    return values_by_key(read_exported(spark, target), MART_KEYS)
+
+
+def read_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the marts, read them back with every check, and return one row per row of a mart, as JSON."""
+    target = batch.output_folder(spark, "exports")
+    export_batch(spark, folder, target)
+    out = None
+    for name, df in read_exported(spark, target).items():
+        rows = df.select(F.lit(name).alias("mart"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:

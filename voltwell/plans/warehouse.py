@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltwell import session
 from voltwell.operators import marts, orders
 from voltwell.plans.oracle_sql import with_detail, with_snapshot
+from voltwell.sources import batch
 from voltwell.sources.tables import Tables
 
 
@@ -58,18 +59,20 @@ ORDER_SNAPSHOT_SQL = with_snapshot(
 
 
 def order_detail_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned, deduplicated and enriched charge detail (UTC+8 wall-clock times)."""
-    return WarehouseInputs(spark, folder).detail
+    """Write and return the cleaned, deduplicated and enriched charge detail (UTC+8 wall-clock times)."""
+    return batch.written(spark, "cleaned", {"charge_detail": WarehouseInputs(spark, folder).detail})["charge_detail"]
 
 
 ORDER_DETAIL_CLEAN_SQL = with_detail("SELECT * FROM detail")
 
 
 def dimension_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned stations with pile counts; empty when any dimension rule is broken."""
+    """Write the cleaned stations, piles and users; returns the stations with pile counts.  A broken rule is an error."""
     session.prepare(spark)
     t = Tables(spark, folder)
-    return orders.dimension_clean(t.stations, t.piles, t.app_users)
+    orders.require_sound_dimensions(t.stations, t.piles, t.app_users)
+    tables = batch.written(spark, "cleaned", orders.clean_dimensions(t.stations, t.piles, t.app_users))
+    return orders.stations_with_piles(tables["stations"], tables["piles"])
 
 
 DIMENSION_CLEAN_SQL = """
