@@ -157,3 +157,32 @@ def test_applying_a_settlement_twice_charges_once(spark):
     assert float(first["users"].first().wallet_balance) == 75.0
     again = billing.settle_orders(first["orders"], first["users"], fees)
     assert again.count() == 0
+
+
+def _walk(orders, wallets):
+    """Settle one order after the other: order id -> whether it was paid, and the balance after it."""
+    left, out = dict(wallets), {}
+    for order_id, user, cost in sorted(orders):
+        paid = left[user] >= cost
+        left[user] -= cost * paid
+        out[order_id] = paid, left[user]
+    return out
+
+
+def test_settlement_equals_a_walk_through_the_orders_in_few_rounds(spark, monkeypatch):
+    now, rng = dt.datetime(2027, 1, 1), random.Random(4)
+    cents = lambda n: Decimal(n) / 100
+    # User 1 alternates between orders that just cost too much and cheap ones; the others are random.
+    wallets = {1: cents(900_000_00), **{u: cents(rng.choice([0, 5, 1000, 99_999])) for u in range(2, 60)}}
+    orders, balance = [], wallets[1]
+    for i in range(5_000):
+        orders += [(2 * i + 70_000 * (i > 2_500), 1, balance + cents(1)), (2 * i + 1 + 70_000 * (i > 2_500), 1, min(balance, cents(100_00)))]
+        balance -= orders[-1][2]
+    orders += [(200_000 + i, rng.randint(2, 59), cents(rng.choice([0, 1, 5, 400, 501, 30_000, 50_000]))) for i in range(1_500)]
+    snap = _orders(spark, [(i, u, 1, "awaiting_payment", now, now, now, Decimal(1), c, Decimal(0)) for i, u, c in orders])
+    users = spark.createDataFrame([(u, w, "active") for u, w in wallets.items()], "id long, wallet_balance decimal(18,2), status string")
+    rounds, total = [], billing.running_total
+    monkeypatch.setattr(billing, "running_total", lambda *a: rounds.append(1) or total(*a))
+    out = billing.settle_orders(snap, users, spark.createDataFrame([], "order_id long, fee decimal(18,2)"))
+    assert {r.order_id: (r.settled, r.wallet_after) for r in out.collect()} == _walk(orders, wallets)
+    assert len(rounds) < 40

@@ -261,10 +261,12 @@ def occupancy_fee(snapshot: DataFrame, piles: DataFrame, rules: DataFrame, settl
 def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame) -> DataFrame:
     """Settle awaiting orders in id order per user while the wallet covers amount + fee.
 
-    Each round settles, per user, all pending orders up to the first that the balance does not cover, and leaves out
-    for good what costs more than the balance that remains, since a balance never grows.  Every user with pending
-    orders settles at least one a round, so the rounds end by themselves.  Orders are worked through in stretches of
-    ``ORDERS_PER_TASK`` ids, so a user with very many orders is spread over tasks.  Costs are not negative.
+    Each round at least halves a user's balance or ends with all their orders decided, so the rounds grow with the
+    logarithm of the largest balance and not with the number of orders.  A round goes through the orders that cost at
+    most half the balance: all of them can be paid until their sum passes that half.  It stops there, or before that at
+    the first larger order that what is left still covers; larger ones before that are refused for good, since a balance
+    never grows.  Orders are worked through in stretches of ``ORDERS_PER_TASK`` ids, so a user with very many orders is
+    spread over tasks.  Costs are not negative.
     """
     checkpoint_dir(snapshot.sparkSession)
     waiting = snapshot.filter(F.col("status") == "awaiting_payment").select(
@@ -275,18 +277,20 @@ def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame) -> Dat
         "cost", (F.col("amount") + F.coalesce(F.col("fee"), F.lit(0))).cast("decimal(18,2)")).checkpoint()
     pending = base.filter(F.col("user_status") == "active").select(
         "order_id", "user_id", "stretch", "cost", F.col("wallet_balance").alias("balance"))
-    covered = F.col("run") <= F.col("balance")
+    small, spent = F.col("cost") * 2 <= F.col("balance"), F.when(F.col("cost") * 2 <= F.col("balance"), F.col("cost"))
+    left = F.col("balance") - F.col("run") - F.when(small, 0).otherwise(F.col("cost"))
+    turns = F.when(small, F.col("run") * 2 > F.col("balance")).otherwise(left >= 0)
+    before = F.col("turn").isNull() | (F.col("order_id") <= F.col("turn.order_id"))
     paid = None
     while True:
-        step = running_total(pending, "user_id", "stretch", ["order_id"], F.col("cost"), "run")
-        spent = step.groupBy("user_id", "stretch").agg(F.max(F.when(covered, F.col("run"))).alias("spent"))
-        spent = spent.withColumn("spent", F.coalesce(F.max("spent").over(Window.partitionBy("user_id")), F.lit(0)))
-        step = step.join(spent, ["user_id", "stretch"]).withColumn(
-            "left", (F.col("balance") - F.col("spent")).cast("decimal(18,2)")).checkpoint()
-        now_paid = step.filter(covered).select("order_id", F.col("cost").alias("charged"))
+        step = running_total(pending, "user_id", "stretch", ["order_id"], spent, "run")
+        turn = step.groupBy("user_id", "stretch").agg(F.min(F.when(turns, F.struct("order_id", left.cast("decimal(18,2)").alias("left")))).alias("turn"))
+        turn = turn.withColumn("turn", F.min("turn").over(Window.partitionBy("user_id")))
+        step = step.join(turn, ["user_id", "stretch"]).checkpoint()
+        now_paid = step.filter(before & (small | (F.col("order_id") == F.col("turn.order_id")))).select("order_id", F.col("cost").alias("charged"))
         paid = now_paid if paid is None else paid.unionByName(now_paid)
-        pending = step.filter(~covered & (F.col("cost") <= F.col("left"))).select(
-            "order_id", "user_id", "stretch", "cost", F.col("left").alias("balance"))
+        pending = step.filter(~before & (F.col("cost") <= F.col("turn.left"))).select(
+            "order_id", "user_id", "stretch", "cost", F.col("turn.left").alias("balance"))
         if pending.isEmpty():
             break
     outcome = running_total(base.join(paid, "order_id", "left"), "user_id", "stretch", ["order_id"], F.col("charged"), "debited")
