@@ -16,7 +16,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltwell.operators.sessions import wall_from_seconds, wall_seconds
+from voltwell.operators.sessions import calendar_columns, wall_from_seconds, wall_seconds
+from voltwell.sources.models import Trained
 
 #: Look-back windows of the arrival and energy features, in hours.
 WINDOWS = (1, 6, 24, 168)
@@ -37,6 +38,10 @@ TARGETS = ("energy_kwh", "avg_occupied")
 #: Boosted-tree settings: rounds, leaves (depth 3 gives at most 8), rows per leaf, sample cap, seed.
 GBT_ROUNDS, GBT_DEPTH, GBT_MIN_ROWS, GBT_MAX_ROWS, GBT_SEED = 70, 3, 40, 40000, 42
 QUANTILES = (0.05, 0.5, 0.95)
+#: Size of the summaries that residual quantiles are taken from.
+SUMMARY_SIZE = 10_000
+#: What the quantile models know of the hour ahead besides the features at the origin.
+KNOWN_CALENDAR, KNOWN_WEATHER = ("hour_sin", "hour_cos", "dow_sin", "dow_cos"), ("T", "P0", "U", "nRAIN")
 DAY = 86400
 
 
@@ -255,58 +260,61 @@ def gbt_forecast(samples: DataFrame, features: DataFrame, capacity: DataFrame, m
 
 
 def residual_quantiles(scored: DataFrame, label: str, pred: str) -> DataFrame:
-    """Per horizon, the 5% and 95% quantiles of label - prediction."""
-    return scored.groupBy("horizon").agg(
-        F.percentile(F.col(label) - F.col(pred), F.array(F.lit(QUANTILES[0]), F.lit(QUANTILES[2]))).alias(f"_r_{label}")
-    )
+    """Per horizon, the 5% and 95% quantiles of label - prediction.
+
+    They come from a summary that tasks build and merge, so no task holds all residuals of a horizon.  The share of
+    residuals below a result is off by at most 1 / SUMMARY_SIZE.
+    """
+    levels = F.array(F.lit(QUANTILES[0]), F.lit(QUANTILES[2]))
+    return scored.groupBy("horizon").agg(F.percentile_approx(F.col(label) - F.col(pred), levels, SUMMARY_SIZE).alias(f"_r_{label}"))
 
 
-def quantile_forecast(samples: DataFrame, features: DataFrame, calendar: DataFrame, station_city: DataFrame,
-                      weather: DataFrame, capacity: DataFrame) -> DataFrame:
-    """5/50/95% forecasts of energy and busy ratio for each backtest row.
+def quantile_rows(features: DataFrame, station_city: DataFrame, weather: DataFrame, capacity: DataFrame) -> DataFrame:
+    """``features`` with what is known of the hour ahead: its place in the calendar, and weather (0 where there is none)."""
+    rows = features.withColumn("hour", F.col("origin") + F.make_dt_interval(hours=F.col("horizon") - 1))
+    rows = rows.select("*", *calendar_columns(F.col("hour"))).join(station_city, "station_id", "left")
+    rows = rows.join(weather.select("city", "hour", *KNOWN_WEATHER), ["city", "hour"], "left").join(
+        capacity.select("station_id", "capacity"), "station_id")
+    return rows.select("station_id", "origin", F.col("horizon").alias("ahead"), "capacity",
+                       *[F.col(c).cast("double").alias(c) for c in FEATURES], *KNOWN_CALENDAR,
+                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in KNOWN_WEATHER])
 
-    The median comes from an absolute-loss boosted tree over the origin
-    features, the target hour's calendar encodings and its weather (known
-    future inputs); the outer quantiles add the validation residual quantiles
-    of the same horizon.  Busy ratio = occupancy / capacity.
+
+def train_quantile_models(samples: DataFrame, rows: DataFrame) -> Trained:
+    """Medians of energy and busy ratio, fitted on train rows, and the spread of their errors on validation rows.
+
+    The medians are boosted trees with absolute loss over ``rows`` (see ``quantile_rows``).  Busy ratio = occupancy /
+    capacity.
     """
-    rows = samples.join(features, ["station_id", "origin", "horizon"])
-    rows = rows.withColumn("hour", F.col("origin") + F.make_dt_interval(hours=F.col("horizon") - 1))
-    rows = rows.join(calendar.select("station_id", "hour", "hour_sin", "hour_cos", "dow_sin", "dow_cos"),
-                     ["station_id", "hour"], "left")
-    rows = rows.join(station_city, "station_id", "left").join(weather, ["city", "hour"], "left").drop("city")
-    rows = rows.join(capacity.select("station_id", "capacity"), "station_id")
-    rows = rows.withColumn("busy", F.col("avg_occupied") / F.greatest(F.col("capacity").cast("double"), F.lit(1.0)))
-    extra = ("hour_sin", "hour_cos", "dow_sin", "dow_cos", "T", "P0", "U", "nRAIN")
-    feats = tuple(FEATURES) + tuple(c for c in extra if c in rows.columns)
-    casted = rows.select(*[F.col(c).cast("double").alias(c) if c in feats else F.col(c) for c in rows.columns])
-    # Hours without any weather reading for the city get a neutral 0.
-    casted = casted.fillna(0.0, subset=[c for c in feats if c not in FEATURES])
-    train = _training_rows(casted.filter(F.col("split") == "train"), GBT_MAX_ROWS, GBT_SEED).cache()
-    scored = casted
-    for label in ("energy_kwh", "busy"):
-        scored = fit_gbt(train, label, feats).transform(scored).drop("_x")
-    val = scored.filter(F.col("split") == "val")
-    res = residual_quantiles(val, "energy_kwh", "pred_energy_kwh").join(
-        residual_quantiles(val, "busy", "pred_busy"), "horizon", "full")
-    t = scored.join(F.broadcast(res), "horizon", "left")
-
-    def band(pred: str, r: str, lo: float, hi: float | None) -> list[Column]:
-        q = [F.col(pred) + F.coalesce(F.col(r)[0], F.lit(0.0)), F.col(pred),
-             F.col(pred) + F.coalesce(F.col(r)[1], F.lit(0.0))]
-        q = [F.greatest(F.lit(lo), x) for x in q]
-        if hi is not None:
-            q = [F.least(F.lit(hi), x) for x in q]
-        s = F.array_sort(F.array(*q))
-        return [s[0], s[1], s[2]]
-
-    e = band("pred_energy_kwh", "_r_energy_kwh", 0.0, None)
-    b = band("pred_busy", "_r_busy", 0.0, 1.0)
-    return t.select(
-        "station_id", "origin", F.col("horizon").cast("int").alias("horizon"),
-        e[0].alias("energy_q05"), e[1].alias("energy_q50"), e[2].alias("energy_q95"),
-        b[0].alias("busy_q05"), b[1].alias("busy_q50"), b[2].alias("busy_q95"),
-    )
+    labelled = rows.join(samples.select("station_id", "origin", F.col("horizon").alias("ahead"), "split", *TARGETS), ["station_id", "origin", "ahead"])
+    labelled = labelled.withColumn("busy", F.col("avg_occupied") / F.greatest(F.col("capacity").cast("double"), F.lit(1.0)))
+    train = _training_rows(labelled.filter(F.col("split") == "train"), GBT_MAX_ROWS, GBT_SEED).cache()
+    inputs = (*FEATURES, *KNOWN_CALENDAR, *KNOWN_WEATHER)
+    models = {label: fit_gbt(train, label, inputs) for label in ("energy_kwh", "busy")}
+    scored = labelled.filter(F.col("split") == "val")
+    for model in models.values():
+        scored = model.transform(scored).drop("_x")
+    errors = [residual_quantiles(scored, label, f"pred_{label}") for label in models]
+    return Trained(models, {"errors": errors[0].join(errors[1], "horizon")})
+
+
+def quantile_forecast(trained: Trained, rows: DataFrame) -> DataFrame:
+    """5/50/95% forecasts of energy and busy ratio for each row of ``quantile_rows``.
+
+    The outer quantiles add the 5% and 95% errors of the same horizon to the median.
+    """
+    scored = rows
+    for model in trained.models.values():
+        scored = model.transform(scored).drop("_x")
+    t = scored.join(F.broadcast(trained.tables["errors"]), "horizon", "left")  # one row per horizon
+
+    def band(label: str, most: float) -> Column:
+        off = [F.coalesce(F.col(f"_r_{label}")[0], F.lit(0.0)), F.lit(0.0), F.coalesce(F.col(f"_r_{label}")[1], F.lit(0.0))]
+        return F.array_sort(F.array(*[F.least(F.lit(most), F.greatest(F.lit(0.0), F.col(f"pred_{label}") + x)) for x in off]))
+
+    bands = {"energy": band("energy_kwh", float("inf")), "busy": band("busy", 1.0)}
+    return t.select("station_id", "origin", F.col("ahead").cast("int").alias("horizon"),
+                    *[q[i].alias(f"{name}_q{level}") for name, q in bands.items() for i, level in enumerate(("05", "50", "95"))])
 
 
 def forecast_bounds(quantiles: DataFrame, capacity: DataFrame) -> DataFrame:

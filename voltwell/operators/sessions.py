@@ -218,20 +218,21 @@ def hourly_panel(clean: DataFrame) -> DataFrame:
 # Features over the panel
 
 
+def calendar_columns(hour: Column) -> list[Column]:
+    """Hour of day and weekday (Monday = 0) as points on a circle."""
+    turns = {"hour": F.hour(hour) / 24, "dow": F.weekday(hour) / 7}
+    return [f(F.lit(2 * math.pi) * turn).alias(f"{name}_{end}") for name, turn in turns.items() for end, f in (("sin", F.sin), ("cos", F.cos))]
+
+
 def calendar_features(panel: DataFrame, holidays: list[str] | None = None) -> DataFrame:
     """Cyclic hour and weekday encodings (Monday = 0), weekend and holiday flags."""
-    h = F.hour(F.col("hour"))
-    d = F.weekday(F.col("hour"))
     holiday_dates = [F.lit(x).cast("date") for x in (holidays or [])]
     is_holiday = F.to_date(F.col("hour")).isin(*holiday_dates) if holiday_dates else F.lit(False)
     return panel.select(
         "station_id",
         "hour",
-        F.sin(F.lit(2 * math.pi) * h / 24).alias("hour_sin"),
-        F.cos(F.lit(2 * math.pi) * h / 24).alias("hour_cos"),
-        F.sin(F.lit(2 * math.pi) * d / 7).alias("dow_sin"),
-        F.cos(F.lit(2 * math.pi) * d / 7).alias("dow_cos"),
-        (d >= 5).alias("is_weekend"),
+        *calendar_columns(F.col("hour")),
+        (F.weekday("hour") >= 5).alias("is_weekend"),
         is_holiday.alias("is_holiday"),
     )
 

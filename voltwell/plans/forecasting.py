@@ -8,6 +8,7 @@ materialised tables and a lost executor recomputes only the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from voltwell import session
 from voltwell.functions.timeparse import utc_literal
 from voltwell.operators import forecast, loadgrid, orders, sessions
 from voltwell.sources import batch
+from voltwell.sources.models import Trained, trained_once, training_key
 from voltwell.sources.tables import Tables
 
 #: Moment the point-in-time jobs are taken at unless told otherwise (UTC).
@@ -59,9 +61,15 @@ class ForecastInputs:
     def seasonal(self) -> DataFrame:
         return forecast.seasonal_forecast(self.panel, self.samples)
 
+    def _trained(self, purpose: str, inputs: dict[str, DataFrame], train: Callable[[], Trained]) -> Trained:
+        settings = {"splits": forecast.SPLITS, "features": forecast.FEATURES, "rounds": forecast.GBT_ROUNDS, "depth": forecast.GBT_DEPTH,
+                    "rows": (forecast.GBT_MIN_ROWS, forecast.GBT_MAX_ROWS), "seed": forecast.GBT_SEED}
+        return trained_once(self.spark, training_key(purpose, inputs, settings), train)
+
     @cached_property
     def models(self) -> dict:
-        return forecast.train_gbt_models(self.samples, self.features)
+        train = lambda: Trained(forecast.train_gbt_models(self.samples, self.features))
+        return self._trained("means", {"sessions": self.clean}, train).models
 
     @cached_property
     def ml(self) -> DataFrame:
@@ -75,11 +83,23 @@ class ForecastInputs:
     def station_city(self) -> DataFrame:
         return sessions.station_city(self.registry, self.tables.weather_obs)
 
+    def quantiles_at(self, features: DataFrame) -> DataFrame:
+        """Quantile forecasts for ``features``, by models that are trained once for the same sessions and weather."""
+        rows = lambda of: forecast.quantile_rows(of, self.station_city, self.weather, self.capacity)
+        inputs = {"sessions": self.clean, "stations": self.registry, "weather": self.tables.weather_obs}
+        trained = self._trained("quantiles", inputs, lambda: forecast.train_quantile_models(self.samples, rows(self.features)))
+        return forecast.quantile_forecast(trained, rows(features))
+
     @cached_property
     def quantiles(self) -> DataFrame:
-        cal = sessions.calendar_features(self.panel)
-        return forecast.quantile_forecast(self.samples, self.features, cal, self.station_city, self.weather,
-                                          self.capacity).checkpoint()
+        keys = ["station_id", "origin", "horizon"]
+        return self.quantiles_at(self.features.join(self.samples.select(*keys), keys, "left_semi")).checkpoint()
+
+    @cached_property
+    def replay_features(self) -> DataFrame:
+        """Features of every eligible station at the replay origin."""
+        eligible = forecast.eligible_at(self.clean, forecast.replay_origin(self.clean))
+        return forecast.point_in_time_features(self.clean, eligible).checkpoint()
 
     def metrics(self) -> DataFrame:
         base = {"zero": forecast.zero_forecast(self.samples), "seasonal": self.seasonal, "ml": self.ml}
@@ -235,9 +255,7 @@ def replay_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _curve(inputs: ForecastInputs) -> DataFrame:
-    origin = forecast.replay_origin(inputs.clean)
-    eligible = forecast.eligible_at(inputs.clean, origin)
-    feats = forecast.point_in_time_features(inputs.clean, eligible)
+    feats = inputs.replay_features
     keys = feats.select("station_id", "origin", "horizon")
     seasonal = forecast.seasonal_forecast(inputs.panel, keys)
     ml = forecast.score_gbt(inputs.models, feats, inputs.capacity)
@@ -252,6 +270,14 @@ def forecast_curve(spark: SparkSession, folder: str) -> DataFrame:
     return _curve(ForecastInputs(spark, folder))
 
 
+def forecast_curve_by_quantile(spark: SparkSession, folder: str) -> DataFrame:
+    """24-hour curve with 5, 50 and 95% bands and free piles for every eligible station at the replay origin."""
+    inputs = ForecastInputs(spark, folder)
+    quantiles = inputs.quantiles_at(inputs.replay_features).checkpoint()
+    free = forecast.forecast_bounds(quantiles, inputs.capacity).select("station_id", "horizon", "free_q05", "free_q50", "free_q95")
+    return quantiles.drop("origin").join(free, ["station_id", "horizon"]).withColumnRenamed("horizon", "hour_ahead")
+
+
 def forecast_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative load, peak and warning level per station."""
     return forecast.forecast_risk(_curve(ForecastInputs(spark, folder)))
