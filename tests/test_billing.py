@@ -186,3 +186,33 @@ def test_settlement_equals_a_walk_through_the_orders_in_few_rounds(spark, monkey
     out = billing.settle_orders(snap, users, spark.createDataFrame([], "order_id long, fee decimal(18,2)"))
     assert {r.order_id: (r.settled, r.wallet_after) for r in out.collect()} == _walk(orders, wallets)
     assert len(rounds) < 40
+
+
+def _mix(charges):
+    """Second by second: (station, month, kind) -> energy and revenue.  Station 2 has no enabled rule."""
+    drawn = {}
+    for pile, start, end in charges:
+        at = start + UTC8
+        while at < end + UTC8:
+            minute = at.hour * 60 + at.minute
+            kind, price = ("fixed", Decimal("1.20")) if pile == 2 else next((t, Decimal(p)) for _, _, a, b, t, p in PERIODS if a <= minute < b)
+            step = min(end + UTC8, at.replace(second=0) + dt.timedelta(minutes=1))
+            sums = drawn.setdefault((pile, at.date().replace(day=1), kind), [Decimal(0), Decimal(0)])
+            power = 60 * Decimal(int((step - at).total_seconds()))
+            sums[0], sums[1], at = sums[0] + power, sums[1] + power * price, step
+    nearest = lambda v, places: (v / 3600).quantize(Decimal(places), ROUND_HALF_UP)
+    return {k: (nearest(energy, "0.001"), nearest(owed, "0.01")) for k, (energy, owed) in drawn.items()}
+
+
+def test_tariff_mix_matches_second_by_second_and_ignores_cuts(spark, tariff):
+    stations, rules, periods, piles = tariff
+    rng, first = random.Random(8), dt.datetime(2026, 1, 29)
+    begin = lambda: first + dt.timedelta(seconds=rng.randrange(6 * 86400))
+    charges = [(rng.choice([1, 2]), s, s + dt.timedelta(seconds=rng.choice([1, 59, 5000, 90_000, 3_000_000]))) for s in (begin() for _ in range(40))]
+    middle = lambda s, e: s + dt.timedelta(seconds=int((e - s).total_seconds()) // 3)
+    halves = [x for p, s, e in charges for x in ((p, s, middle(s, e)), (p, middle(s, e), e))]
+    for rows in (charges, halves):
+        snap = _orders(spark, [(i, 1, p, "completed", s, s, e, Decimal(1), Decimal(1), Decimal(0)) for i, (p, s, e) in enumerate(rows)]
+                       + [(999, 1, 1, "charging", first, first, begin() + dt.timedelta(days=9), Decimal(1), Decimal(1), Decimal(0))])
+        got = billing.tariff_revenue_mix(snap, piles, stations, rules, periods).collect()
+        assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == _mix(charges)

@@ -6,6 +6,8 @@ import json
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from voltwell.operators import geo
 
 # Made-up shapes: a square province with a square hole filled by a municipality.
@@ -86,3 +88,29 @@ def test_nearby_orders_by_distance_then_id(spark):
     got = [(r.pos, r.station_id, r.idle_piles) for r in geo.nearby_stations(st, piles).orderBy("pos").collect()]
     assert got == [(1, 1, 1), (2, 2, 0)]
     assert [r.station_id for r in geo.nearby_stations(st, piles, need_idle=True).collect()] == [1]
+
+
+def test_cells_agree_with_the_edges_of_random_shapes(spark):
+    rnd = random.Random(6)
+    star = lambda x, y: [[x + r * math.cos(a), y + r * math.sin(a)] for a, r in ((k * math.pi / 6, rnd.uniform(0.3, 3)) for k in range(12))]
+    shapes = [[star(rnd.uniform(-4, 4), rnd.uniform(-4, 4)), star(0, 0)] for _ in range(4)] + [[OUTER, HOLE]]
+    feats = [{"properties": {"name": str(i)}, "geometry": {"type": "Polygon", "coordinates": s}} for i, s in enumerate(shapes)]
+    shapes_df = spark.createDataFrame([(i, json.dumps(f)) for i, f in enumerate(feats)], "feature_seq long, feature_json string")
+    points = [(i, rnd.uniform(-7, 11), rnd.uniform(-7, 11)) for i in range(3000)] + [(5000 + i, *rnd.choice(rnd.choice(s))) for i in range(60) for s in shapes[4:]]
+    points += [(6000 + i, i / 4, 4.0) for i in range(-5, 45)] + [(7000, None, None)]
+    df = spark.createDataFrame([(i, x if x is None else float(x), y if y is None else float(y)) for i, x, y in points], "id long, lon double, lat double")
+    got = {(r["id"], r["feature_seq"]) for r in geo.containing_regions(df, shapes_df, 0.4).collect()}
+    plain = df.crossJoin(geo.region_shapes(shapes_df)).filter(geo._contains(F.col("polygons"), F.col("lon"), F.col("lat")))
+    assert got == {(r["id"], r["feature_seq"]) for r in plain.collect()} and len(got) > 500
+    assert {r["border"] for r in geo.region_cells(shapes_df, 0.4).collect()} == {True, False}
+
+
+def test_region_demand_counts_everything_once(spark):
+    st = _stations(spark, [(1, "甲省", 2.0, 2.0), (2, "", 5.0, 5.0), (3, "", 50.0, 50.0)])
+    piles = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "id long, station_id long")
+    charged = spark.createDataFrame([(1, 1.5), (1, 2.0), (3, 4.0)], "station_id long, kwh double").selectExpr("station_id", "cast(kwh as decimal(18,3)) kwh")
+    sites = spark.createDataFrame([("a", " Hub ", 3), ("b", "Hub", 1), ("c", "Lost", 7)], "station_id string, address string, capacity int")
+    anchors = spark.createDataFrame([(1, "Hub", 50.0, 50.0), (2, "Hub", 5.0, 5.0)], "anchor_id long, address string, latitude double, longitude double")
+    public = spark.createDataFrame([("a", 0.5), ("c", 8.0)], "station_id string, kwh double")
+    got = {r[0]: tuple(map(float, r[1:])) for r in geo.region_demand(st, piles, charged, sites, anchors, public, _shapes(spark)).collect()}
+    assert got == {"甲省": (1, 2, 3.5, 0, 0, 0), "乙市": (1, 0, 0, 2, 4, 0.5), None: (1, 1, 4, 1, 7, 8)}

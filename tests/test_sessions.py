@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
+import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
+from voltwell.functions.running import filled
 from voltwell.operators import forecast, sessions
 
 LOG = "sessionId string, stationId string, created string, ended string, kwhTotal double, weekday string, " \
@@ -130,8 +135,6 @@ def test_align_and_fill(spark):
 
 
 def test_raw_csv_is_all_text_and_requires_columns(spark, tmp_path):
-    import pytest
-
     from voltwell.sources.raw_csv import read_raw_csv
 
     path = tmp_path / "orders.csv"
@@ -194,3 +197,37 @@ def test_short_histories_give_no_origins(spark):
     feats = forecast.point_in_time_features(clean)
     assert {r.station_id for r in feats.collect()} == {"2"}
     assert forecast.replay_origin(clean).first().eligible_stations == 1
+
+
+def test_gaps_are_filled_across_months(spark):
+    rng = random.Random(9)
+    times = [dt.datetime(2025, 1, 20) + dt.timedelta(hours=13 * i) for i in range(150)]
+    rows = [(k, t, rng.random() if rng.random() < share else None) for k, share in (("a", 0.05), ("b", 0.5), ("c", 0.0)) for t in times]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v double")
+    got = {(r["k"], r["t"]): r["v"] for r in filled(df, "k", "t", ["v"], F.date_trunc("month", "t")).collect()}
+    for k in "abc":
+        own = [v for key, _, v in rows if key == k]
+        for i, t in enumerate(times):
+            known = [v for v in own[i::-1] if v is not None] or [v for v in own[i:] if v is not None] or [0.0]
+            assert got[k, t] == known[0]
+
+
+def test_feature_panel_is_scaled_on_early_hours_alone(spark):
+    hour = lambda h: dt.datetime(2025, 7, 31, 22) + dt.timedelta(hours=h)
+    panel = spark.createDataFrame([("a", hour(h), float(h), 3.0) for h in range(4)] + [("b", hour(0), 5.0, 1.0)],
+                                  "station_id string, hour timestamp_ntz, energy_kwh double, avg_occupied double")
+    capacity = spark.createDataFrame([("a", 2), ("b", 4)], "station_id string, capacity int")
+    prices = spark.createDataFrame([(1, "a", hour(1), 9.0, 1.0), (2, "a", hour(1), 2.0, None), (3, "a", hour(9), 7.0, 7.0)],
+                                   "price_id long, station_id string, hour timestamp_ntz, e_price double, s_price double")
+    weather = spark.createDataFrame([(1, "x", hour(1), 10.0, None), (2, "y", hour(0), 99.0, 99.0), (3, "x", hour(2), 20.0, None)],
+                                    "reading_id long, city string, obs_time timestamp_ntz, T double, P0 double")
+    weather = weather.select("*", *[F.lit(None).cast("double").alias(m) for m in ("P", "U", "nRAIN", "Td")])
+    got = {(r["station_id"], r["hour"]): r for r in sessions.model_feature_panel(panel, capacity, prices, weather).collect()}
+    z = lambda value, known: (value - statistics.fmean(known)) / (statistics.pstdev(known) + 1e-6)
+    energy, price = [math.log1p(v) for v in (0, 1, 5)], [2.0, 2.0, 0.0, 0.0, 0.0, 0.0]
+    for h in range(4):
+        row = got["a", hour(h)]
+        assert row["energy_z"] == pytest.approx(z(math.log1p(h), energy)) and row["busy_ratio"] == 1.0
+        assert (row["e_price_z"], row["s_price_z"]) == pytest.approx((z(2.0, price), z(0.0, price)))
+        assert row["T_z"] == pytest.approx(z(10.0 if h < 2 else 20.0, [10.0, 10.0])) and row["P0_z"] == 0.0
+    assert got["b", hour(0)]["busy_ratio"] == 0.25 and got["b", hour(0)]["e_price_z"] == pytest.approx(z(0.0, price))

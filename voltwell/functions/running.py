@@ -1,4 +1,4 @@
-"""Running totals per key that do not bring all rows of a key into one task."""
+"""Running totals and gap filling per key that do not bring all rows of a key into one task."""
 
 from __future__ import annotations
 
@@ -21,3 +21,26 @@ def running_total(rows: DataFrame, key: str, block: str, order: list[str], value
     joined = rows.join(starts, F.col(key).eqNullSafe(F.col("_key")) & F.col(block).eqNullSafe(F.col("_block")))
     total = F.col("_start") + F.coalesce(F.sum("_value").over(here), F.lit(0))
     return joined.withColumn(name, total).drop("_value", "_key", "_block", "_start")
+
+
+def filled(rows: DataFrame, key: str, time: str, values: list[str], block: Column, default: float = 0.0) -> DataFrame:
+    """``rows`` with each null in ``values`` replaced by the last earlier value of its key, else the next later one, else
+    ``default``.
+
+    ``block`` cuts the times of a key into stretches and must never fall along ``time``.  Each stretch is filled in a
+    task of its own; what crosses its borders comes from one row per stretch.  Times are not repeated within a key.
+    """
+    rows = rows.withColumn("_block", block)
+    at = lambda v: F.when(F.col(v).isNotNull(), F.col(time))
+    ends = rows.groupBy(F.col(key).alias("_key"), F.col("_block").alias("_at")).agg(
+        *[f(v, at(v)).alias(f"{name}_{v}") for v in values for name, f in (("_first", F.min_by), ("_last", F.max_by))])
+    order = Window.partitionBy("_key").orderBy("_at")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    ends = ends.select("_key", "_at", *[F.last(f"_last_{v}", ignorenulls=True).over(before).alias(f"_before_{v}") for v in values],
+                       *[F.first(f"_first_{v}", ignorenulls=True).over(after).alias(f"_after_{v}") for v in values])
+    joined = rows.join(ends, F.col(key).eqNullSafe(F.col("_key")) & F.col("_block").eqNullSafe(F.col("_at")))
+    here = Window.partitionBy(key, "_block").orderBy(time)
+    earlier, later = here.rowsBetween(Window.unboundedPreceding, 0), here.rowsBetween(0, Window.unboundedFollowing)
+    fill = {v: F.coalesce(F.last(v, ignorenulls=True).over(earlier), F.col(f"_before_{v}"), F.first(v, ignorenulls=True).over(later),
+                          F.col(f"_after_{v}"), F.lit(default)) for v in values}
+    return joined.select(*[fill[c].alias(c) if c in fill else F.col(c) for c in rows.columns if c != "_block"])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltwell.functions.numbers import round_dec
+from voltwell.functions.numbers import quotient, round_dec
 from voltwell.functions.running import running_total
 from voltwell.operators.orders import ACTIVE_STATUSES
 from voltwell.session import checkpoint_dir
@@ -37,7 +37,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def tariff_segments(stations: DataFrame, rules: DataFrame, periods: DataFrame) -> DataFrame:
-    """Disjoint day cover per station: (station_id, seg_start, seg_end, price, source).
+    """Disjoint day cover per station: (station_id, seg_start, seg_end, price_per_kwh, source, period_type).
 
     Inside an enabled rule, a minute takes the covering period with the largest
     start, then the largest id; uncovered minutes and stations without an
@@ -52,7 +52,7 @@ def tariff_segments(stations: DataFrame, rules: DataFrame, periods: DataFrame) -
             "id",
             F.greatest(F.col("start_minute"), F.lit(0)).alias("p_start"),
             F.least(F.col("end_minute"), F.lit(DAY_MINUTES)).alias("p_end"),
-            F.col("price_per_kwh").alias("p_price"),
+            F.struct("price_per_kwh", "period_type").alias("period"),
         )
         .filter(F.col("p_start") < F.col("p_end"))
     )
@@ -68,7 +68,7 @@ def tariff_segments(stations: DataFrame, rules: DataFrame, periods: DataFrame) -
     covering = elementary.join(live, "station_id").filter(
         (F.col("p_start") <= F.col("seg_start")) & (F.col("p_end") >= F.col("seg_end"))
     ).groupBy("station_id", "seg_start", "seg_end").agg(
-        F.max_by("p_price", F.struct("p_start", "id")).alias("period_price")
+        F.max_by("period", F.struct("p_start", "id")).alias("period")
     )
     return (
         elementary.join(covering, ["station_id", "seg_start", "seg_end"], "left")
@@ -77,8 +77,9 @@ def tariff_segments(stations: DataFrame, rules: DataFrame, periods: DataFrame) -
             "station_id",
             "seg_start",
             "seg_end",
-            F.coalesce("period_price", "fixed_price").alias("price_per_kwh"),
-            F.when(F.col("period_price").isNotNull(), "period").otherwise("fixed").alias("source"),
+            F.coalesce("period.price_per_kwh", "fixed_price").alias("price_per_kwh"),
+            F.when(F.col("period").isNotNull(), "period").otherwise("fixed").alias("source"),
+            "period.period_type",
         )
     )
 
@@ -233,6 +234,38 @@ def running_bill(snapshot: DataFrame, piles: DataFrame, stations: DataFrame, rul
     )
 
 
+def tariff_revenue_mix(snapshot: DataFrame, piles: DataFrame, stations: DataFrame, rules: DataFrame, periods: DataFrame) -> DataFrame:
+    """Energy and revenue of completed charges per station, local month and kind of tariff period.
+
+    How long a daily period has run up to a moment is a sum that grows day by day.  Its value at the end of a charge less
+    that at the start gives the seconds in the period, so a charge takes two lookups per period however many days it
+    lasts.  Both figures are rounded once, after adding up.
+    """
+    kind = F.lower(F.trim("period_type"))
+    kind = F.when(F.col("source") == "fixed", "fixed").when(kind.isin("peak", "flat", "valley"), kind).otherwise("other")
+    segments = tariff_segments(stations, rules, periods).select("station_id", "seg_start", "seg_end", "price_per_kwh", kind.alias("kind"))
+    charges = charge_intervals(snapshot.filter(F.col("status") == "completed"), piles, stations).filter("start_s < end_s")
+    start, end = (F.timestamp_seconds(F.col(c) + TARIFF_OFFSET_HOURS * 3600) for c in ("start_s", "end_s"))
+    months = F.sequence(F.date_trunc("month", start), F.date_trunc("month", end), F.expr("INTERVAL 1 MONTH"))
+    parts = charges.select("station_id", "power_kw", start.alias("start"), end.alias("end"), F.explode(months).alias("month"))
+    after = F.col("month") + F.expr("INTERVAL 1 MONTH")
+    parts = parts.select("station_id", "power_kw", F.to_date("month").alias("month"), F.unix_seconds(F.greatest("start", "month")).alias("from_s"),
+                         F.unix_seconds(F.least("end", after)).alias("to_s"))
+
+    def run_by(moment: str) -> Column:
+        length, today = (F.col("seg_end") - F.col("seg_start")) * 60, F.pmod(F.col(moment), F.lit(DAY_SECONDS)) - F.col("seg_start") * 60
+        return F.floor(F.col(moment) / DAY_SECONDS) * length + F.greatest(F.lit(0), F.least(length, today))
+
+    seconds = run_by("to_s") - run_by("from_s")
+    used = parts.join(segments, "station_id").select("station_id", "month", "kind", "price_per_kwh", "power_kw", seconds.alias("seconds")).filter("seconds > 0")
+    # Narrow factors keep every place of the product.
+    drawn = F.col("power_kw").cast("decimal(12,3)") * F.col("seconds").cast("decimal(10,0)")
+    sums = used.groupBy("station_id", "month", "kind").agg(
+        F.sum(drawn).cast("decimal(38,3)").alias("drawn"), F.sum(drawn * F.col("price_per_kwh").cast("decimal(12,4)")).cast("decimal(38,7)").alias("owed"))
+    return sums.select("station_id", "month", F.col("kind").alias("period_type"), quotient(F.col("drawn"), F.lit(3600), 3).alias("energy_kwh"),
+                       quotient(F.col("owed"), F.lit(3600), 2).alias("revenue"))
+
+
 # ---------------------------------------------------------------------------
 # Fees, settlement and counters
 

@@ -20,6 +20,8 @@ from voltwell.functions.ranking import with_position
 
 #: Trailing administrative suffixes dropped from region names.
 REGION_SUFFIXES = ("自治区", "省", "市")
+#: Side of the cells that regions are cut into, in degrees.
+CELL_DEG = 0.25
 POLYGON = "array<array<array<double>>>"
 MULTIPOLYGON = "array<array<array<array<double>>>>"
 
@@ -103,23 +105,60 @@ def station_points(stations: DataFrame) -> DataFrame:
     )
 
 
+def region_cells(shapes: DataFrame, size: float = CELL_DEG) -> DataFrame:
+    """Square cells that a region covers or touches: ``feature_seq, cell_x, cell_y, border``.
+
+    Where no edge passes through a cell all its points lie on the same side, so one test of its middle decides for all.
+    The number of cells depends on the shapes alone.
+    """
+    cell = lambda v: F.floor(v / size).cast("int")
+    regions = region_shapes(shapes).join(region_bounds(shapes).select("feature_seq", "min_lon", "min_lat", "max_lon", "max_lat"), "feature_seq")
+    ring = F.col("ring")
+    ends = regions.select("feature_seq", F.explode(F.flatten("polygons")).alias("ring")).select("feature_seq", F.explode(F.transform(
+        F.sequence(F.lit(0), F.size(ring) - 1), lambda i: F.array_sort(F.array(ring[i], ring[(i + 1) % F.size(ring)])))).alias("e"))
+    x1, y1, x2, y2 = (F.col("e")[i][j] for i in (0, 1) for j in (0, 1))
+    # A margin far below the size of a cell keeps points on an edge in a border cell whatever the rounding.
+    margin = size * 1e-6
+    columns = ends.select("feature_seq", x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"),
+                          F.explode(F.sequence(cell(x1 - margin), cell(x2 + margin))).alias("cell_x"))
+    height = lambda x: F.when(F.col("x2") > F.col("x1"), F.col("y1") + (F.col("y2") - F.col("y1")) * (F.greatest("x1", F.least("x2", x)) - F.col("x1"))
+                              / (F.col("x2") - F.col("x1")))
+    left, right = height(F.col("cell_x") * size - margin), height((F.col("cell_x") + 1) * size + margin)
+    upright = F.col("x2") == F.col("x1")
+    low = F.when(upright, F.least("y1", "y2")).otherwise(F.least(left, right))
+    high = F.when(upright, F.greatest("y1", "y2")).otherwise(F.greatest(left, right))
+    border = columns.select("feature_seq", "cell_x", F.explode(F.sequence(cell(low - margin), cell(high + margin))).alias("cell_y")).distinct()
+    box = regions.select("feature_seq", "polygons", F.explode(F.sequence(cell(F.col("min_lon")), cell(F.col("max_lon")))).alias("cell_x"), "min_lat", "max_lat")
+    box = box.select("feature_seq", "polygons", "cell_x", F.explode(F.sequence(cell(F.col("min_lat")), cell(F.col("max_lat")))).alias("cell_y"))
+    middle = [(F.col(c) + 0.5) * size for c in ("cell_x", "cell_y")]
+    inside = box.join(border, ["feature_seq", "cell_x", "cell_y"], "left_anti").filter(_contains(F.col("polygons"), *middle))
+    return border.withColumn("border", F.lit(True)).unionByName(inside.drop("polygons").withColumn("border", F.lit(False)))
+
+
+def containing_regions(points: DataFrame, shapes: DataFrame, size: float = CELL_DEG) -> DataFrame:
+    """``points`` (with ``lon`` and ``lat``) once per region that contains them, with its ``feature_seq``.
+
+    Points meet regions through the cell they lie in; only those in border cells are tested against the region's edges.
+    """
+    placed = points.withColumns({f"cell_{c}": F.floor(F.col(v) / size).cast("int") for c, v in (("x", "lon"), ("y", "lat"))})
+    met = placed.join(region_cells(shapes, size), ["cell_x", "cell_y"]).drop("cell_x", "cell_y")
+    edges = region_shapes(shapes).select("feature_seq", "polygons", F.lit(True).alias("border"))
+    inside = F.when(F.col("border"), _contains(F.col("polygons"), F.col("lon"), F.col("lat"))).otherwise(True)
+    # The region table is fixed and small: broadcasting it is bounded.
+    return met.join(F.broadcast(edges), ["feature_seq", "border"], "left").filter(inside).drop("polygons", "border")
+
+
 def assign_region(stations: DataFrame, shapes: DataFrame) -> DataFrame:
     """Region per station: named province if it contains the point, else first containing, else by name."""
-    regions = region_shapes(shapes).join(region_bounds(shapes).select("feature_seq", "short_name", "min_lon",
-                                                                      "min_lat", "max_lon", "max_lat"), "feature_seq")
+    regions = region_bounds(shapes).select("feature_seq", "name", "short_name")
     pts = station_points(stations)
-    # The region table is fixed and small: broadcasting it is bounded.
-    cand = pts.join(
-        F.broadcast(regions),
-        (F.col("lon") >= F.col("min_lon")) & (F.col("lon") <= F.col("max_lon"))
-        & (F.col("lat") >= F.col("min_lat")) & (F.col("lat") <= F.col("max_lat")),
-    ).filter(_contains(F.col("polygons"), F.col("lon"), F.col("lat")))
+    cand = containing_regions(pts, shapes).join(F.broadcast(regions), "feature_seq")
     named_match = (F.col("province") == F.col("name")) | (F.col("province") == F.col("short_name"))
     hits = cand.groupBy("station_id").agg(
         F.min(F.when(named_match, F.col("feature_seq"))).alias("named_seq"),
         F.min("feature_seq").alias("first_seq"),
     )
-    by_name = pts.join(F.broadcast(regions.select("feature_seq", "name", "short_name")),
+    by_name = pts.join(F.broadcast(regions),
                        (F.col("province") == F.col("name")) | (F.col("province") == F.col("short_name"))).groupBy(
         "station_id").agg(F.min("feature_seq").alias("name_seq"))
     names = regions.select(F.col("feature_seq").alias("_seq"), F.col("name").alias("region_name"))
@@ -151,6 +190,29 @@ def region_station_counts(stations: DataFrame, piles: DataFrame, shapes: DataFra
     )
 
 
+def region_demand(stations: DataFrame, piles: DataFrame, sessions: DataFrame, sites: DataFrame, anchors: DataFrame,
+                  site_sessions: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Stations, piles and energy of the operator beside sites, chargers and energy of the public data, per region.
+
+    ``sessions`` are the charging sessions of the cleaned order detail, ``sites`` the valid site registrations and
+    ``site_sessions`` their clean sessions.  What lies in no region counts in the row without a name.
+    """
+    regions = region_bounds(shapes).select("feature_seq", F.col("name").alias("region_name"))
+    count = lambda df, name: df.groupBy("station_id").agg(F.count(F.lit(1)).alias(name))
+    sums = lambda df, name: df.groupBy("station_id").agg(F.sum("kwh").alias(name))
+    own = assign_region(stations, shapes).join(count(piles, "piles"), "station_id", "left").join(sums(sessions, "order_kwh"), "station_id", "left")
+    own = own.groupBy("region_name").agg(F.count(F.lit(1)).alias("stations"), F.sum("piles").alias("piles"), F.sum("order_kwh").alias("order_kwh"))
+    places = site_anchors(sites, anchors).select("station_id", F.col("anchor_longitude").alias("lon"), F.col("anchor_latitude").alias("lat"))
+    first = containing_regions(places, shapes).groupBy("station_id").agg(F.min("feature_seq").alias("feature_seq"))
+    public = sites.select("station_id", "capacity").join(first, "station_id", "left").join(F.broadcast(regions), "feature_seq", "left")
+    public = public.join(sums(site_sessions, "session_kwh"), "station_id", "left").groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("sites"), F.sum("capacity").alias("chargers"), F.sum("session_kwh").alias("session_kwh"))
+    named = regions.select("region_name").unionByName(stations.sparkSession.createDataFrame([(None,)], "region_name string"))
+    figures = {"stations": "bigint", "piles": "bigint", "order_kwh": "decimal(18,3)", "sites": "bigint", "chargers": "bigint", "session_kwh": "double"}
+    both = named.unionByName(own, allowMissingColumns=True).unionByName(public, allowMissingColumns=True)
+    return both.groupBy("region_name").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in figures.items()])
+
+
 # ---------------------------------------------------------------------------
 # Distance
 

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltwell.functions.running import filled
+
 #: Written years and the year they stand for; 2024 and 2025 are already shifted.
 YEAR_SHIFT = {"0014": "2024", "2014": "2024", "0015": "2025", "2015": "2025", "2024": "2024", "2025": "2025"}
 #: Weekday names, Monday first.
@@ -353,14 +355,42 @@ def station_city(stations: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def align_and_fill(series: DataFrame, grid: DataFrame, key: str, time_col: str, values: list[str]) -> DataFrame:
-    """Align a series to a grid by exact time, then fill forward, backward and finally with 0.
+    """Align a series to a grid by exact time, then fill forward, backward and finally with 0, month by month.
 
-    ``grid`` holds (key, time) rows; each key's rows form one window, whose
-    length is that key's number of grid times.
+    ``grid`` holds (key, time) rows.
     """
     t = grid.select(key, time_col).join(series.select(key, time_col, *values), [key, time_col], "left")
-    fwd = Window.partitionBy(key).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(key).orderBy(time_col).rowsBetween(0, Window.unboundedFollowing)
-    return t.select(key, time_col, *[
-        F.coalesce(F.last(v, ignorenulls=True).over(fwd), F.first(v, ignorenulls=True).over(bwd), F.lit(0.0)).alias(v)
-        for v in values])
+    return filled(t, key, time_col, values, F.date_trunc("month", time_col))
+
+
+PRICES = ("e_price", "s_price")
+
+
+def model_feature_panel(panel: DataFrame, capacity: DataFrame, prices: DataFrame, weather: DataFrame, train_end: str = DEFAULT_TRAIN_END) -> DataFrame:
+    """All inputs of a load model per station and hour of ``panel``.
+
+    Columns ending in ``_z`` are z-scores whose mean and deviation come from hours before ``train_end`` alone: log energy
+    and prices over panel rows (both prices together), weather over the different hours.  Gaps in a station's prices are
+    filled from its other hours.  Weather is that of the first city for all stations; hours outside its range take the
+    nearest hour in it.  Unknown prices and weather count as 0.
+    """
+    latest = prices.groupBy("station_id", "hour").agg(*[F.max_by(p, "price_id").alias(p) for p in PRICES])
+    priced = align_and_fill(latest, panel, "station_id", "hour", list(PRICES))
+    readings = weather_asof(weather.join(F.broadcast(weather.agg(F.min_by("city", "reading_id").alias("city"))), "city", "left_semi")).drop("city")
+    span = readings.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))  # one row
+    hours = panel.select("hour").distinct().join(F.broadcast(span)).select("hour", F.greatest("lo", F.least("hi", "hour")).alias("read_at"))
+    outside = hours.join(readings.withColumnRenamed("hour", "read_at"), "read_at", "left").fillna(0.0, list(WEATHER_MEASURES)).drop("read_at")
+    busy = F.col("avg_occupied") / F.greatest(F.col("capacity").cast("double"), F.lit(1.0))
+    rows = panel.join(capacity.select("station_id", "capacity"), "station_id", "left").join(priced, ["station_id", "hour"]).select(
+        "station_id", "hour", F.log1p("energy_kwh").alias("energy"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), busy)).alias("busy_ratio"), *PRICES)
+
+    early = F.col("hour") < F.lit(train_end).cast("timestamp_ntz")
+    scale = lambda c, name: F.struct(F.avg(c).alias("mean"), (F.stddev_pop(c) + 1e-6).alias("sd")).alias(f"_{name}")
+    energy = rows.where(early).agg(scale("energy", "energy"))
+    price = rows.where(early).select(F.explode(F.array(*PRICES)).alias("price")).agg(scale("price", "price"))
+    sky = outside.where(early).agg(*[scale(m, m) for m in WEATHER_MEASURES])
+    scales = energy.join(price).join(sky)  # one row each
+    z = lambda c, name: ((F.col(c) - F.col(f"_{name}.mean")) / F.col(f"_{name}.sd")).alias(f"{c}_z")
+    return rows.join(outside, "hour").join(F.broadcast(scales)).select(
+        "station_id", "hour", z("energy", "energy"), "busy_ratio", *[z(p, "price") for p in PRICES], *[z(m, m) for m in WEATHER_MEASURES],
+        *calendar_columns(F.col("hour")), (F.weekday("hour") >= 5).alias("is_weekend"), F.lit(False).alias("is_holiday"))

@@ -158,6 +158,13 @@ def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.scale_features(hourly_panel(spark, folder))
 
 
+def model_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaled energy, prices and weather, busy ratio and calendar per station and hour."""
+    inputs = ForecastInputs(spark, folder)
+    t = inputs.tables
+    return sessions.model_feature_panel(inputs.panel, inputs.capacity, t.site_prices, t.weather_obs)
+
+
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
     """Chronological split of the panel hours."""
     return sessions.time_split(hourly_panel(spark, folder))

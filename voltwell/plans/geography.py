@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltwell import session
-from voltwell.operators import geo, sessions
+from voltwell.operators import geo, orders, sessions
 from voltwell.sources.tables import Tables
 
 
@@ -31,6 +31,14 @@ def region_station_counts(spark: SparkSession, folder: str) -> DataFrame:
     return geo.region_station_counts(t.stations, t.piles, t.region_shapes)
 
 
+def region_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Charging demand and chargers per region, of the operator's stations and of the public session sites."""
+    t = _tables(spark, folder)
+    detail = orders.order_detail(t.charge_orders, t.app_users, t.piles, t.stations)
+    return geo.region_demand(t.stations, t.piles, orders.sessions_of(detail), sessions.station_registry(t.site_registry), t.address_anchors,
+                             sessions.clean_sessions(t.session_log, t.site_registry), t.region_shapes)
+
+
 def nearby_stations(spark: SparkSession, folder: str, lon: float = 110.5, lat: float = 28.0,
                     max_km: float = 300.0, **filters) -> DataFrame:
     """Stations near a point, nearest first."""

@@ -66,6 +66,12 @@ def running_bill(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> Da
     return billing.running_bill(snap, t.piles, t.stations, t.pricing_rules, t.pricing_periods, utc_literal(now))
 
 
+def tariff_revenue_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed energy and revenue per station, month and kind of tariff period."""
+    t, snap = _inputs(spark, folder)
+    return billing.tariff_revenue_mix(snap, t.piles, t.stations, t.pricing_rules, t.pricing_periods)
+
+
 def occupancy_fee(spark: SparkSession, folder: str, settled_at: str = DEFAULT_NOW) -> DataFrame:
     """Idle-occupancy fee owed by awaiting orders at settlement time."""
     t, snap = _inputs(spark, folder)
@@ -234,9 +240,10 @@ FROM f"""
 
 
 def merge_tariffs(spark: SparkSession, folder: str) -> DataFrame:
-    """Period sets after the admin pricing changes in the log."""
-    t = Tables(spark, folder)
-    return changes.merge_tariff_periods(t.pricing_periods, changes.pricing_changes(_events(spark, folder)))
+    """Write the rules and period sets after the admin pricing changes in the log; returns the periods."""
+    t, made = Tables(spark, folder), changes.pricing_changes(_events(spark, folder))
+    return batch.written(spark, "tariffs", {"rules": changes.merge_tariff_rules(t.pricing_rules, made),
+                                            "periods": changes.merge_tariff_periods(t.pricing_periods, made)})["periods"]
 
 
 def merge_tariff_rules(spark: SparkSession, folder: str) -> DataFrame:
