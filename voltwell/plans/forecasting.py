@@ -12,9 +12,10 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltwell import session
-from voltwell.functions.timeparse import utc_literal
+from voltwell.functions.timeparse import to_local_ntz, utc_literal
 from voltwell.operators import forecast, loadgrid, orders, sessions
 from voltwell.sources import batch
 from voltwell.sources.models import Trained, trained_once, training_key
@@ -335,6 +336,27 @@ def hourly_load_grid(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -
     return loadgrid.hourly_load_grid(iv, t.stations, t.piles)
 
 
+def platform_load_forecast(spark: SparkSession, folder: str, origin: str = "2026-12-24 16:00:00") -> DataFrame:
+    """Write the training data of the operator's own stations up to ``origin`` (UTC) and forecast their next 24 hours.
+
+    The tables are ``load`` (energy and busy ratio), ``prices``, ``weather`` (all hourly) and ``stations``.
+    """
+    t, snap = _snapshot(spark, folder)
+    session.checkpoint_dir(spark)
+    moment = utc_literal(origin)
+    ended = loadgrid.order_intervals(snap.filter(F.col("ended_at") <= moment), t.piles, moment)
+    load = batch.written(spark, "load", {"load": loadgrid.hourly_load_grid(ended, t.stations, t.piles)})["load"]
+    price = t.stations.select(F.col("id").alias("station_id"), F.col("price_per_kwh").cast("double").alias("e_price"), F.lit(0.0).alias("s_price"))
+    sizes = t.piles.groupBy("station_id").agg(F.count(F.lit(1)).alias("piles"))
+    batch.written(spark, "load", {
+        "prices": load.select("station_id", "hour").join(price, "station_id"),
+        "weather": sessions.weather_asof(t.weather_obs.filter(F.col("obs_time") <= to_local_ntz(moment))),
+        "stations": t.stations.select(F.col("id").alias("station_id"), "latitude", "longitude").join(sizes, "station_id", "left").fillna(0, ["piles"]),
+    })
+    start = spark.range(1).select(F.unix_seconds(moment).alias("s")).first()["s"]
+    return loadgrid.station_load_forecast(load, t.stations, t.piles, start)
+
+
 def naive_load_estimate(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Rule-based next-24-hour load estimate and risk per station."""
     t, snap = _snapshot(spark, folder)
