@@ -83,3 +83,20 @@ def test_energy_and_quotients_are_rounded_once(spark):
     df = spark.createDataFrame([(D("0.4999999"), 1), (D("-1.5"), 1000), (D(7), 0)], "a decimal(18,7), b long")
     assert [r[0] for r in df.select(quotient(F.col("a"), F.col("b"), 0)).collect()] == [D(0), D(0), None]
     assert [r[0] for r in df.select(quotient(F.col("a"), F.col("b"), 3)).collect()] == [D("0.500"), D("-0.002"), None]
+
+
+def test_live_marts_are_the_stored_ones_before_rounding(spark, few):
+    detail = few.select("*", F.lit("completed").alias("status"), F.lit("x").alias("station_area"), F.dayofmonth("charge_date").alias("hour"))
+    users = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "id long")
+    stations = spark.createDataFrame([(10, "A", "x", ""), (11, "B", "x", "")], "id long, name string, city string, address string")
+    piles = spark.createDataFrame([(1, 10, "fast", "idle"), (2, 10, " fast", "idle"), (4, 11, "slow", "fault")], "id long, station_id long, type string, status string")
+    got = {tuple(r)[:3]: r["value"] for r in marts.unrounded_marts(detail, users, piles, stations, "0.6").collect()}
+    assert got["user_radar", "medium/count", "dim_value"] == pytest.approx(100 / 3)
+    assert got["user_radar", "medium/mean_kwh", "dim_value"] == pytest.approx(100 * (1 - 0.25) / (105.001 / 11 - 0.25))
+    assert got["pile_type_efficiency", "fast", "daily_kwh"] == pytest.approx(104.5 / 2 / 4)
+    assert got["area_profit", "x", "profit_rate"] == pytest.approx(100 * (124 - 109.501 * 0.6) / 124)
+    assert got["station_topn", "2", "station_id"] == 11 and got["station_topn", "2", "utilization_rate"] == pytest.approx(500 / 11)
+    assert got["kpi_overview", "", "sessions"] == 16 and got["kpi_overview", "", "abnormal_rate"] is None
+    assert [got["pile_types", t, "pile_count"] for t in ("fast", " fast", "slow")] == [1, 1, 1] and got["pile_status", "idle", "pile_count"] == 2
+    free = {tuple(r)[:3]: r["value"] for r in marts.unrounded_marts(detail, users, piles, stations).collect()}
+    assert free["area_profit", "x", "revenue"] == 124 and free["area_profit", "x", "profit"] is free["area_profit", "x", "profit_rate"] is None

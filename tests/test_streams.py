@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltwell.operators import changes, loadgrid, orders, reports
 from voltwell.sources.event_log import parse_event_log
-from voltwell.streaming import order_state, orders_stream
+from voltwell.streaming import changelog, order_state, orders_stream
 
 
 def _split(spark, source: str, name: str, parts: int) -> tuple[str, list]:
@@ -26,14 +26,15 @@ def _land(folder: str, name: str, chunk, k: int) -> None:
     chunk.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def test_live_status_stream_restarts_without_double_counting(spark, small_dir):
+def test_live_status_stream_restarts_without_double_counting(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
     folder, chunks = _split(spark, small_dir, "charge_orders", 3)
     work = tempfile.mkdtemp(prefix="voltwell-work-")
     _land(folder, "charge_orders", chunks[0], 0)
     orders_stream.stream_live_dashboard(spark, folder, work).collect()
     for k, c in enumerate(chunks[1:], start=1):
         _land(folder, "charge_orders", c, k)
-    got = orders_stream.stream_live_dashboard(spark, folder, work).orderBy("status").collect()
+    got = orders_stream.stream_live_dashboard(spark, folder, work, 1).orderBy("status").collect()
     raw = spark.read.parquet(os.path.join(small_dir, "charge_orders.parquet"))
     want = reports.order_status_summary(orders.order_snapshot(raw)).orderBy("status").collect()
     assert got == want
@@ -72,3 +73,17 @@ def test_order_state_stream_equals_batch_with_late_events(spark, small_dir):
     want = changes.order_state_with_timeouts(parse_event_log(log))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_folded_log_keeps_the_last_row_of_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 3)
+    log, schema, want = str(tmp_path), "k long, v string", {}
+    assert changelog.latest_rows(spark, log, "k", schema).collect() == []
+    for n in range(8):
+        rows = {k: f"{k}-{n}" for k in (n, n + 1, 0)}
+        want |= rows
+        for _ in range(1 + (n in (2, 4))):  # some batches run twice
+            changelog.write_batch(spark.createDataFrame(list(rows.items()), schema), log, n, "k", schema)
+    found = changelog.latest_rows(spark, log, "k", schema)
+    assert {r["k"]: r["v"] for r in found.collect()} == want and found.count() == len(want)
+    assert spark.read.parquet(f"{log}/bases").agg(F.max("upto")).first()[0] == 5

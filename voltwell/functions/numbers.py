@@ -50,6 +50,28 @@ def percent(part: Column, whole: Column, scale: int = 3, precision: int = 8) ->
     return F.when(F.coalesce(whole, F.lit(0)) == 0, F.lit(0)).otherwise(share).cast(f"decimal({precision},{scale})")
 
 
+class Rounded:
+    """Figures as reports store them: exact decimals, rounded half up once."""
+
+    percent, quotient, amount = staticmethod(percent), staticmethod(quotient), staticmethod(round_dec)
+
+
+class Unrounded:
+    """The same figures as they come out, as doubles."""
+
+    @staticmethod
+    def percent(part: Column, whole: Column) -> Column:
+        return F.when(F.coalesce(whole, F.lit(0)) == 0, F.lit(0.0)).otherwise(part.cast("double") * 100 / F.nullif(whole.cast("double"), F.lit(0.0)))
+
+    @staticmethod
+    def quotient(part: Column, whole: Column, scale: int = 0) -> Column:
+        return part.cast("double") / F.nullif(whole.cast("double"), F.lit(0.0))
+
+    @staticmethod
+    def amount(value: Column, scale: int = 0, precision: int = 0) -> Column:
+        return value.cast("double")
+
+
 def dec_sum(value: Column, precision: int, scale: int) -> Column:
     """Exact decimal sum typed as DECIMAL(precision, scale), 0 for no rows."""
     return F.coalesce(F.sum(value), F.lit(0)).cast(f"decimal({precision},{scale})")

@@ -214,3 +214,11 @@ def live_dashboard(spark: SparkSession, folder: str, cost_per_kwh: str | None =
     session.prepare(spark)
     t = Tables(spark, folder)
     return marts.live_marts(orders.order_snapshot(t.charge_orders), t.app_users, t.piles, t.stations, cost_per_kwh)
+
+
+def live_marts(spark: SparkSession, folder: str, cost_per_kwh: str | None = None) -> DataFrame:
+    """All dashboard marts straight from the current tables, unrounded, one row per figure."""
+    session.prepare(spark)
+    t = Tables(spark, folder)
+    detail = batch.written(spark, "live", {"detail": orders.order_detail(t.charge_orders, t.app_users, t.piles, t.stations)})["detail"]
+    return marts.unrounded_marts(detail, t.app_users, t.piles, t.stations, cost_per_kwh)

@@ -1,14 +1,17 @@
-"""Idempotent micro-batch sinks: an append-only change log keyed by batch id.
+"""What a stream knows of each key: a log of changes, folded into one row per key from time to time.
 
-``foreachBatch`` may run a batch twice after a failure.  Each batch writes
-its rows to ``<log>/batch_id=<n>`` with overwrite, so a replay replaces its
-own earlier output instead of adding to it; readers fold the whole log.
+``foreachBatch`` may run a batch twice after a failure.  Each batch writes the rows of the keys it changed to a folder of
+its own, with overwrite, so a replay takes the place of its own earlier output.  Every COMPACT_EVERY batches the log is
+folded into a new base; readers take the last base and the changes after it, so what they read stays in proportion to the
+number of keys.  Older folders are not read again and may be removed by the storage's own retention rule.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,12 @@ from pyspark.sql import functions as F
 
 from voltwell import session
 
+#: Batches between two bases.
+COMPACT_EVERY = 20
+_BASES = "upto long, folder string"
+_STATE = {"spark.sql.streaming.stateStore.providerClass":
+          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def run_folder(spark: SparkSession, name: str, work: str | None = None) -> str:
     """A folder for one stream's checkpoint and log; fresh unless ``work`` is given."""
@@ -24,17 +33,44 @@ def run_folder(spark: SparkSession, name: str, work: str | None = None) -> str:
     return os.path.join(session.checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
 
 
-def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own partition of the log (replays overwrite)."""
-    df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log)
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start here keep their state in files on the executors instead of in memory."""
+    before = {k: spark.conf.get(k, None) for k in _STATE}
+    for k, v in _STATE.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
-    """The whole log; an empty DataFrame of ``schema`` (plus batch_id) when nothing was written."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(log)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        return spark.createDataFrame([], schema)
+
+
+def latest_rows(spark: SparkSession, log: str, key: str, schema: str) -> DataFrame:
+    """The last row of every key in the log; ``schema`` names the columns, ``key`` first."""
+    base = _read(spark, f"{log}/bases", _BASES).orderBy(F.desc("upto")).first()
+    changes = _read(spark, f"{log}/changes", f"{schema}, batch_id long")
+    if base:
+        known = spark.read.schema(schema).parquet(base["folder"]).withColumn("batch_id", F.lit(base["upto"]))
+        changes = changes.where(F.col("batch_id") > base["upto"]).unionByName(known)
+    row = F.struct(*[c for c in changes.columns if c not in (key, "batch_id")])
+    return changes.groupBy(key).agg(F.max_by(row, "batch_id").alias("row")).select(key, "row.*")
+
+
+def write_batch(df: DataFrame, log: str, batch_id: int, key: str, schema: str) -> None:
+    """Add the changed rows of one micro-batch, each key once, and fold the log when it is time."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{log}/changes/batch_id={int(batch_id)}")
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        folder = f"{log}/folded/{uuid.uuid4().hex}"
+        latest_rows(spark, log, key, schema).write.parquet(folder)
+        spark.createDataFrame([(int(batch_id), folder)], _BASES).coalesce(1).write.mode("append").parquet(f"{log}/bases")

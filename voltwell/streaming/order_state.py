@@ -1,126 +1,90 @@
 """Order lifecycle state kept current from the request log as a stream.
 
-Events are keyed by order id.  Each order's state holds its (few) lifecycle
-events; every batch merges the new ones, drops repeated message ids, places
-late events by their time and refolds the order.  Reservation timeouts
-depend on how far the log has advanced, so each emitted state carries its
-timeout deadline and a second query records the latest event time read;
-the current table applies the deadline when it is read.
+A stateful aggregation holds the few lifecycle events of each order.  The orders that a micro-batch touched are folded
+again from their first event on, so late events find their place and repeated messages count once.  Whether a reservation
+timed out depends on how far the log has come, so each state carries its deadline and a second query keeps the latest
+time read; the deadline is applied when the states are read.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voltwell import session
 from voltwell.operators.changes import ORDER_EVENTS, RESERVATION_TIMEOUT_MINUTES
 from voltwell.sources.event_log import parse_event_log
-from voltwell.streaming.changelog import read_log, run_folder, write_batch
+from voltwell.streaming.changelog import latest_rows, run_folder, state_on_disk, write_batch
 from voltwell.streaming.orders_stream import table_stream
 
-EMIT_SCHEMA = "order_id long, status string, rejected long, deadline_us long, expired_rejected long"
-STATE_SCHEMA = "events string"
-
-#: Accepted transitions: (current status, event type) -> next status.
-TRANSITIONS = {
-    (None, "order.reserve"): "reserved",
-    ("reserved", "order.start"): "charging",
-    ("reserved", "order.cancel"): "cancelled",
-    ("charging", "order.stop"): "awaiting_payment",
-    ("awaiting_payment", "order.settle"): "completed",
-}
-
-
-def fold(events: list[tuple]) -> tuple:
-    """(status, rejected, deadline_us, expired_rejected) of events sorted by (at, seq)."""
-    status, rejected, reserved_at, first_move = None, 0, None, None
-    for at_us, _seq, kind in events:
-        nxt = TRANSITIONS.get((status, kind))
-        if nxt is None:
-            rejected += 1
-            continue
-        if status is None:
-            reserved_at = at_us
-        elif status == "reserved":
-            first_move = at_us
-        status = nxt
-    deadline = None
-    if reserved_at is not None:
-        limit = reserved_at + RESERVATION_TIMEOUT_MINUTES * 60 * 1_000_000
-        if first_move is None or first_move > limit:
-            deadline = limit
-    return status, rejected, deadline, len(events) - 1
-
-
-def refold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge new events into the order's state and emit its refolded state."""
-    known = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for msg, at_us, seq, kind in zip(pdf["msg_id"], pdf["at_us"], pdf["seq"], pdf["type"]):
-            seq = int(seq)
-            if msg not in known or seq < known[msg][1]:
-                known[msg] = [int(at_us), seq, kind]
-    state.update((json.dumps(known),))
-    status, rejected, deadline, expired_rejected = fold(sorted(tuple(v) for v in known.values()))
-    yield pd.DataFrame({
-        "order_id": pd.array([key[0]], dtype="int64"), "status": [status],
-        "rejected": pd.array([rejected], dtype="int64"), "deadline_us": pd.array([deadline], dtype="Int64"),
-        "expired_rejected": pd.array([expired_rejected], dtype="int64"),
-    })
-
-
-def order_states(stream: DataFrame) -> DataFrame:
-    """Refolded state per order for every order touched by a micro-batch."""
-    ev = stream.filter(F.col("type").isin(*ORDER_EVENTS) & F.col("order_id").isNotNull() & F.col("at").isNotNull())
-    ev = ev.select("order_id", "msg_id", F.unix_micros("at").alias("at_us"), "seq", "type")
-    return ev.groupBy("order_id").applyInPandasWithState(refold, EMIT_SCHEMA, STATE_SCHEMA, "append",
-                                                         GroupStateTimeout.NoTimeout)
-
-
-def current_states(spark: SparkSession, states_log: str, progress_log: str) -> DataFrame:
-    """The latest state of every order with timeouts applied at the log's progress."""
-    states = read_log(spark, states_log, EMIT_SCHEMA)
-    latest = states.groupBy("order_id").agg(F.max_by(F.struct(*[c for c in states.columns if c != "order_id"]),
-                                                     "batch_id").alias("s")).select("order_id", "s.*")
-    progress = read_log(spark, progress_log, "latest_us long").agg(F.max("latest_us").alias("latest_us"))
-    t = latest.crossJoin(F.broadcast(progress))
-    expired = F.col("deadline_us").isNotNull() & (F.col("latest_us") > F.col("deadline_us"))
+STATES = "order_id long, status string, rejected long, deadline_us long, events long"
+PROGRESS = "log int, latest_us long"
+
+#: Accepted transitions: current status, event type, next status.
+TRANSITIONS = (
+    (None, "order.reserve", "reserved"),
+    ("reserved", "order.start", "charging"),
+    ("reserved", "order.cancel", "cancelled"),
+    ("charging", "order.stop", "awaiting_payment"),
+    ("awaiting_payment", "order.settle", "completed"),
+)
+
+
+def _apply(state: Column, event: Column) -> Column:
+    """The state after one more event; an event that the status does not allow is rejected."""
+    following = F.coalesce(*[F.when(state["status"].eqNullSafe(F.lit(now)) & (event["type"] == kind), F.lit(then)) for now, kind, then in TRANSITIONS])
+    accepted = following.isNotNull()
+    return F.struct(
+        F.coalesce(following, state["status"]).alias("status"),
+        (state["rejected"] + F.when(accepted, 0).otherwise(1)).alias("rejected"),
+        F.when(accepted & state["status"].isNull(), event["at_us"]).otherwise(state["reserved_us"]).alias("reserved_us"),
+        F.when(accepted & (state["status"] == "reserved"), event["at_us"]).otherwise(state["moved_us"]).alias("moved_us"))
+
+
+def folded(orders: DataFrame) -> DataFrame:
+    """``order_id`` and its ``events`` in any order -> status, rejected events, open deadline and number of events."""
+    by_message = orders.select("order_id", F.array_sort("events").alias("events"))
+    first = lambda e, i: (i == 0) | (F.get("events", i - 1)["msg_id"] != e["msg_id"])
+    once = by_message.select("order_id", F.array_sort(F.transform(F.filter("events", first), lambda e: F.struct(e["at_us"], e["seq"], e["type"]))).alias("events"))
+    start = F.struct(F.lit(None).cast("string").alias("status"), F.lit(0).cast("long").alias("rejected"),
+                     F.lit(None).cast("long").alias("reserved_us"), F.lit(None).cast("long").alias("moved_us"))
+    last = once.select("order_id", F.aggregate("events", start, _apply).alias("s"), F.size("events").cast("long").alias("events"))
+    limit = F.col("s.reserved_us") + RESERVATION_TIMEOUT_MINUTES * 60 * 1_000_000
+    late = F.col("s.moved_us").isNull() | (F.col("s.moved_us") > limit)
+    return last.select("order_id", "s.status", "s.rejected", F.when(late, limit).alias("deadline_us"), "events")
+
+
+def current_states(states: DataFrame, progress: DataFrame) -> DataFrame:
+    """The state of every order, with timeouts as of the latest time that was read."""
+    t = states.join(F.broadcast(progress.select("latest_us")))  # one row
+    expired = F.coalesce(F.col("latest_us") > F.col("deadline_us"), F.lit(False))
     return t.select(
         "order_id",
         F.when(expired, F.lit("cancelled")).otherwise(F.col("status")).alias("status"),
-        F.coalesce(expired, F.lit(False)).alias("timed_out"),
-        F.when(expired, F.col("expired_rejected")).otherwise(F.col("rejected")).cast("bigint").alias("rejected"),
+        expired.alias("timed_out"),
+        F.when(expired, F.col("events") - 1).otherwise(F.col("rejected")).alias("rejected"),
     )
 
 
 def run_order_state(spark: SparkSession, raw_log: DataFrame, work: str) -> DataFrame:
-    """Run both queries to the end of their input and return the current states."""
-    states_log, progress_log = f"{work}/states", f"{work}/progress"
-    parsed = parse_event_log(raw_log)
-
-    def states_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, states_log, batch_id)
+    """Read the log to its end and return the current states."""
+    parsed = parse_event_log(raw_log).withColumn("at_us", F.unix_micros("at"))
+    events = parsed.filter(F.col("type").isin(*ORDER_EVENTS) & F.col("order_id").isNotNull() & F.col("at").isNotNull())
+    orders = events.groupBy("order_id").agg(F.collect_set(F.struct("msg_id", "seq", "at_us", "type")).alias("events"))
+    progress = parsed.groupBy(F.lit(0).alias("log")).agg(F.max("at_us").alias("latest_us"))
 
-    def progress_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.agg(F.max(F.unix_micros("at")).alias("latest_us")), progress_log, batch_id)
+    def start(changed: DataFrame, name: str, result, key: str, schema: str):
+        sink = lambda batch, batch_id: write_batch(result(batch), f"{work}/{name}", batch_id, key, schema)
+        return (changed.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint-{name}")
+                .trigger(availableNow=True).start())
 
-    q1 = (order_states(parsed).writeStream.foreachBatch(states_sink)
-          .option("checkpointLocation", f"{work}/checkpoint-states").trigger(availableNow=True).start())
-    q2 = (parsed.writeStream.foreachBatch(progress_sink)
-          .option("checkpointLocation", f"{work}/checkpoint-progress").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return current_states(spark, states_log, progress_log)
+    with state_on_disk(spark):
+        for query in (start(orders, "states", folded, "order_id", STATES), start(progress, "progress", lambda df: df, "log", PROGRESS)):
+            query.awaitTermination()
+    return current_states(latest_rows(spark, f"{work}/states", "order_id", STATES), latest_rows(spark, f"{work}/progress", "log", PROGRESS))
 
 
-def stream_order_state(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_order_state(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Lifecycle state of every order from the request log read as a stream."""
     session.prepare(spark)
-    session.ship_package(spark)
-    return run_order_state(spark, table_stream(spark, folder, "request_log"), run_folder(spark, "order_state", work))
+    return run_order_state(spark, table_stream(spark, folder, "request_log", files_per_batch), run_folder(spark, "order_state", work))

@@ -1,88 +1,24 @@
-"""Streams over the raw order export: live status totals and hourly load.
-
-Rows arrive in file order and an order id may come back later (a copy, or a
-re-export with a later ``created_at``).  A stateful operator keyed by order
-id keeps the row that wins the one-row-per-id rule and, whenever the winner
-changes, emits a retraction of the old row and an insertion of the new one.
-Downstream sums of signed rows therefore never count an order twice, and the
-per-batch outputs go to an idempotent change log.
+"""Live reports over the raw order export read as a stream.
+
+Rows arrive in file order, and an order may come back later (a copy, or a re-export with a later ``created_at``).  A
+stateful aggregation keeps the row that counts of each order, by the same rule as the batch clean, and the orders that
+a micro-batch changed go to a change log.  That log is the current order table, and the reports are the batch ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voltwell import session
-from voltwell.operators.orders import ORDER_STATUSES, SESSION_STATUSES, parse_orders, reject_reason
-from voltwell.streaming.changelog import read_log, run_folder, write_batch
-
-#: Columns of a signed order record, as exact integers (milli-kWh, cents, microseconds).
-RECORD_SCHEMA = ("order_id long, sign int, status string, created_us long, fingerprint string, pile_id long, "
-                 "started_us long, ended_us long, energy_milli long, revenue_cents long")
-STATE_SCHEMA = ("status string, created_us long, fingerprint string, pile_id long, started_us long, "
-                "ended_us long, energy_milli long, revenue_cents long")
-_FIELDS = ("status", "created_us", "fingerprint", "pile_id", "started_us", "ended_us", "energy_milli", "revenue_cents")
-
-
-def order_records(raw: DataFrame) -> DataFrame:
-    """Valid parsed rows as exact-integer records (works on streams and tables)."""
-    p = parse_orders(raw).filter(reject_reason().isNull())
-    return p.select(
-        F.col("id").alias("order_id"), "status",
-        F.unix_micros("created_at").alias("created_us"), "fingerprint", "pile_id",
-        F.unix_micros("started_at").alias("started_us"), F.unix_micros("ended_at").alias("ended_us"),
-        (F.col("energy_kwh") * 1000).cast("long").alias("energy_milli"),
-        F.when(F.col("status") == "completed", (F.col("amount") + F.col("occupancy_fee")) * 100)
-        .otherwise(F.lit(0)).cast("long").alias("revenue_cents"),
-    )
-
-
-def _none(v):
-    return None if pd.isna(v) else v
-
-
-_OUT_TYPES = {"order_id": "int64", "sign": "int32", "status": "object", "created_us": "Int64", "fingerprint": "object",
-              "pile_id": "Int64", "started_us": "Int64", "ended_us": "Int64", "energy_milli": "Int64",
-              "revenue_cents": "Int64"}
-
-
-def keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per order id: retract the old winner and insert the new one when it changes."""
-    best = None
-    for pdf in batches:
-        created, prints = pdf["created_us"].to_numpy(), pdf["fingerprint"].to_numpy()
-        i = max(range(len(pdf)), key=lambda k: (created[k], prints[k]))
-        if best is None or (created[i], prints[i]) > (best[1], best[2]):
-            best = tuple(_none(pdf[f].iat[i]) for f in _FIELDS)
-    if best is None:
-        return
-    rows = []
-    if state.exists:
-        old = tuple(state.get)
-        if (old[1], old[2]) >= (best[1], best[2]):
-            return
-        rows.append((key[0], -1, *old))
-    rows.append((key[0], 1, *best))
-    state.update(best)
-    cols = list(zip(*rows))
-    yield pd.DataFrame({name: pd.array(list(vals), dtype=_OUT_TYPES[name])
-                        for name, vals in zip(["order_id", "sign", *_FIELDS], cols)})
-
-
-def signed_records(stream: DataFrame) -> DataFrame:
-    """Retraction/insertion records of the one-row-per-id winner, keyed by order id."""
-    return order_records(stream).groupBy("order_id").applyInPandasWithState(
-        keep_latest, RECORD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def order_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw order export read as a stream (one file per trigger, in path order)."""
-    return table_stream(spark, folder, "charge_orders")
+from voltwell.operators import loadgrid, reports
+from voltwell.operators.orders import latest_per_id, parse_orders, reject_reason
+from voltwell.streaming.changelog import latest_rows, run_folder, state_on_disk, write_batch
+
+#: What the reports need of an order.
+ORDER_SCHEMA = ("id long, pile_id long, status string, created_at timestamp, started_at timestamp, ended_at timestamp, "
+                "energy_kwh decimal(18,3), amount decimal(18,2), occupancy_fee decimal(18,2)")
+ORDER_COLUMNS = [c.split(" ")[0] for c in ORDER_SCHEMA.split(", ")]
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -98,119 +34,35 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{name}.parquet*")
 
 
-# ---------------------------------------------------------------------------
-# Live status totals
-
-
-def status_deltas(records: DataFrame) -> DataFrame:
-    """Signed per-status changes of count, session energy and settled revenue."""
-    return records.groupBy("status").agg(
-        F.sum("sign").alias("d_count"),
-        F.sum(F.when(F.col("status").isin(*SESSION_STATUSES), F.col("sign") * F.col("energy_milli")).otherwise(0))
-        .alias("d_energy_milli"),
-        F.sum(F.col("sign") * F.col("revenue_cents")).alias("d_revenue_cents"),
-    )
-
-
-def status_totals(spark: SparkSession, log: str) -> DataFrame:
-    """Current totals: the sum of every batch's deltas, on the five-status spine."""
-    deltas = read_log(spark, log, "status string, d_count long, d_energy_milli long, d_revenue_cents long")
-    sums = deltas.groupBy("status").agg(F.sum("d_count").alias("n"), F.sum("d_energy_milli").alias("e"),
-                                        F.sum("d_revenue_cents").alias("r"))
-    spine = spark.createDataFrame([(s,) for s in ORDER_STATUSES], "status string")
-    return spine.join(sums, "status", "left").select(
-        "status",
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("order_count"),
-        (F.coalesce("e", F.lit(0)).cast("decimal(38,0)") / 1000).cast("decimal(18,3)").alias("energy_kwh"),
-        (F.coalesce("r", F.lit(0)).cast("decimal(38,0)") / 100).cast("decimal(18,2)").alias("revenue"),
-    )
-
-
-def run_live_dashboard(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
-    """Run the status-totals stream to the end of its input and return the totals."""
-    log = f"{work}/deltas"
+def follow_orders(spark: SparkSession, raw: DataFrame, work: str) -> DataFrame:
+    """Read the stream of raw order rows to its end and return the current orders."""
+    valid = parse_orders(raw).filter(reject_reason().isNull()).select(*ORDER_COLUMNS, "fingerprint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(status_deltas(batch), log, batch_id)
+        write_batch(batch.select(*ORDER_COLUMNS), f"{work}/orders", batch_id, "id", ORDER_SCHEMA)
 
-    q = (signed_records(stream).writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return status_totals(spark, log)
+    with state_on_disk(spark):
+        (latest_per_id(valid).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+    return latest_rows(spark, f"{work}/orders", "id", ORDER_SCHEMA)
 
 
-def stream_live_dashboard(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def stream_live_dashboard(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Order status counts, energy and revenue kept current from the raw export stream."""
     session.prepare(spark)
-    session.ship_package(spark)
-    return run_live_dashboard(spark, order_stream(spark, folder), run_folder(spark, "live_dashboard", work))
-
-
-# ---------------------------------------------------------------------------
-# Hourly load
-
-HOUR_US = 3600 * 1_000_000
+    raw = table_stream(spark, folder, "charge_orders", files_per_batch)
+    return reports.order_status_summary(follow_orders(spark, raw, run_folder(spark, "live_dashboard", work)))
 
 
-def _cells(records: DataFrame, piles: DataFrame, end_us) -> DataFrame:
-    """Signed (station, hour) energy and pile-hours of records over [started, end)."""
-    pile_dim = piles.select(F.col("id").alias("pile_id"), "station_id")
-    r = records.join(pile_dim, "pile_id").withColumn("_end", end_us).filter(
-        F.col("started_us").isNotNull() & (F.col("_end") > F.col("started_us")))
-    pieces = r.select(
-        "station_id", "sign", "energy_milli", "started_us", "_end",
-        F.explode(F.sequence(F.floor(F.col("started_us") / HOUR_US) * HOUR_US,
-                             F.floor((F.col("_end") - 1) / HOUR_US) * HOUR_US, F.lit(HOUR_US))).alias("h"))
-    overlap = F.least(F.col("_end"), F.col("h") + HOUR_US) - F.greatest(F.col("started_us"), F.col("h"))
-    length = F.col("_end") - F.col("started_us")
-    return pieces.groupBy("station_id", "h").agg(
-        F.sum(F.col("sign") * F.col("energy_milli") / 1000.0 * overlap / length).alias("energy_kwh"),
-        F.sum(F.col("sign") * overlap / float(HOUR_US)).alias("pile_hours"),
-    )
+def stream_hourly_load(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Hourly energy and pile-hours per station, maintained from the raw export stream.
 
-
-def run_hourly_load(spark: SparkSession, stream: DataFrame, piles: DataFrame, work: str) -> DataFrame:
-    """Run the hourly-load stream to the end of its input and return the non-zero cells.
-
-    Finished charges add signed hour cells to the log as they arrive; open
-    charging orders are logged as signed records and spread up to ``now``
-    (the latest ``created_at`` read, floored to the hour) when the result is read.
+    Charges that have not ended count up to the latest ``created_at`` read.
     """
-    cells_log, open_log = f"{work}/cells", f"{work}/open"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        finished = batch.filter(F.col("ended_us").isNotNull())
-        write_batch(_cells(finished, piles, F.col("ended_us")), cells_log, batch_id)
-        opened = batch.filter(F.col("ended_us").isNull() & (F.col("status") == "charging")).select(
-            "order_id", "sign", "pile_id", "started_us", "energy_milli", "created_us")
-        latest = batch.filter(F.col("sign") > 0).agg(F.max("created_us").alias("created_us")).select(
-            F.lit(None).cast("long").alias("order_id"), F.lit(0).alias("sign"), F.lit(None).cast("long").alias("pile_id"),
-            F.lit(None).cast("long").alias("started_us"), F.lit(0).cast("long").alias("energy_milli"), "created_us")
-        write_batch(opened.unionByName(latest), open_log, batch_id)
-
-    q = (signed_records(stream).writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return hourly_load_result(spark, cells_log, open_log, piles)
-
-
-def hourly_load_result(spark: SparkSession, cells_log: str, open_log: str, piles: DataFrame) -> DataFrame:
-    cells = read_log(spark, cells_log, "station_id long, h long, energy_kwh double, pile_hours double")
-    opened = read_log(spark, open_log, "order_id long, sign int, pile_id long, started_us long, energy_milli long, "
-                                       "created_us long")
-    now = opened.agg((F.floor(F.max("created_us") / HOUR_US) * HOUR_US).alias("now_us"))
-    net = opened.filter(F.col("order_id").isNotNull()).groupBy(
-        "order_id", "pile_id", "started_us", "energy_milli").agg(F.sum("sign").alias("sign")).filter(F.col("sign") > 0)
-    open_cells = _cells(net.crossJoin(F.broadcast(now)), piles, F.col("now_us"))
-    total = cells.select("station_id", "h", "energy_kwh", "pile_hours").unionByName(open_cells).groupBy(
-        "station_id", "h").agg(F.sum("energy_kwh").alias("energy_kwh"), F.sum("pile_hours").alias("pile_hours"))
-    return total.filter((F.abs("energy_kwh") > 1e-9) | (F.abs("pile_hours") > 1e-9)).select(
-        "station_id", F.timestamp_micros(F.col("h")).alias("hour"), "energy_kwh", "pile_hours")
-
-
-def stream_hourly_load(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Hourly energy and pile-hours per station, maintained from the raw export stream."""
     session.prepare(spark)
-    session.ship_package(spark)
-    piles = spark.read.parquet(f"{folder}/piles.parquet")
-    return run_hourly_load(spark, order_stream(spark, folder), piles, run_folder(spark, "hourly_load", work))
+    raw = table_stream(spark, folder, "charge_orders", files_per_batch)
+    current = follow_orders(spark, raw, run_folder(spark, "hourly_load", work))
+    now = current.agg(F.max("created_at")).first()[0]
+    charges = loadgrid.order_intervals(current, spark.read.parquet(f"{folder}/piles.parquet"), F.lit(now).cast("timestamp"))
+    cells = loadgrid.interval_hours(charges).filter((F.col("energy_kwh") != 0) | (F.col("pile_hours") != 0))
+    return cells.select("station_id", F.timestamp_seconds("h").alias("hour"), "energy_kwh", "pile_hours")
