@@ -9,6 +9,7 @@ import io
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -191,6 +192,41 @@ def test_a_magic_number_inside_a_record_is_no_record():
     assert [sum(1 for _ in warc.members(io.BytesIO(data), a, b)) for a, b in ((0, 5), (5, 40), (0, len(data)))] == [0, 1, 2]
 
 
+@pytest.fixture
+def nested(tmp_path):
+    """Five records, of which the third holds an archive as it is."""
+    pack = lambda i, body: warc._record(i, "u", "d", body, hashlib.sha256(body).hexdigest(), None)
+    inner = b"".join(pack(100 + i, b"x%d" % i * 300) for i in range(40))
+    head = warc._record(3, "u", "d", inner, hashlib.sha256(inner).hexdigest(), None)
+    plain = zlib.compressobj(0, zlib.DEFLATED, 31)
+    outer = plain.compress(gzip.decompress(head)) + plain.flush()
+    assert inner[:200] in outer
+    return tmp_path / "nested.warc.gz", [pack(1, b"a" * 500), pack(2, b"b" * 500), outer, pack(4, b"d" * 500), pack(5, b"")]
+
+
+def listed(spark, path, data):
+    path.write_bytes(data)
+    return spark.createDataFrame([(f"file://{path}", len(data))], "file string, size long")
+
+
+@pytest.mark.parametrize("step", [300, 2000, 1 << 20])
+def test_archives_inside_a_record_are_part_of_it(spark, nested, step):
+    path, records = nested
+    archive = listed(spark, path, b"".join(records))
+    assert sorted(r["page_id"] for r in warc.read_archives(archive, step).collect()) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("step", [300, 1 << 20])
+@pytest.mark.parametrize("place", [2, 12, 150, -3])
+def test_a_damaged_record_stops_the_job(spark, nested, step, place):
+    path, records = nested
+    bad = bytearray(records[1])
+    bad[place] ^= 0x55
+    archive = listed(spark, path, records[0] + bytes(bad) + b"".join(records[2:]))
+    with pytest.raises(Exception, match="no sound record at byte"):
+        warc.read_archives(archive, step).collect()
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(40))

@@ -1,8 +1,10 @@
 """Web archives (WARC): write pages as records, and read archives in byte ranges that share no state.
 
 Every record is a gzip member of its own.  A reading task takes a range of bytes, looks for the gzip magic number,
-accepts a candidate only if it unpacks to a WARC header, and owns the records that start inside its range.  Archives of
-other programs are read too: page ids and payload lengths are headers of this module's own records only.
+accepts a candidate only if it unpacks to a WARC header, and owns the records that start inside its range.  A first pass
+finds the records that reach into the ranges after their own, so that the second starts each range where the last of them
+ends: archives that are stored inside a record are part of its payload, and a place without a sound record is damage.
+Archives of other programs are read too: page ids and payload lengths are headers of this module's own records only.
 """
 
 from __future__ import annotations
@@ -86,8 +88,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     return stored(rows.mapInArrow(_write(folder, date), "file string, size long"), "archives")
 
 
-def members(source, start: int, end: int) -> Iterator[bytes]:
-    """The unpacked gzip members of WARC records that start in ``source`` from byte ``start`` to before ``end``."""
+def members(source, start: int, end: int) -> Iterator[tuple[bytes, int]]:
+    """The unpacked records that start in ``source`` from byte ``start`` to before ``end``, each with the byte after it."""
     at, window, base = start, b"", start
     while at < end:
         if at + len(MAGIC) > base + len(window):
@@ -104,12 +106,12 @@ def members(source, start: int, end: int) -> Iterator[bytes]:
             return
         record, after = _member(source, at)
         if record is not None:
-            yield record
+            yield record, after
         at = after
 
 
 def _member(source, at: int) -> tuple[bytes | None, int]:
-    """The member at byte ``at`` and where it ends, or None and the next byte if no WARC record starts there."""
+    """The member at byte ``at`` and where it ends, or None and the next byte if no sound WARC record starts there."""
     unpack, parts, read, checked = zlib.decompressobj(31), [], at, False
     source.seek(at)
     size = 1 << 14
@@ -131,6 +133,27 @@ def _member(source, at: int) -> tuple[bytes | None, int]:
     return (record, read - len(unpack.unused_data)) if record.startswith(b"WARC/") else (None, at + 1)
 
 
+def _chain(source, at: int, end: int, file: str) -> Iterator[bytes]:
+    """The records from ``at``, where one starts, to before ``end``; anything else in between is an error."""
+    while at < end:
+        record, after = _member(source, at)
+        if record is None:
+            raise ValueError(f"no sound record at byte {at} of {file}")
+        yield record
+        at = after
+
+
+def _reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the records of a range end that go on beyond it."""
+    for batch in batches:
+        for file, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            files, path = fs.FileSystem.from_uri(file)
+            with files.open_input_file(path) as source:
+                after = max((after for _, after in members(source, start, end)), default=0)
+            if after > end:
+                yield pa.RecordBatch.from_pydict({"file": [file], "end": [end], "after": [after]})
+
+
 def _headers(head: bytes) -> dict[str, str]:
     """Header fields by their names in lower case; lines that start with a blank go on with the field before."""
     lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines()[1:]
@@ -205,7 +228,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, path = fs.FileSystem.from_uri(file)
             rows, held = [], 0
             with files.open_input_file(path) as source:
-                for record in members(source, start, end):
+                for record in _chain(source, start, end, file):
                     row, payload = _row(record, file)
                     rows.append(row)
                     held += len(payload)
@@ -229,13 +252,20 @@ def read_archives(archives: DataFrame, bytes_per_task: int = RANGE) -> DataFrame
 
     All types of records are listed.  ``html`` is the text of responses and resources, null for others and for payloads that
     are not text.  ``payload_digest`` names its algorithm unless it is SHA-256.  The ids are null in archives of other programs,
-    and so is the length of a payload that a revisit only points to.  A response whose payload does not match its digest stops the job.
+    and so is the length of a payload that a revisit only points to.  The job stops at a record that can't be unpacked, at
+    bytes between records and at a response whose payload does not match its digest.
     """
     ship_package(archives.sparkSession)
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(bytes_per_task).cast("long")))
-    ranges = archives.select("file", starts.alias("start"))
-    ranges = ranges.withColumn("end", F.col("start") + bytes_per_task).repartition(F.col("file"), F.col("start"))
-    return ranges.mapInArrow(_read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
+    step = F.lit(bytes_per_task).cast("long")
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), step))
+    ranges = archives.select("file", starts.alias("start"), "size").select("file", "start", F.least(F.col("start") + step, "size").alias("end"))
+    tasks = max(1, ranges.count())  # Spark would merge the few rows of this table into one task
+    far = ranges.repartition(tasks).mapInArrow(_reaching, "file string, end long, after long")
+    entered = far.select("file", "after", F.explode(F.sequence("end", F.col("after") - 1, step)).alias("start"))
+    begins = stored(entered.groupBy("file", "start").agg(F.max("after").alias("begin")), "ranges")
+    ranges = ranges.join(begins, ["file", "start"], "left").select("file", F.coalesce("begin", "start").alias("start"), "end")
+    return ranges.where("start < end").repartition(tasks).mapInArrow(
+        _read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
 
 
 def archive_folder(spark: SparkSession) -> str:
