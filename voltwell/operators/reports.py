@@ -423,3 +423,12 @@ def region_facets(stations: DataFrame, province: str = "", city: str = "", distr
         F.row_number().over(order).cast("int").alias("pos"),
         "stations",
     )
+
+
+def station_order_facts(stations: DataFrame, piles: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Every station's place and status with its orders, their occupancy fees and how many report a state of charge."""
+    own = snapshot.join(piles.select(F.col("id").alias("pile_id"), "station_id"), "pile_id").groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("occupancy_fee").alias("occupancy_fees"), F.count("soc").alias("soc_orders"))
+    return stations.select(F.col("id").alias("station_id"), "province", "city", "district", "status").join(own, "station_id", "left").select(
+        "station_id", "province", "city", "district", "status", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("occupancy_fees", F.lit(0)).cast("decimal(18,2)").alias("occupancy_fees"), F.coalesce("soc_orders", F.lit(0)).cast("bigint").alias("soc_orders"))

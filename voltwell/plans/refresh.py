@@ -17,6 +17,7 @@ from voltwell.functions.timeparse import REPORT_ZONE
 from voltwell.operators import contracts, marts, orders
 from voltwell.sources import batch
 from voltwell.sources.positions import with_file_position
+from voltwell.sources.raw_csv import read_versions
 from voltwell.sources.tables import Tables, read_table, table_path
 
 #: The tables the warehouse reads.
@@ -222,3 +223,14 @@ def live_marts(spark: SparkSession, folder: str, cost_per_kwh: str | None = None
     t = Tables(spark, folder)
     detail = batch.written(spark, "live", {"detail": orders.order_detail(t.charge_orders, t.app_users, t.piles, t.stations)})["detail"]
     return marts.unrounded_marts(detail, t.app_users, t.piles, t.stations, cost_per_kwh)
+
+
+def import_exports(spark: SparkSession, order_paths: list[str], station_paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Write and return the raw orders and the stations of export files of several program versions."""
+    session.prepare(spark)
+    needed = [c for c in orders.RAW_ORDER_COLUMNS if c not in orders.OPTIONAL_RAW_DEFAULTS]
+    tables = batch.written(spark, "imports", {
+        "orders": read_versions(spark, order_paths, needed, orders.OPTIONAL_RAW_DEFAULTS),
+        "stations": read_versions(spark, station_paths, list(orders.STATION_COLUMNS), orders.OPTIONAL_STATION_DEFAULTS, line_breaks=True),
+    })
+    return tables["orders"], tables["stations"].withColumn("id", F.trim("id").cast("bigint"))

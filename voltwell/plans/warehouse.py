@@ -189,3 +189,9 @@ def peak_summary(spark: SparkSession, folder: str) -> DataFrame:
     w = WarehouseInputs(spark, folder)
     trend = marts.hour_trend(marts.hour_summary(w.sessions))
     return marts.peak_summary(trend, marts.station_topn(w.station_summary()))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of users by their first charge, and how many come back."""
+    session.checkpoint_dir(spark)
+    return marts.user_retention(WarehouseInputs(spark, folder).sessions)
