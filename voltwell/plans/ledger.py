@@ -241,7 +241,9 @@ FROM f"""
 
 def merge_tariffs(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rules and period sets after the admin pricing changes in the log; returns the periods."""
-    t, made = Tables(spark, folder), changes.pricing_changes(_events(spark, folder))
+    t = Tables(spark, folder)
+    # Written first, so that the log is parsed once for both tables.
+    made = batch.written(spark, "tariffs", {"changes": changes.pricing_changes(_events(spark, folder))})["changes"]
     return batch.written(spark, "tariffs", {"rules": changes.merge_tariff_rules(t.pricing_rules, made),
                                             "periods": changes.merge_tariff_periods(t.pricing_periods, made)})["periods"]
 
