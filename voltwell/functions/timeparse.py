@@ -34,12 +34,6 @@ def parse_instant(text: Column | str) -> Column:
     )
 
 
-def is_unparseable(text: Column | str) -> Column:
-    """True for non-blank text that does not parse as an instant."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.trim(c) != "", F.lit(False)) & parse_instant(c).isNull()
-
-
 def to_local(instant: Column, zone: str = REPORT_ZONE) -> Column:
     """Instant -> TIMESTAMP holding the wall clock of ``zone`` (read in a UTC session)."""
     return F.from_utc_timestamp(instant, zone)
