@@ -23,7 +23,7 @@ def running_total(rows: DataFrame, key: str, block: str, order: list[str], value
     return joined.withColumn(name, total).drop("_value", "_key", "_block", "_start")
 
 
-def filled(rows: DataFrame, key: str, time: str, values: list[str], block: Column, default: float = 0.0) -> DataFrame:
+def filled(rows: DataFrame, key: str, time: str, values: list[str], block: Column, default: float | None = 0.0) -> DataFrame:
     """``rows`` with each null in ``values`` replaced by the last earlier value of its key, else the next later one, else
     ``default``.
 
@@ -44,3 +44,14 @@ def filled(rows: DataFrame, key: str, time: str, values: list[str], block: Colum
     fill = {v: F.coalesce(F.last(v, ignorenulls=True).over(earlier), F.col(f"_before_{v}"), F.first(v, ignorenulls=True).over(later),
                           F.col(f"_after_{v}"), F.lit(default)) for v in values}
     return joined.select(*[fill[c].alias(c) if c in fill else F.col(c) for c in rows.columns if c != "_block"])
+
+
+def in_force(moments: DataFrame, changes: DataFrame, key: str, time: str, values: list[str], block: Column) -> DataFrame:
+    """``moments`` with ``values``, each as last set in ``changes`` for the same ``key`` before the moment; else null.
+
+    A null in ``changes`` leaves a value as it was.  ``block`` is as in ``filled``.  No time is in both tables for one key.
+    """
+    set_at = [F.when(F.col(v).isNotNull(), F.struct(F.col(time).alias("since"), F.col(v).alias("value"))).alias(v) for v in values]
+    rows = moments.withColumn("_asked", F.lit(True)).unionByName(changes.select(key, time, *set_at), allowMissingColumns=True)
+    known = filled(rows, key, time, values, block, None).filter("_asked")
+    return known.select(*moments.columns, *[F.when(F.col(v)["since"] < F.col(time), F.col(v)["value"]).alias(v) for v in values])

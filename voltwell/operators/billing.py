@@ -270,25 +270,27 @@ def tariff_revenue_mix(snapshot: DataFrame, piles: DataFrame, stations: DataFram
 # Fees, settlement and counters
 
 
+def idle_minutes(ended_at: Column, settled_at: Column) -> Column:
+    """Whole minutes that a car stayed after its charge."""
+    return F.greatest(F.lit(0), F.floor((epoch_seconds(settled_at) - epoch_seconds(ended_at)) / 60)).cast("bigint")
+
+
+def idle_fee(minutes: Column) -> Column:
+    """Fee for ``minutes`` under the rule in the row's own columns; 0 without a rule."""
+    fee = round_dec(F.greatest(F.lit(0), minutes - F.col("free_move_minutes")) * F.col("occupancy_fee_per_minute"), 2)
+    capped = F.when(F.col("occupancy_fee_cap") > 0, F.least(fee, F.col("occupancy_fee_cap"))).otherwise(fee)
+    return F.coalesce(capped, F.lit(0)).cast("decimal(18,2)")
+
+
 def occupancy_fee(snapshot: DataFrame, piles: DataFrame, rules: DataFrame, settled_at: Column) -> DataFrame:
     """Idle-occupancy fee of each awaiting order with an end time, at ``settled_at``."""
     waiting = snapshot.filter((F.col("status") == "awaiting_payment") & F.col("ended_at").isNotNull())
-    minutes = F.greatest(
-        F.lit(0), F.floor((epoch_seconds(settled_at) - epoch_seconds(F.col("ended_at"))) / 60)
-    ).cast("bigint")
+    minutes = idle_minutes(F.col("ended_at"), settled_at)
     rule_dim = rules.select("station_id", "free_move_minutes", "occupancy_fee_per_minute", "occupancy_fee_cap")
     joined = waiting.join(piles.select(F.col("id").alias("pile_id"), "station_id"), "pile_id", "left").join(
         rule_dim, "station_id", "left"
     )
-    raw_fee = round_dec(
-        F.greatest(F.lit(0), minutes - F.col("free_move_minutes")) * F.col("occupancy_fee_per_minute"), 2
-    )
-    capped = F.when(F.col("occupancy_fee_cap") > 0, F.least(raw_fee, F.col("occupancy_fee_cap"))).otherwise(raw_fee)
-    return joined.select(
-        F.col("id").alias("order_id"),
-        minutes.alias("idle_minutes"),
-        F.coalesce(capped, F.lit(0)).cast("decimal(18,2)").alias("fee"),
-    )
+    return joined.select(F.col("id").alias("order_id"), minutes.alias("idle_minutes"), idle_fee(minutes).alias("fee"))
 
 
 def settle_orders(snapshot: DataFrame, users: DataFrame, fees: DataFrame) -> DataFrame:

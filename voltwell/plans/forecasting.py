@@ -357,6 +357,12 @@ def platform_load_forecast(spark: SparkSession, folder: str, origin: str = "2026
     return loadgrid.station_load_forecast(load, t.stations, t.piles, start)
 
 
+def station_saturation(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """How close each station comes to running out of piles: its peak use, and how long every pile was taken."""
+    t, snap = _snapshot(spark, folder)
+    return loadgrid.station_saturation(loadgrid.order_intervals(snap, t.piles, utc_literal(now)), t.stations, t.piles)
+
+
 def naive_load_estimate(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Rule-based next-24-hour load estimate and risk per station."""
     t, snap = _snapshot(spark, folder)

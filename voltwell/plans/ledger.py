@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltwell import session
 from voltwell.functions.timeparse import utc_literal
-from voltwell.operators import audits, billing, changes, orders, reports
+from voltwell.operators import audits, billing, changes, log_billing as bills, orders, reports
 from voltwell.plans.oracle_sql import ts_instant, with_snapshot
 from voltwell.sources import batch, event_log
 from voltwell.sources.tables import Tables
@@ -284,6 +284,16 @@ def reconcile_log_orders(spark: SparkSession, folder: str) -> DataFrame:
     return audits.log_differences(changes.replay_order_events(_events(spark, folder)), snap)
 
 
+def log_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills of the charges in the request log, by the tariff at their stop and the occupancy rule at their settlement."""
+    t = Tables(spark, folder)
+    session.checkpoint_dir(spark)
+    # Written first, so that the log is parsed once for orders, piles and tariffs.
+    kinds = (*changes.ORDER_EVENTS, "admin.pile.update", "admin.pile.status", "admin.station.update", "admin.pricing.set")
+    events = batch.written(spark, "billing", {"events": _events(spark, folder).filter(F.col("type").isin(*kinds))})["events"]
+    return bills.log_billing(events, t.stations, t.piles, t.pricing_rules, t.pricing_periods)
+
+
 def provision_piles(spark: SparkSession, folder: str, per_station: int = 4) -> DataFrame:
     """Default piles for stations that have none."""
     session.prepare(spark)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from voltwell import session
 
@@ -74,3 +75,10 @@ def write_batch(df: DataFrame, log: str, batch_id: int, key: str, schema: str) -
         folder = f"{log}/folded/{uuid.uuid4().hex}"
         latest_rows(spark, log, key, schema).write.parquet(folder)
         spark.createDataFrame([(int(batch_id), folder)], _BASES).coalesce(1).write.mode("append").parquet(f"{log}/bases")
+
+
+def follow(changed: DataFrame, work: str, name: str, key: str, schema: str, result: Callable[[DataFrame], DataFrame] = lambda df: df) -> StreamingQuery:
+    """Start to write ``result`` of the keys that each micro-batch of an aggregation changed to the log ``<work>/<name>``."""
+    sink = lambda batch, batch_id: write_batch(result(batch), f"{work}/{name}", batch_id, key, schema)
+    return (changed.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint-{name}")
+            .trigger(availableNow=True).start())

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from voltwell import session
 from voltwell.operators.changes import ORDER_EVENTS, RESERVATION_TIMEOUT_MINUTES
 from voltwell.sources.event_log import parse_event_log
-from voltwell.streaming.changelog import latest_rows, run_folder, state_on_disk, write_batch
+from voltwell.streaming.changelog import follow, latest_rows, run_folder, state_on_disk
 from voltwell.streaming.orders_stream import table_stream
 
-STATES = "order_id long, status string, rejected long, deadline_us long, events long"
+STATES = "order_id long, status string, rejected long, pile_id long, deadline_us long, events long"
 PROGRESS = "log int, latest_us long"
 
 #: Accepted transitions: current status, event type, next status.
@@ -37,25 +37,26 @@ def _apply(state: Column, event: Column) -> Column:
     return F.struct(
         F.coalesce(following, state["status"]).alias("status"),
         (state["rejected"] + F.when(accepted, 0).otherwise(1)).alias("rejected"),
+        F.when(accepted & state["status"].isNull(), event["pile_id"]).otherwise(state["pile_id"]).alias("pile_id"),
         F.when(accepted & state["status"].isNull(), event["at_us"]).otherwise(state["reserved_us"]).alias("reserved_us"),
         F.when(accepted & (state["status"] == "reserved"), event["at_us"]).otherwise(state["moved_us"]).alias("moved_us"))
 
 
 def folded(orders: DataFrame) -> DataFrame:
-    """``order_id`` and its ``events`` in any order -> status, rejected events, open deadline and number of events."""
+    """``order_id`` and its ``events`` in any order -> status, rejected events, reserved pile, open deadline and number of events."""
     by_message = orders.select("order_id", F.array_sort("events").alias("events"))
     first = lambda e, i: (i == 0) | (F.get("events", i - 1)["msg_id"] != e["msg_id"])
-    once = by_message.select("order_id", F.array_sort(F.transform(F.filter("events", first), lambda e: F.struct(e["at_us"], e["seq"], e["type"]))).alias("events"))
+    once = by_message.select("order_id", F.array_sort(F.transform(F.filter("events", first), lambda e: F.struct(e["at_us"], e["seq"], e["type"], e["pile_id"]))).alias("events"))
     start = F.struct(F.lit(None).cast("string").alias("status"), F.lit(0).cast("long").alias("rejected"),
-                     F.lit(None).cast("long").alias("reserved_us"), F.lit(None).cast("long").alias("moved_us"))
+                     F.lit(None).cast("long").alias("pile_id"), F.lit(None).cast("long").alias("reserved_us"), F.lit(None).cast("long").alias("moved_us"))
     last = once.select("order_id", F.aggregate("events", start, _apply).alias("s"), F.size("events").cast("long").alias("events"))
     limit = F.col("s.reserved_us") + RESERVATION_TIMEOUT_MINUTES * 60 * 1_000_000
     late = F.col("s.moved_us").isNull() | (F.col("s.moved_us") > limit)
-    return last.select("order_id", "s.status", "s.rejected", F.when(late, limit).alias("deadline_us"), "events")
+    return last.select("order_id", "s.status", "s.rejected", "s.pile_id", F.when(late, limit).alias("deadline_us"), "events")
 
 
 def current_states(states: DataFrame, progress: DataFrame) -> DataFrame:
-    """The state of every order, with timeouts as of the latest time that was read."""
+    """The state and reserved pile of every order, with timeouts as of the latest time that was read."""
     t = states.join(F.broadcast(progress.select("latest_us")))  # one row
     expired = F.coalesce(F.col("latest_us") > F.col("deadline_us"), F.lit(False))
     return t.select(
@@ -63,6 +64,7 @@ def current_states(states: DataFrame, progress: DataFrame) -> DataFrame:
         F.when(expired, F.lit("cancelled")).otherwise(F.col("status")).alias("status"),
         expired.alias("timed_out"),
         F.when(expired, F.col("events") - 1).otherwise(F.col("rejected")).alias("rejected"),
+        "pile_id",
     )
 
 
@@ -70,16 +72,11 @@ def run_order_state(spark: SparkSession, raw_log: DataFrame, work: str) -> DataF
     """Read the log to its end and return the current states."""
     parsed = parse_event_log(raw_log).withColumn("at_us", F.unix_micros("at"))
     events = parsed.filter(F.col("type").isin(*ORDER_EVENTS) & F.col("order_id").isNotNull() & F.col("at").isNotNull())
-    orders = events.groupBy("order_id").agg(F.collect_set(F.struct("msg_id", "seq", "at_us", "type")).alias("events"))
+    orders = events.groupBy("order_id").agg(F.collect_set(F.struct("msg_id", "seq", "at_us", "type", "pile_id")).alias("events"))
     progress = parsed.groupBy(F.lit(0).alias("log")).agg(F.max("at_us").alias("latest_us"))
 
-    def start(changed: DataFrame, name: str, result, key: str, schema: str):
-        sink = lambda batch, batch_id: write_batch(result(batch), f"{work}/{name}", batch_id, key, schema)
-        return (changed.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint-{name}")
-                .trigger(availableNow=True).start())
-
     with state_on_disk(spark):
-        for query in (start(orders, "states", folded, "order_id", STATES), start(progress, "progress", lambda df: df, "log", PROGRESS)):
+        for query in (follow(orders, work, "states", "order_id", STATES, folded), follow(progress, work, "progress", "log", PROGRESS)):
             query.awaitTermination()
     return current_states(latest_rows(spark, f"{work}/states", "order_id", STATES), latest_rows(spark, f"{work}/progress", "log", PROGRESS))
 
@@ -87,4 +84,4 @@ def run_order_state(spark: SparkSession, raw_log: DataFrame, work: str) -> DataF
 def stream_order_state(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Lifecycle state of every order from the request log read as a stream."""
     session.prepare(spark)
-    return run_order_state(spark, table_stream(spark, folder, "request_log", files_per_batch), run_folder(spark, "order_state", work))
+    return run_order_state(spark, table_stream(spark, folder, "request_log", files_per_batch), run_folder(spark, "order_state", work)).drop("pile_id")
