@@ -314,6 +314,25 @@ def test_repeated_passages_match_all_windows(docs, corpus):
     assert got == want and {90, 91, 92, 93} <= {i for i, _, _ in got}
 
 
+def test_neighbours_are_compared_across_parts_and_batches(spark):
+    rng, settings = random.Random(9), {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for runs in (2, 12, 60):  # very frequent ones fill several of the eight parts
+            rows = [(rng.randrange(runs), rng.choice((1, 1, 1, 2, 3, rng.randrange(99))), rng.randrange(9), n) for n in range(90)]
+            texts = defaultdict(set)
+            for gram, key, _, _ in rows:
+                texts[gram].add(key)
+            rows += [(900, 5, at, 0) for at in range(20)]  # only in one text
+            got = {tuple(r) for r in repeats.matching(spark.createDataFrame(rows, "gram long, key long, at int, tie int")).collect()}
+            assert got == {(key, at) for gram, key, at, _ in rows if len(texts[gram]) > 1}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_toxic_terms_are_learned_and_misspellings_met(spark):
     rng = random.Random(8)
     rows = [(i, f"{sentence(rng, 20)} {'grobnik' if i % 4 == 0 else sentence(rng, 1)} {sentence(rng, 20)}") for i in range(200)]
