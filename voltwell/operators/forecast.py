@@ -209,7 +209,7 @@ def constrain(pred: DataFrame, capacity: DataFrame) -> DataFrame:
     )
 
 
-def _training_rows(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
+def training_rows(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """At most ``max_rows`` rows drawn with a fixed seed (the model's documented sample size).
 
     A seeded Bernoulli sample first cuts the rows to about 1.5 x ``max_rows``,
@@ -236,7 +236,7 @@ def _model_rows(samples: DataFrame, features: DataFrame) -> DataFrame:
 def train_gbt_models(samples: DataFrame, features: DataFrame) -> dict:
     """One fitted boosted-tree pipeline per target, trained on the train split."""
     rows = _model_rows(samples, features)
-    train = _training_rows(rows.filter(F.col("split") == "train"), GBT_MAX_ROWS, GBT_SEED).cache()
+    train = training_rows(rows.filter(F.col("split") == "train"), GBT_MAX_ROWS, GBT_SEED).cache()
     cols = tuple(f"x_{c}" for c in FEATURES)
     return {target: fit_gbt(train, target, cols) for target in TARGETS}
 
@@ -288,7 +288,7 @@ def train_quantile_models(samples: DataFrame, rows: DataFrame) -> Trained:
     """
     labelled = rows.join(samples.select("station_id", "origin", F.col("horizon").alias("ahead"), "split", *TARGETS), ["station_id", "origin", "ahead"])
     labelled = labelled.withColumn("busy", F.col("avg_occupied") / F.greatest(F.col("capacity").cast("double"), F.lit(1.0)))
-    train = _training_rows(labelled.filter(F.col("split") == "train"), GBT_MAX_ROWS, GBT_SEED).cache()
+    train = training_rows(labelled.filter(F.col("split") == "train"), GBT_MAX_ROWS, GBT_SEED).cache()
     inputs = (*FEATURES, *KNOWN_CALENDAR, *KNOWN_WEATHER)
     models = {label: fit_gbt(train, label, inputs) for label in ("energy_kwh", "busy")}
     scored = labelled.filter(F.col("split") == "val")
@@ -298,8 +298,8 @@ def train_quantile_models(samples: DataFrame, rows: DataFrame) -> Trained:
     return Trained(models, {"errors": errors[0].join(errors[1], "horizon")})
 
 
-def quantile_forecast(trained: Trained, rows: DataFrame) -> DataFrame:
-    """5/50/95% forecasts of energy and busy ratio for each row of ``quantile_rows``.
+def quantile_forecast(trained: Trained, rows: DataFrame, keys: tuple[str, ...] = ("station_id", "origin")) -> DataFrame:
+    """5/50/95% forecasts of energy and busy ratio for each row of ``quantile_rows``; ``keys`` are kept beside the horizon.
 
     The outer quantiles add the 5% and 95% errors of the same horizon to the median.
     """
@@ -313,7 +313,7 @@ def quantile_forecast(trained: Trained, rows: DataFrame) -> DataFrame:
         return F.array_sort(F.array(*[F.least(F.lit(most), F.greatest(F.lit(0.0), F.col(f"pred_{label}") + x)) for x in off]))
 
     bands = {"energy": band("energy_kwh", float("inf")), "busy": band("busy", 1.0)}
-    return t.select("station_id", "origin", F.col("ahead").cast("int").alias("horizon"),
+    return t.select(*keys, F.col("ahead").cast("int").alias("horizon"),
                     *[q[i].alias(f"{name}_q{level}") for name, q in bands.items() for i, level in enumerate(("05", "50", "95"))])
 
 

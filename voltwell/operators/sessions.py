@@ -366,13 +366,11 @@ def align_and_fill(series: DataFrame, grid: DataFrame, key: str, time_col: str,
 PRICES = ("e_price", "s_price")
 
 
-def model_feature_panel(panel: DataFrame, capacity: DataFrame, prices: DataFrame, weather: DataFrame, train_end: str = DEFAULT_TRAIN_END) -> DataFrame:
-    """All inputs of a load model per station and hour of ``panel``.
+def load_inputs(panel: DataFrame, capacity: DataFrame, prices: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Energy, busy ratio and prices per station and hour of ``panel``, and the weather of each of its hours, all unscaled.
 
-    Columns ending in ``_z`` are z-scores whose mean and deviation come from hours before ``train_end`` alone: log energy
-    and prices over panel rows (both prices together), weather over the different hours.  Gaps in a station's prices are
-    filled from its other hours.  Weather is that of the first city for all stations; hours outside its range take the
-    nearest hour in it.  Unknown prices and weather count as 0.
+    Gaps in a station's prices are filled from its other hours.  Weather is that of the first city for all stations; hours
+    outside its range take the nearest hour in it.  Unknown prices and weather count as 0.
     """
     latest = prices.groupBy("station_id", "hour").agg(*[F.max_by(p, "price_id").alias(p) for p in PRICES])
     priced = align_and_fill(latest, panel, "station_id", "hour", list(PRICES))
@@ -382,8 +380,19 @@ def model_feature_panel(panel: DataFrame, capacity: DataFrame, prices: DataFrame
     outside = hours.join(readings.withColumnRenamed("hour", "read_at"), "read_at", "left").fillna(0.0, list(WEATHER_MEASURES)).drop("read_at")
     busy = F.col("avg_occupied") / F.greatest(F.col("capacity").cast("double"), F.lit(1.0))
     rows = panel.join(capacity.select("station_id", "capacity"), "station_id", "left").join(priced, ["station_id", "hour"]).select(
-        "station_id", "hour", F.log1p("energy_kwh").alias("energy"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), busy)).alias("busy_ratio"), *PRICES)
+        "station_id", "hour", "energy_kwh", F.least(F.lit(1.0), F.greatest(F.lit(0.0), busy)).alias("busy_ratio"), *PRICES)
+    return rows, outside
 
+
+def model_feature_panel(panel: DataFrame, capacity: DataFrame, prices: DataFrame, weather: DataFrame, train_end: str = DEFAULT_TRAIN_END) -> DataFrame:
+    """All inputs of a load model per station and hour of ``panel``.
+
+    Columns ending in ``_z`` are z-scores whose mean and deviation come from hours before ``train_end`` alone: log energy
+    and prices over panel rows (both prices together), weather over the different hours.  ``load_inputs`` says where prices
+    and weather come from.
+    """
+    rows, outside = load_inputs(panel, capacity, prices, weather)
+    rows = rows.select("station_id", "hour", F.log1p("energy_kwh").alias("energy"), "busy_ratio", *PRICES)
     early = F.col("hour") < F.lit(train_end).cast("timestamp_ntz")
     scale = lambda c, name: F.struct(F.avg(c).alias("mean"), (F.stddev_pop(c) + 1e-6).alias("sd")).alias(f"_{name}")
     energy = rows.where(early).agg(scale("energy", "energy"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from voltwell import session
 from voltwell.functions.timeparse import to_local_ntz, utc_literal
-from voltwell.operators import forecast, loadgrid, orders, sessions
+from voltwell.operators import forecast, loadgrid, orders, scenarios, sessions
 from voltwell.sources import batch
 from voltwell.sources.models import Trained, trained_once, training_key
 from voltwell.sources.tables import Tables
@@ -286,6 +286,23 @@ def forecast_curve_by_quantile(spark: SparkSession, folder: str) -> DataFrame:
     return quantiles.drop("origin").join(free, ["station_id", "horizon"]).withColumnRenamed("horizon", "hour_ahead")
 
 
+def load_scenarios(spark: SparkSession, folder: str, plans: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """Every eligible station's next 24 hours under each plan of prices and weather, at the replay origin.
+
+    A plan names the values that it sets for these hours; by default there is one that sets nothing, a cheap and a dear one.
+    """
+    inputs = ForecastInputs(spark, folder)
+    t = inputs.tables
+    load, sky = sessions.load_inputs(inputs.panel, inputs.capacity, t.site_prices, t.weather_obs)
+    hours = load.join(sky, "hour").checkpoint()
+    origin = forecast.replay_origin(inputs.clean).checkpoint()
+    used = {"sessions": inputs.clean, "stations": inputs.registry, "prices": t.site_prices, "weather": t.weather_obs}
+    trained = inputs._trained(f"scenarios {scenarios.INPUTS} {scenarios.CHECKED_DAYS}", used, lambda: scenarios.train(hours, inputs.panel, origin))
+    ahead = scenarios.hours_ahead(forecast.eligible_at(inputs.clean, origin))
+    rows = scenarios.planned(scenarios.history(ahead, hours), scenarios.PLANS if plans is None else plans)
+    return forecast.quantile_forecast(trained, rows, ("scenario", "station_id")).withColumnRenamed("horizon", "hour_ahead")
+
+
 def forecast_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative load, peak and warning level per station."""
     return forecast.forecast_risk(_curve(ForecastInputs(spark, folder)))
