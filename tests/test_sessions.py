@@ -231,3 +231,15 @@ def test_feature_panel_is_scaled_on_early_hours_alone(spark):
         assert (row["e_price_z"], row["s_price_z"]) == pytest.approx((z(2.0, price), z(0.0, price)))
         assert row["T_z"] == pytest.approx(z(10.0 if h < 2 else 20.0, [10.0, 10.0])) and row["P0_z"] == 0.0
     assert got["b", hour(0)]["busy_ratio"] == 0.25 and got["b", hour(0)]["e_price_z"] == pytest.approx(z(0.0, price))
+
+
+def test_the_hours_of_one_station_are_made_by_many_tasks(spark):
+    d = dt.datetime
+    clean = _clean(spark, [("a", "1", d(2025, 1, 1), d(2025, 1, 1, 1), 5.0), ("b", "1", d(2025, 6, 1), d(2025, 6, 1, 1), 1.0)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        shares = [r["count"] for r in sessions.hourly_panel(clean).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sum(shares) == 151 * 24 + 1 and max(shares) < sum(shares) / 2
