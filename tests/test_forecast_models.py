@@ -55,3 +55,10 @@ def test_models_are_stored_by_what_they_learned_from(spark, monkeypatch):
     first = result(rows, {"depth": 1})
     assert result(rows.repartition(5), {"depth": 1}) == first and len(calls) == 1
     assert result(rows.limit(399), {"depth": 1})[1] == 2 and result(rows, {"depth": 2})[1] == 3
+
+
+def test_what_models_learn_from_is_stored_once_per_origin(inputs):
+    days = inputs.known.select("station_id", "o")
+    assert days.count() == days.distinct().count() == inputs.samples.count() / 24
+    features = inputs.model_rows.select(*KEYS, "split", *forecast.TARGETS)
+    assert features.exceptAll(inputs.samples.select(*features.columns)).isEmpty() and features.count() == inputs.samples.count()

@@ -8,8 +8,7 @@ import os
 
 import pytest
 
-from compare import assert_same
-from conftest import data_root
+from compare import assert_same, data_root
 
 PLAN_MODULES = ("voltwell.plans.warehouse", "voltwell.plans.operations", "voltwell.plans.ledger",
                 "voltwell.plans.geography", "voltwell.plans.refresh", "voltwell.plans.session_sql")
