@@ -205,6 +205,13 @@ def test_jobs_write_their_tables(spark, small_dir, tmp_path):
     assert people[0] == ["id", "status", "created_at"] and len(os.listdir(tmp_path / "extracts")) == 4
 
 
+def test_orders_are_cleaned_once_for_a_deletion(spark, small_dir, tmp_path, monkeypatch):
+    states, delete = [], ledger.changes.cascade_delete
+    monkeypatch.setattr(ledger.changes, "cascade_delete", lambda state, *tables: states.append(state) or delete(state, *tables))
+    ledger.cascade_delete(spark, small_dir, str(tmp_path / "left"))
+    assert all("/deletion/" in f for f in states[0].inputFiles())
+
+
 def test_marts_against_plain_counts(spark):
     """Twenty sessions over two stations and three users; every figure is counted again in plain Python."""
     rows = [(i, i % 3 + 1, i % 2 + 1, "fast" if i % 2 else "slow", "completed", Decimal(i), Decimal(2 * i), T(2026, 9, 1 + i % 7, i % 24), i % 24, int((1 + i % 7) in (5, 6)), None, float(5 * i), f"area{i % 2}") for i in range(20)]
