@@ -87,3 +87,9 @@ def test_a_folded_log_keeps_the_last_row_of_each_key(spark, tmp_path, monkeypatc
     found = changelog.latest_rows(spark, log, "k", schema)
     assert {r["k"]: r["v"] for r in found.collect()} == want and found.count() == len(want)
     assert spark.read.parquet(f"{log}/bases").agg(F.max("upto")).first()[0] == 5
+
+
+def test_larger_tables_are_shared_by_more_tasks(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "TASK_BYTES", os.path.getsize(f"{small_dir}/charge_orders.parquet") // 11)
+    orders_stream.stream_hourly_load(spark, small_dir, str(tmp_path))
+    assert len([p for p in os.listdir(tmp_path / "checkpoint" / "state" / "0") if p.isdigit()]) >= 11

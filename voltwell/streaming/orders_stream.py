@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voltwell import session
 from voltwell.operators import loadgrid, reports
 from voltwell.operators.orders import latest_per_id, parse_orders, reject_reason
-from voltwell.streaming.changelog import latest_rows, run_folder, state_on_disk, write_batch
+from voltwell.streaming.changelog import latest_rows, run_folder, state_on_disk, tasks_for, write_batch
 
 #: What the reports need of an order.
 ORDER_SCHEMA = ("id long, pile_id long, status string, created_at timestamp, started_at timestamp, ended_at timestamp, "
@@ -34,24 +34,25 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{name}.parquet*")
 
 
-def follow_orders(spark: SparkSession, raw: DataFrame, work: str) -> DataFrame:
-    """Read the stream of raw order rows to its end and return the current orders."""
+def follow_orders(spark: SparkSession, raw: DataFrame, work: str, tasks: int | None = None) -> DataFrame:
+    """Read the stream of raw order rows to its end and return the current orders, each step shared by ``tasks``."""
     valid = parse_orders(raw).filter(reject_reason().isNull()).select(*ORDER_COLUMNS, "fingerprint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*ORDER_COLUMNS), f"{work}/orders", batch_id, "id", ORDER_SCHEMA)
 
-    with state_on_disk(spark):
+    with state_on_disk(spark, tasks):
         (latest_per_id(valid).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start().awaitTermination())
-    return latest_rows(spark, f"{work}/orders", "id", ORDER_SCHEMA)
+    return latest_rows(spark, f"{work}/orders", "id", ORDER_SCHEMA, tasks)
 
 
 def stream_live_dashboard(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Order status counts, energy and revenue kept current from the raw export stream."""
     session.prepare(spark)
     raw = table_stream(spark, folder, "charge_orders", files_per_batch)
-    return reports.order_status_summary(follow_orders(spark, raw, run_folder(spark, "live_dashboard", work)))
+    tasks = tasks_for(spark, f"{folder}/charge_orders.parquet*")
+    return reports.order_status_summary(follow_orders(spark, raw, run_folder(spark, "live_dashboard", work), tasks))
 
 
 def stream_hourly_load(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -61,7 +62,8 @@ def stream_hourly_load(spark: SparkSession, folder: str, work: str | None = None
     """
     session.prepare(spark)
     raw = table_stream(spark, folder, "charge_orders", files_per_batch)
-    current = follow_orders(spark, raw, run_folder(spark, "hourly_load", work))
+    tasks = tasks_for(spark, f"{folder}/charge_orders.parquet*")
+    current = follow_orders(spark, raw, run_folder(spark, "hourly_load", work), tasks)
     now = current.agg(F.max("created_at")).first()[0]
     charges = loadgrid.order_intervals(current, spark.read.parquet(f"{folder}/piles.parquet"), F.lit(now).cast("timestamp"))
     cells = loadgrid.interval_hours(charges).filter((F.col("energy_kwh") != 0) | (F.col("pile_hours") != 0))
