@@ -243,3 +243,13 @@ def test_the_hours_of_one_station_are_made_by_many_tasks(spark):
     finally:
         spark.conf.unset(setting)
     assert sum(shares) == 151 * 24 + 1 and max(shares) < sum(shares) / 2
+
+
+def test_filling_does_not_look_ahead_from_every_row(spark, capsys):
+    """That would take time with the square of a stretch's length."""
+    df = spark.createDataFrame([("a", 1, None), ("a", 2, 5.0), ("a", 3, None)], "k string, t int, v double")
+    found = filled(df, "k", "t", ["v"], F.lit(0))
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 5.0), ("a", 2, 5.0), ("a", 3, 5.0)]
+    capsys.readouterr()
+    found.explain()
+    assert "currentrow$(), unboundedfollowing$()" not in capsys.readouterr().out
