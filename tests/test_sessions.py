@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltwell.functions.running import filled
-from voltwell.operators import forecast, sessions
+from voltwell.operators import forecast, loadgrid, sessions
 
 LOG = "sessionId string, stationId string, created string, ended string, kwhTotal double, weekday string, " \
       "chargeTimeHrs double"
@@ -245,6 +245,16 @@ def test_the_hours_of_one_station_are_made_by_many_tasks(spark):
     assert sum(shares) == 151 * 24 + 1 and max(shares) < sum(shares) / 2
 
 
+def test_an_hour_of_a_matrix_is_built_in_one_task(spark, capsys):
+    rows = spark.createDataFrame([("1", "2025-01-01 00:00:00", 1.0), ("2", "2025-01-01 00:00:00", 2.0), ("2", "2025-01-01 01:00:00", 3.0)],
+                                 "station_id string, hour string, kwh double")
+    wide = loadgrid.hour_matrix(rows, F.first("kwh"), ["1", "2"])
+    capsys.readouterr()
+    wide.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, wide.collect())) == [("2025-01-01 00:00:00", 1.0, 2.0), ("2025-01-01 01:00:00", None, 3.0)]
+
+
 def test_filling_does_not_look_ahead_from_every_row(spark, capsys):
     """That would take time with the square of a stretch's length."""
     df = spark.createDataFrame([("a", 1, None), ("a", 2, 5.0), ("a", 3, None)], "k string, t int, v double")
