@@ -62,3 +62,14 @@ def test_what_models_learn_from_is_stored_once_per_origin(inputs):
     assert days.count() == days.distinct().count() == inputs.samples.count() / 24
     features = inputs.model_rows.select(*KEYS, "split", *forecast.TARGETS)
     assert features.exceptAll(inputs.samples.select(*features.columns)).isEmpty() and features.count() == inputs.samples.count()
+
+
+def test_days_meet_means_weather_and_capacity_before_they_become_hours(inputs):
+    both = inputs.predicted(inputs.known, forecast.LABELLED, forecast.TARGETS)
+    bands = inputs.quantiles_at(inputs.known_sky, forecast.LABELLED).drop("capacity")
+    for hourly, most in ((both, 0), (bands, 1)):  # bands meet the errors of each horizon
+        plan = hourly._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.split("Generate")[0].count("Join") == most
+    got = both.select(*KEYS, *[F.round(f"seasonal.pred_{t}", 9) for t in forecast.TARGETS])
+    want = inputs.seasonal.select(*KEYS, *[F.round(f"pred_{t}", 9) for t in forecast.TARGETS])
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count() > 0
