@@ -73,6 +73,7 @@ def test_order_state_stream_equals_batch_with_late_events(spark, small_dir):
     want = changes.order_state_with_timeouts(parse_event_log(log))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert [f for f in os.listdir(work) if f.startswith("checkpoint")] == ["checkpoint-states"]  # the log is parsed once
 
 
 def test_a_folded_log_keeps_the_last_row_of_each_key(spark, tmp_path, monkeypatch):

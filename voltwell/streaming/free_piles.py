@@ -22,7 +22,9 @@ PILE_CHANGES = "pile_id long, events array<struct<seq:long,msg_id:string,type:st
 
 def current_piles(spark: SparkSession, raw_log: DataFrame, piles: DataFrame, work: str) -> DataFrame:
     """Read the log to its end and return the piles after all admin changes."""
-    events = parse_event_log(raw_log).filter(F.col("type").isin("admin.pile.update", "admin.pile.status") & F.col("pile_id").isNotNull())
+    # Few lines are about piles, and only they are parsed; a line with a backslash may spell its type in another way.
+    likely = F.contains("line", F.lit("admin.pile.")) | F.contains("line", F.lit("\\"))
+    events = parse_event_log(raw_log.filter(likely)).filter(F.col("type").isin("admin.pile.update", "admin.pile.status") & F.col("pile_id").isNotNull())
     changed = events.groupBy("pile_id").agg(F.collect_set(F.struct("seq", "msg_id", "type", "at", "payload")).alias("events"))
     with state_on_disk(spark):
         follow(changed, work, "piles", "pile_id", PILE_CHANGES).awaitTermination()
