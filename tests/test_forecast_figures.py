@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from voltwell.operators import forecast, orders
+from voltwell.plans.forecasting import ForecastInputs
 
 ORIGIN = dt.datetime(2025, 8, 3)
 KEYS = "station_id string, origin timestamp_ntz, horizon int"
@@ -64,3 +68,26 @@ def test_the_looser_clean_drops_negative_figures_and_keeps_orphans(spark):
     piles = spark.createDataFrame([], "id long, station_id long, type string")
     stations = spark.createDataFrame([], "id long, name string")
     assert [(r["id"], r["station_name"]) for r in orders.basic_clean_orders(raw, piles, stations).collect()] == [(1, None)]
+
+
+def test_models_are_chosen_from_forecasts_of_validation_days_alone(spark, monkeypatch):
+    inputs, seen = ForecastInputs(spark, "unused"), []
+
+    def predicted(self, days, hours, kept=()):
+        seen.extend(r.split for r in days.collect())
+        return days.select("split", F.lit(1).alias("horizon"), F.lit(2.0).alias("energy_kwh"), F.lit(0.0).alias("avg_occupied"),
+                           forecast.zero_prediction().alias("seasonal"), F.struct(F.lit(2.0).alias("pred_energy_kwh"), F.lit(1.0).alias("pred_avg_occupied")).alias("ml"))
+
+    monkeypatch.setattr(ForecastInputs, "predicted", predicted)
+    inputs.known = spark.createDataFrame([("train",), ("val",), ("test",)], "split string")
+    assert {r.target: r.model for r in inputs.choice.collect()} == {"energy_kwh": "ml", "avg_occupied": "seasonal"}
+    assert seen == ["val"]
+
+
+def test_trees_get_dense_inputs_also_for_rows_of_zeros(spark):
+    got = []
+    trees = SimpleNamespace(transform=lambda rows: got.extend(r["_x"] for r in rows.collect()) or rows)
+    names = [f"c{i}" for i in range(9)]
+    rows = spark.createDataFrame([(1.0, *[0.0] * 7, None)], ", ".join(f"{c} double" for c in names))
+    forecast.with_predictions(rows, {"m": SimpleNamespace(stages=[VectorAssembler(inputCols=names, outputCol="_x", handleInvalid="keep"), trees])})
+    assert isinstance(got[0], DenseVector) and list(got[0])[:8] == [1.0, *[0.0] * 7] and math.isnan(got[0][8])
